@@ -14,15 +14,16 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _decode_and_strip(s: pd.Series) -> pd.Series:
     """Decode HTML entities, then trim white space at both ends."""
     return s.map(lambda v: html.unescape(v).strip() if isinstance(v, str) else None)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _ascii_fold(s: pd.Series) -> pd.Series:
     """Unicode NFKD, then drop every non-ASCII character."""
     return s.map(
