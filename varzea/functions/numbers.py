@@ -9,6 +9,8 @@ _INT_TEXT = r"^[+-]?[0-9]+$"
 _NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _PERCENT_TEXT = r"^([+-]?[0-9]+(\.[0-9]+)?)%$"
 _FRACTION_TEXT = r"^[0-9]+(\.[0-9]+)?%\s*\(\s*[0-9]+\s*/\s*([0-9]+)\s*\)$"
+_PLAIN_OR_PERCENT = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)%?\s*$"
+_FRACTION_PADDED = r"^\s*[0-9]+(?:\.[0-9]+)?%\s*\(\s*[0-9]+\s*/\s*([0-9]+)\s*\)\s*$"
 
 
 def int_text(value: Column) -> Column:
@@ -26,17 +28,16 @@ def statistic_value_sql(name: str, kind: str) -> str:
     """SQL text of :func:`statistic_value` for column ``name``.
 
     Wide projections over dozens of metrics are built from SQL text so Spark
-    parses each column once on the JVM side.
+    parses each column once on the JVM side; each value needs two anchored
+    regular expressions, one for plain numbers and percentages, one for the
+    ``pct (made/attempts)`` form.
     """
-    v = f"regexp_replace(`{name}`, '^\\\\s+|\\\\s+$', '')"
-    number = (
-        f"CASE WHEN {v} RLIKE '{_sql(_NUMBER_TEXT)}' THEN {v} "
-        f"WHEN {v} RLIKE '{_sql(_PERCENT_TEXT)}' THEN regexp_extract({v}, '{_sql(_PERCENT_TEXT)}', 1) "
-        f"WHEN {v} RLIKE '{_sql(_FRACTION_TEXT)}' THEN regexp_extract({v}, '{_sql(_FRACTION_TEXT)}', 2) END"
-    )
+    plain = f"nullif(regexp_extract(`{name}`, '{_sql(_PLAIN_OR_PERCENT)}', 1), '')"
+    fraction = f"nullif(regexp_extract(`{name}`, '{_sql(_FRACTION_PADDED)}', 1), '')"
+    number = f"coalesce({plain}, {fraction})"
     if kind == "int":
-        return f"CASE WHEN ({number}) RLIKE '{_sql(_INT_TEXT)}' THEN try_cast(({number}) AS INT) END"
-    return f"try_cast(({number}) AS DOUBLE)"
+        return f"try_cast(nullif(regexp_extract({number}, '{_sql(_INT_TEXT)}', 0), '') AS INT)"
+    return f"try_cast({number} AS DOUBLE)"
 
 
 def round_half_up_sql(expr: str, digits: int) -> str:

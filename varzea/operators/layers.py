@@ -30,7 +30,8 @@ def project_or_null(df: DataFrame, names, dtype: str = "string") -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-def pick_per_key(df: DataFrame, key: str = "id", order: str = "landed_at", latest: bool = True) -> DataFrame:
+def pick_per_key(df: DataFrame, key: str | list[str] = "id", order: str = "landed_at",
+                 latest: bool = True) -> DataFrame:
     """One row per ``key``: the row with the greatest (or smallest) ``order``.
 
     Rows tied on ``order`` are broken by the remaining columns, so the choice is
@@ -39,12 +40,13 @@ def pick_per_key(df: DataFrame, key: str = "id", order: str = "landed_at", lates
     side: a key landed thousands of times costs one row per map task, not a
     skewed group in one reducer.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     columns = df.columns
-    others = [c for c in columns if c not in (key, order)]
+    others = [c for c in columns if c not in keys and c != order]
     packed = ", ".join([f"`{order}`"] + [f"`{c}`" for c in others])
     pick = F.expr(f"{'max' if latest else 'min'}(struct({packed}))").alias("_row")
-    out = df.groupBy(key).agg(pick)
-    return out.selectExpr(*[f"`{key}`" if c == key else f"_row.`{c}` AS `{c}`" for c in columns])
+    out = df.groupBy(*keys).agg(pick)
+    return out.selectExpr(*[f"`{c}`" if c in keys else f"_row.`{c}` AS `{c}`" for c in columns])
 
 
 def raw_table(feed: DataFrame) -> DataFrame:
