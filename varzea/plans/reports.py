@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varzea.operators import gold, reports
+from varzea.operators import gold, predict, reports
 from varzea.plans.gold import feed_layers, match_table
 
 CHAMPIONSHIP = "Liga Suprema Valdoriana"
@@ -89,3 +89,24 @@ def statistics_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = feed_layers(spark, data_dir)
     matches = gold.matches_complete(lay["silver_finished_matches"], lay["typed_statistics"], lay["silver_calendar"])
     return reports.statistics_coverage(matches, lay["silver_statistics"])
+
+
+def predict_match_outcome(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Outcome probabilities of the scheduled fixtures not yet played.
+
+    Ratings use the finished matches kicked off up to ``as_of`` (default: the
+    latest finished kick-off); fixtures are calendar matches after it without
+    a result.
+    """
+    lay = feed_layers(spark, data_dir)
+    matches = gold.matches_complete(lay["silver_finished_matches"], lay["typed_statistics"], lay["silver_calendar"])
+    if as_of is None:
+        latest = matches.where(F.col("home_score").isNotNull()).agg(F.max("match_datetime")).first()[0]
+        cutoff = F.lit(latest).cast("timestamp_ntz")
+    else:
+        cutoff = F.lit(as_of).cast("timestamp_ntz")
+    played = predict.finished_before(matches, cutoff)
+    fixtures = lay["silver_calendar"].where(F.col("match_datetime") > cutoff).join(
+        lay["silver_finished_matches"].select("match_id"), "match_id", "left_anti"
+    )
+    return predict.predict_match_outcome(played, fixtures)
