@@ -381,3 +381,18 @@ def normalize_metric_labels(statistic_rows: DataFrame) -> DataFrame:
     return labels.select("label", stem.alias("stem")).withColumn(
         "in_registry", F.col("stem").isin(*REGISTRY_STEMS)
     )
+
+
+def pivot_statistics(rows: DataFrame, stems: list[str] | None = None) -> DataFrame:
+    """Statistic rows to one wide record per page: ``id``, ``date`` and
+    ``<stem>_home`` / ``<stem>_away`` text columns. When a label repeats on a
+    page the later row wins. ``stems`` fixes the columns (default: the
+    registry), so the output schema does not depend on the data."""
+    stems = list(stems or REGISTRY_STEMS)
+    keyed = rows.withColumn("stem", metric_stem(F.col("label"))).where(F.col("stem").isin(*stems))
+    wide = keyed.groupBy("page_id", "id", "date").pivot("stem", stems).agg(
+        F.max_by("home", "pos").alias("home"), F.max_by("away", "pos").alias("away")
+    )
+    return wide.select(
+        "page_id", "id", "date", *[F.col(f"{s}_{side}").alias(f"{s}_{side}") for s in stems for side in ("home", "away")]
+    )

@@ -20,7 +20,10 @@ def work_root(spark: SparkSession) -> str:
     """The shared work folder of this session (``spark.checkpoint.dir``)."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+        return root
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(

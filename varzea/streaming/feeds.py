@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from varzea.operators import gold, layers
 from varzea.operators.layers import pick_per_key
 from varzea.registry import CALENDAR_FIELDS, RESULT_FIELDS, statistics_fields
+from varzea.session import work_root
 
 FEED_FIELDS = {
     "results": RESULT_FIELDS,
@@ -203,6 +204,7 @@ class MatchStore:
         """Record one micro-batch of ``feed`` and bring the touched matches and
         standings groups up to date."""
         groups = ["team", "championship", "season", "country"]
+        work_root(spark)
         ids = self.feeds[feed].apply(batch, batch_id)
         # Groups of the touched matches as stored before this batch, fixed now
         # (reliable checkpoint) because the match log changes below.
