@@ -1,8 +1,10 @@
 """Text helpers: element text of HTML fragments, slugs and label stems.
 
-Spark has no Unicode normalisation or HTML entity decoding, so two small
-Arrow-batched pandas UDFs cover exactly those steps; everything else stays in
-JVM expressions.
+Spark has no HTML entity decoding or Unicode normalisation, so two small
+Arrow-batched pandas UDFs cover exactly those steps; tags, line breaks and
+everything else are JVM expressions. The UDFs' evaluation node also keeps
+Catalyst from re-running the extraction regexes when later filters test the
+cleaned texts.
 """
 
 from __future__ import annotations
@@ -17,12 +19,6 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
-@pandas_udf(StringType())
-def _decode_and_strip(s: pd.Series) -> pd.Series:
-    """Decode HTML entities, then trim white space at both ends."""
-    return s.map(lambda v: html.unescape(v).strip() if isinstance(v, str) else None)
-
-
 @pandas_udf(StringType())
 def _ascii_fold(s: pd.Series) -> pd.Series:
     """Unicode NFKD, then drop every non-ASCII character."""
@@ -33,17 +29,24 @@ def _ascii_fold(s: pd.Series) -> pd.Series:
     )
 
 
+@pandas_udf(StringType())
+def _unescape_strip(s: pd.Series) -> pd.Series:
+    """Decode HTML entities, then trim white space at both ends."""
+    return s.map(lambda v: html.unescape(v).strip() if isinstance(v, str) else None)
+
+
+def decode_entities(value: Column) -> Column:
+    """Decode HTML entities (named and numeric) and trim white space at both
+    ends. Null stays null."""
+    return _unescape_strip(value)
+
+
 def html_text(fragment: Column) -> Column:
     """Text of an HTML fragment: ``<br>`` read as a newline, tags removed,
     entities decoded, white space trimmed. Null stays null."""
     no_br = F.regexp_replace(fragment, r"(?i)<br\s*/?>", "\n")
     no_tags = F.regexp_replace(no_br, r"<[^>]*>", "")
-    return _decode_and_strip(no_tags)
-
-
-def decode_entities(value: Column) -> Column:
-    """Decode HTML entities of an attribute value (no trimming beyond edges)."""
-    return _decode_and_strip(value)
+    return _unescape_strip(no_tags)
 
 
 def ascii_fold(value: Column) -> Column:

@@ -48,10 +48,12 @@ def _extract(col: Column, regex: str, group: int) -> Column:
     return F.regexp_extract(col, regex, group)
 
 
-def _chunks(col: Column, class_regex: str) -> Column:
-    """Every element carrying the class, in document order, each up to the next one."""
-    start = r"<div\b[^>]*?\b" + class_regex
-    return F.regexp_extract_all(col, F.lit(r"(?s)" + start + r"[^>]*>.*?(?=" + start + r"|$)"), F.lit(0))
+def _chunks(col: Column, token: str) -> Column:
+    """Every ``div`` carrying the class token, in document order, each up to the
+    next one: one ``split`` pass at the element starts, prefix dropped."""
+    start = r'(?=<div\s[^>]*class="(?:[^"]*\s)?' + re.escape(token) + r'[\s"])'
+    parts = F.split(col, start)
+    return F.slice(parts, 2, 1 << 30)
 
 
 def _nonempty(col: Column) -> Column:
@@ -123,9 +125,8 @@ def extract_competitions(pages: DataFrame) -> DataFrame:
 def listing_elements(pages: DataFrame) -> DataFrame:
     """Round headers and match elements of each page, numbered ``pos`` 1, 2, ...
     in document order, with their raw fields (text still encoded)."""
-    element = r"event__(?:round|match)"
-    start = r'<div\b[^>]*?\bclass="(?:[^"]*\s)?' + element + r'(?:\s[^"]*)?"'
-    chunks = F.regexp_extract_all(F.col("html"), F.lit(r"(?s)" + start + r"[^>]*>.*?(?=" + start + r"|$)"), F.lit(0))
+    start = r'(?=<div\s[^>]*class="(?:[^"]*\s)?event__(?:round|match)[\s"])'
+    chunks = F.slice(F.split(F.col("html"), start), 2, 1 << 30)
     exploded = pages.select("page_id", F.posexplode(chunks).alias("pos0", "chunk"))
     c = F.col("chunk")
     is_round = c.rlike(r'^<div\b[^>]*?\b' + _cls("event__round"))
@@ -272,23 +273,38 @@ def extract_statistics_links(pages: DataFrame, days: int | None = 2) -> DataFram
 _ROW_PRIMARY = "wcl-row_2oCpS"
 _ROW_ALTERNATE = "wcl-row_OFViZ"
 # Value and label selectors of a statistics row, in order of preference.
-_HOME_SELECTORS = (_cls("wcl-homeValue_3Q-7P"), _cls("wcl-homeValue_-iJBW"), _cls_containing("homeValue"))
-_AWAY_SELECTORS = (_cls("wcl-awayValue_Y-QR1"), _cls("wcl-awayValue_rQvxs"), _cls_containing("awayValue"))
-_LABEL_SELECTORS = (_cls("wcl-category_6sT1J"), _cls("wcl-category_7qsgP"), _cls_containing("category"))
+_HOME_SELECTORS = (
+    ("wcl-homeValue_3Q-7P", _cls("wcl-homeValue_3Q-7P")),
+    ("wcl-homeValue_-iJBW", _cls("wcl-homeValue_-iJBW")),
+    ("homeValue", _cls_containing("homeValue")),
+)
+_AWAY_SELECTORS = (
+    ("wcl-awayValue_Y-QR1", _cls("wcl-awayValue_Y-QR1")),
+    ("wcl-awayValue_rQvxs", _cls("wcl-awayValue_rQvxs")),
+    ("awayValue", _cls_containing("awayValue")),
+)
+_LABEL_SELECTORS = (
+    ("wcl-category_6sT1J", _cls("wcl-category_6sT1J")),
+    ("wcl-category_7qsgP", _cls("wcl-category_7qsgP")),
+    ("category", _cls_containing("category")),
+)
 
 
 def _first_selector(chunk: Column, selectors) -> Column:
-    """Content of the first selector that exists in the row, even if empty."""
+    """Content of the first selector that exists in the row, even if empty.
+
+    ``selectors`` are (literal part of the class, class regex); the literal is
+    a cheap pre-check so the regex runs only where it can match."""
     out = None
-    for sel in selectors:
+    for literal, sel in selectors:
         rx = _inner(sel)
-        out = (F.when if out is None else out.when)(chunk.rlike(rx), _extract(chunk, rx, 2))
+        exists = (F.instr(chunk, literal) > 0) & chunk.rlike(rx)
+        out = (F.when if out is None else out.when)(exists, _extract(chunk, rx, 2))
     return out
 
 
-def match_page_headers(pages: DataFrame) -> DataFrame:
-    """Per statistics page: match date and the two team names (null if unreadable)."""
-    html = F.col("html")
+def _header_columns(html: Column) -> list[Column]:
+    """Match date and team names of a statistics page (null when unreadable)."""
     start = r"(?s)\b" + _cls("duelParticipant__startTime") + r"[^>]*>(.*?)(?=<div\b[^>]*?\bclass=\"[^\"]*duelParticipant__|$)"
 
     def team(side: str) -> Column:
@@ -301,25 +317,28 @@ def match_page_headers(pages: DataFrame) -> DataFrame:
 
     start_text = html_text(F.when(html.rlike(start), _extract(html, start, 1)))
     first_token = F.get(F.split(F.regexp_replace(start_text, r"^\s+", ""), r"\s+"), 0)
-    home, away = team("home"), team("away")
-    return pages.select(
-        "page_id", "url", "fetched_at",
+    return [
         F.try_to_date(first_token, "dd.MM.yyyy").alias("match_date"),
-        _nonempty(home).alias("home"),
-        _nonempty(away).alias("away"),
-    )
+        _nonempty(team("home")).alias("home"),
+        _nonempty(team("away")).alias("away"),
+    ]
 
 
-def statistic_row_chunks(pages: DataFrame) -> DataFrame:
-    """Raw statistics rows of each page: primary row class, else the alternate."""
-    html = F.col("html")
-    rows = F.when(html.rlike(_cls(_ROW_PRIMARY)), _chunks(html, _cls(_ROW_PRIMARY))).otherwise(
-        _chunks(html, _cls(_ROW_ALTERNATE))
+def match_page_headers(pages: DataFrame) -> DataFrame:
+    """Per statistics page: match date and the two team names (null if unreadable)."""
+    return pages.select("page_id", "url", "fetched_at", *_header_columns(F.col("html")))
+
+
+def _row_chunks(html: Column) -> Column:
+    return F.when(html.rlike(_cls(_ROW_PRIMARY)), _chunks(html, _ROW_PRIMARY)).otherwise(
+        _chunks(html, _ROW_ALTERNATE)
     )
-    exploded = pages.select("page_id", F.posexplode(rows).alias("pos0", "chunk"))
+
+
+def _row_fields(exploded: DataFrame, *keep: str) -> DataFrame:
     c = F.col("chunk")
     return exploded.select(
-        "page_id",
+        "page_id", *keep,
         (F.col("pos0") + 1).cast("int").alias("pos"),
         html_text(_first_selector(c, _LABEL_SELECTORS)).alias("label"),
         html_text(_first_selector(c, _HOME_SELECTORS)).alias("home"),
@@ -327,6 +346,13 @@ def statistic_row_chunks(pages: DataFrame) -> DataFrame:
     )
 
 
+def statistic_row_chunks(pages: DataFrame) -> DataFrame:
+    """Statistics rows of each page (primary row class, else the alternate),
+    numbered ``pos`` 1, 2, ..., with label, home and away texts."""
+    exploded = pages.select("page_id", F.posexplode(_row_chunks(F.col("html"))).alias("pos0", "chunk"))
+    return _row_fields(exploded)
+
+
 def _filled(name: str) -> Column:
     return F.col(name).isNotNull() & (F.col(name) != "")
 
@@ -336,17 +362,24 @@ def _kept(rows: DataFrame) -> DataFrame:
 
 
 def extract_statistic_rows(pages: DataFrame) -> DataFrame:
-    """Every (label, home value, away value) row of readable statistics pages."""
-    headers = match_page_headers(pages).where(
+    """Every (label, home value, away value) row of readable statistics pages.
+
+    One pass over the pages: the header and match key are computed once per
+    page, then the page's rows are exploded and read."""
+    per_page = pages.select("page_id", *_header_columns(F.col("html")), _row_chunks(F.col("html")).alias("rows"))
+    readable = per_page.where(
         F.col("match_date").isNotNull() & F.col("home").isNotNull() & F.col("away").isNotNull()
     )
-    rows = _kept(statistic_row_chunks(pages))
     date_text = format_day(F.col("match_date"))
-    key = match_key(cut_at_newline(F.col("h.home")), cut_at_newline(F.col("h.away")), date_text)
-    return rows.alias("r").join(headers.alias("h"), "page_id").select(
-        "page_id", F.col("r.pos").alias("pos"), key.alias("id"), date_text.alias("date"),
-        F.col("r.label").alias("label"), F.col("r.home").alias("home"), F.col("r.away").alias("away"),
+    keyed = readable.select(
+        "page_id",
+        match_key(cut_at_newline(F.col("home")), cut_at_newline(F.col("away")), date_text).alias("id"),
+        date_text.alias("date"),
+        "rows",
     )
+    exploded = keyed.select("page_id", "id", "date", F.posexplode("rows").alias("pos0", "chunk"))
+    rows = _kept(_row_fields(exploded, "id", "date"))
+    return rows.select("page_id", "pos", "id", "date", "label", "home", "away")
 
 
 def latest_page_per_url(pages: DataFrame) -> DataFrame:

@@ -29,12 +29,27 @@ def stats_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stats_feed")
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a table of pages over the cluster before CPU-heavy parsing.
+
+    A page table stored as few large row groups scans as few tasks, and the
+    regular expressions would then run on one core. When the scan has fewer
+    partitions than the cluster's default parallelism the rows are dealt
+    round-robin to that many partitions (a shuffle of the compressed pages);
+    a large table already scans as many splits and is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listing_pages")
+    return spread_for_parsing(read_table(spark, data_dir, "listing_pages"))
 
 
 def match_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "match_pages")
+    return spread_for_parsing(read_table(spark, data_dir, "match_pages"))
 
 
 def crawl_targets(spark: SparkSession, data_dir: str) -> DataFrame:
