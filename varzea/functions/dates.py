@@ -32,6 +32,16 @@ def kickoff(date_text: Column, time_text: Column) -> Column:
     return F.try_make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, F.lit(0))
 
 
+def kickoff_sql(date_col: str, time_col: str) -> str:
+    """SQL text of :func:`kickoff` over two column names."""
+    day = f"try_to_date(`{date_col}`, '{DATE_FORMAT}')"
+    return (
+        f"CASE WHEN `{time_col}` RLIKE '^[0-9]{{2}}:[0-9]{{2}}$' THEN try_make_timestamp_ntz("
+        f"year({day}), month({day}), dayofmonth({day}), "
+        f"CAST(substr(`{time_col}`, 1, 2) AS INT), CAST(substr(`{time_col}`, 4, 2) AS INT), 0) END"
+    )
+
+
 def format_day(day: Column) -> Column:
     return F.date_format(day, DATE_FORMAT)
 

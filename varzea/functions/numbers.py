@@ -18,6 +18,11 @@ def int_text(value: Column) -> Column:
     return F.when(value.rlike(_INT_TEXT), value.try_cast("int"))
 
 
+def int_text_sql(name: str) -> str:
+    """SQL text of :func:`int_text` for column ``name``."""
+    return f"CASE WHEN `{name}` RLIKE '{_sql(_INT_TEXT)}' THEN try_cast(`{name}` AS INT) END"
+
+
 def round_half_up(value: Column, digits: int) -> Column:
     """Round half up after first rounding to 9 decimals, so binary noise such as
     ``1.00499999999`` for 1.005 does not flip the result."""

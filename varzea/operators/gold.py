@@ -40,10 +40,6 @@ ATTACK_DEFENSE_MEANS = (
 )
 
 
-def _shot_accuracy(on_target, shots):
-    return F.when(shots > 0, round_half_up(on_target / shots * 100, 2)).otherwise(F.lit(0.0))
-
-
 def match_result(home_score, away_score):
     return (
         F.when(home_score > away_score, "Home Win")
@@ -52,11 +48,18 @@ def match_result(home_score, away_score):
     )
 
 
+def _accuracy_sql(side: str) -> str:
+    on, shots = f"s.shots_on_target_{side}", f"s.total_shots_{side}"
+    return (f"CASE WHEN {shots} > 0 THEN CAST(round(try_cast({on} / {shots} * 100 AS DECIMAL(38,9)), 2) AS DOUBLE) "
+            f"ELSE 0.0D END AS shot_accuracy_{side}_pct")
+
+
 def matches_complete(results: DataFrame, statistics: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each result with its typed statistics and calendar kick-off.
 
     ``results`` is silver finished matches, ``statistics`` typed statistics and
-    ``calendar`` silver calendar, each one row per ``match_id``.
+    ``calendar`` silver calendar, each one row per ``match_id``. The projection
+    is SQL text so its 51 columns are parsed once on the JVM side.
     """
     r = results.alias("r")
     s = statistics.alias("s")
@@ -64,38 +67,25 @@ def matches_complete(results: DataFrame, statistics: DataFrame, calendar: DataFr
     joined = r.join(s, F.col("r.match_id") == F.col("s.match_id"), "left").join(
         c, F.col("r.match_id") == F.col("c.match_id"), "left"
     )
-
-    def sc(name: str):
-        return F.col(f"s.{name}")
-
     cols = [
-        F.col("r.match_id").alias("match_id"),
-        F.coalesce(F.col("r.match_date"), F.col("c.calendar_datetime")).alias("match_datetime"),
-        F.col("r.championship").alias("championship"),
-        F.col("r.season").alias("season"),
-        F.col("r.round").alias("round"),
-        F.col("r.country").alias("country"),
-        F.col("r.home_team").alias("home_team"),
-        F.col("r.away_team").alias("away_team"),
-        F.col("r.home_score").alias("home_score"),
-        F.col("r.away_score").alias("away_score"),
-        match_result(F.col("r.home_score"), F.col("r.away_score")).alias("match_result"),
-        (F.col("r.home_score") + F.col("r.away_score")).alias("total_goals"),
-        sc("expected_goals_xg_home").alias("expected_goals_xg_home"),
-        sc("expected_goals_xg_away").alias("expected_goals_xg_away"),
-        (sc("expected_goals_xg_home") + sc("expected_goals_xg_away")).alias("total_xg"),
-        sc("possession_home").alias("possession_home"),
-        sc("possession_away").alias("possession_away"),
-        sc("total_shots_home").alias("total_shots_home"),
-        sc("total_shots_away").alias("total_shots_away"),
-        sc("shots_on_target_home").alias("shots_on_target_home"),
-        sc("shots_on_target_away").alias("shots_on_target_away"),
-        _shot_accuracy(sc("shots_on_target_home"), sc("total_shots_home")).alias("shot_accuracy_home_pct"),
-        _shot_accuracy(sc("shots_on_target_away"), sc("total_shots_away")).alias("shot_accuracy_away_pct"),
+        "r.match_id AS match_id",
+        "coalesce(r.match_date, c.calendar_datetime) AS match_datetime",
+        "r.championship AS championship", "r.season AS season", "r.round AS round", "r.country AS country",
+        "r.home_team AS home_team", "r.away_team AS away_team", "r.home_score AS home_score",
+        "r.away_score AS away_score",
+        "CASE WHEN r.home_score > r.away_score THEN 'Home Win' WHEN r.home_score < r.away_score THEN 'Away Win' "
+        "ELSE 'Draw' END AS match_result",
+        "r.home_score + r.away_score AS total_goals",
+        "s.expected_goals_xg_home AS expected_goals_xg_home", "s.expected_goals_xg_away AS expected_goals_xg_away",
+        "s.expected_goals_xg_home + s.expected_goals_xg_away AS total_xg",
+        "s.possession_home AS possession_home", "s.possession_away AS possession_away",
+        "s.total_shots_home AS total_shots_home", "s.total_shots_away AS total_shots_away",
+        "s.shots_on_target_home AS shots_on_target_home", "s.shots_on_target_away AS shots_on_target_away",
+        _accuracy_sql("home"), _accuracy_sql("away"),
     ]
     for stat in MATCH_STATISTICS:
-        cols += [sc(f"{stat}_home").alias(f"{stat}_home"), sc(f"{stat}_away").alias(f"{stat}_away")]
-    return joined.select(*cols)
+        cols += [f"s.{stat}_home AS {stat}_home", f"s.{stat}_away AS {stat}_away"]
+    return joined.selectExpr(*cols)
 
 
 # Fields of a team side: (name in side struct, home-match source, away-match source).

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varzea.functions.dates import as_date, kickoff, within_lookback
-from varzea.functions.numbers import int_text, round_half_up_sql, statistic_value_sql
+from varzea.functions.dates import as_date, kickoff_sql, within_lookback
+from varzea.functions.numbers import int_text_sql, round_half_up_sql, statistic_value_sql
 from varzea.registry import CALENDAR_FIELDS, METRICS, RESULT_FIELDS, SIDES, statistics_fields
 
 # Decimals kept when typing fractional statistics.
@@ -69,31 +69,21 @@ def bronze_statistics(raw: DataFrame) -> DataFrame:
 
 def silver_calendar(bronze: DataFrame) -> DataFrame:
     """English names, kick-off timestamp; fixtures lacking a team are dropped."""
-    return bronze.where(F.col("time_casa").isNotNull() & F.col("time_visitante").isNotNull()).select(
-        F.col("id").alias("match_id"),
-        F.col("Campeonato").alias("championship"),
-        F.col("temporada").alias("season"),
-        F.col("rodada").alias("round"),
-        F.col("time_casa").alias("home_team"),
-        F.col("time_visitante").alias("away_team"),
-        F.col("origem").alias("country"),
-        kickoff(F.col("data"), F.col("hora")).alias("match_datetime"),
+    return bronze.where(F.col("time_casa").isNotNull() & F.col("time_visitante").isNotNull()).selectExpr(
+        "id AS match_id", "Campeonato AS championship", "temporada AS season", "rodada AS round",
+        "time_casa AS home_team", "time_visitante AS away_team", "origem AS country",
+        f"{kickoff_sql('data', 'hora')} AS match_datetime",
     )
 
 
 def silver_finished_matches(bronze: DataFrame) -> DataFrame:
     """English names, integer scores (``-`` is null) and kick-off; keeps every row."""
-    return bronze.select(
-        F.col("id").alias("match_id"),
-        F.col("campeonato").alias("championship"),
-        F.col("temporada").alias("season"),
-        F.col("rodada").alias("round"),
-        F.col("time_casa").alias("home_team"),
-        F.col("time_visitante").alias("away_team"),
-        F.col("origem").alias("country"),
-        int_text(F.col("placar_casa")).alias("home_score"),
-        int_text(F.col("placar_visitante")).alias("away_score"),
-        kickoff(F.col("data"), F.col("hora")).alias("match_date"),
+    return bronze.selectExpr(
+        "id AS match_id", "campeonato AS championship", "temporada AS season", "rodada AS round",
+        "time_casa AS home_team", "time_visitante AS away_team", "origem AS country",
+        f"{int_text_sql('placar_casa')} AS home_score",
+        f"{int_text_sql('placar_visitante')} AS away_score",
+        f"{kickoff_sql('data', 'hora')} AS match_date",
     )
 
 
