@@ -13,9 +13,11 @@ import html
 import unicodedata
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 from pyspark.sql.types import StringType
 
 
@@ -29,10 +31,19 @@ def _ascii_fold(s: pd.Series) -> pd.Series:
     )
 
 
-@pandas_udf(StringType())
-def _unescape_strip(s: pd.Series) -> pd.Series:
-    """Decode HTML entities, then trim white space at both ends."""
-    return s.map(lambda v: html.unescape(v).strip() if isinstance(v, str) else None)
+@arrow_udf(StringType())
+def _unescape_strip(values: pa.Array) -> pa.Array:
+    """Decode HTML entities, then trim white space at both ends.
+
+    Values without ``&`` (nearly all) are only trimmed, with Arrow compute
+    kernels; the entity decoder runs on the rest."""
+    trimmed = pc.utf8_trim_whitespace(values)
+    coded = pc.fill_null(pc.match_substring(values, "&"), False)
+    if not pc.any(coded).as_py():
+        return trimmed
+    decoded = [html.unescape(v).strip() if c else t
+               for v, t, c in zip(values.to_pylist(), trimmed.to_pylist(), coded.to_pylist())]
+    return pa.array(decoded, type=pa.string())
 
 
 def decode_entities(value: Column) -> Column:
