@@ -99,3 +99,33 @@ def test_silver_stream_applies_corrections(spark):
     out = S.stream_silver(spark, "results", landing, os.path.join(root, "t"), os.path.join(root, "c"))
     rows = out.collect()
     assert len(rows) == 1 and rows[0]["home_score"] is None
+
+
+def test_insert_only_stream_keeps_first_sighting(spark):
+    root = tempfile.mkdtemp(prefix="stream-append-")
+    landing = os.path.join(root, "landing")
+    _land(landing, "b1.json", [_result("A_vs_B_05/01/2025", "A", "B", "1", "0", "2025-01-06T06:00:00"),
+                               _result("A_vs_B_05/01/2025", "A", "B", "1", "0", "2025-01-06T06:00:00")])
+    args = ("results", landing, os.path.join(root, "t"), os.path.join(root, "c"))
+    S.stream_append_new_keys(spark, *args)
+    _land(landing, "b2.json", [_result("A_vs_B_05/01/2025", "A", "B", "3", "3", "2025-01-07T06:00:00"),
+                               _result("C_vs_D_05/01/2025", "C", "D", "0", "0", "2025-01-07T06:00:00")])
+    S.stream_append_new_keys(spark, *args)
+    out = S.stream_append_new_keys(spark, *args)
+    got = {r["id"]: r["placar_casa"] for r in out.collect()}
+    assert got == {"A_vs_B_05/01/2025": "1", "C_vs_D_05/01/2025": "0"} and out.count() == 2
+
+
+def test_evolving_schema_adds_columns(spark):
+    root = tempfile.mkdtemp(prefix="stream-evolve-")
+    landing = os.path.join(root, "landing")
+    _land(landing, "b1.json", [{"id": "m1", "gols_esperados_xg_home": "1.2"}])
+    args = (landing, os.path.join(root, "t"), os.path.join(root, "c"))
+    S.ingest_evolving_schema(spark, *args)
+    _land(landing, "b2.json", [{"id": "m2", "gols_esperados_xg_home": "0.4", "cartoes_vermelhos_home": "1"}])
+    out = S.ingest_evolving_schema(spark, *args)
+    rows = {r["id"]: r for r in out.collect()}
+    assert set(rows) == {"m1", "m2"}
+    assert rows["m1"]["cartoes_vermelhos_home"] is None and rows["m2"]["cartoes_vermelhos_home"] == "1"
+    again = S.ingest_evolving_schema(spark, *args)
+    assert again.count() == 2

@@ -44,6 +44,21 @@ def bronze_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, feed_layers(spark, data_dir)["bronze_results"], "bronze", "results")
 
 
+def bronze_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze statistics: id, date and the registry metrics per side, written."""
+    return _publish(spark, feed_layers(spark, data_dir)["bronze_statistics"], "bronze", "statistics")
+
+
+def silver_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver statistics under English names (values still as displayed), written."""
+    return _publish(spark, feed_layers(spark, data_dir)["silver_statistics"], "silver", "fact_statistics")
+
+
+def type_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed statistics: counts as int, xG-type values and possession as double."""
+    return feed_layers(spark, data_dir)["typed_statistics"]
+
+
 def silver_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver calendar table, written."""
     return _publish(spark, feed_layers(spark, data_dir)["silver_calendar"], "silver", "fact_calendar")

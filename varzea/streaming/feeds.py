@@ -15,6 +15,7 @@ a micro-batch writes only its own rows instead of rewriting the table.
 
 from __future__ import annotations
 
+import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -251,3 +252,79 @@ def stream_gold(spark: SparkSession, landing_dirs: dict[str, str], root: str, ch
         stream = _read_landing(spark, landing_dirs[feed], landed_schema(feed), max_files)
         _run(stream.writeStream.foreachBatch(each_batch), f"{checkpoint_root.rstrip('/')}/{feed}")
     return store
+
+
+# --------------------------------------------------------------- insert-only stream
+
+def stream_append_new_keys(spark: SparkSession, feed: str, landing_dir: str, table_dir: str, checkpoint: str,
+                           max_files: int | None = None) -> DataFrame:
+    """Insert-only merge of newly landed files into a stored table: each
+    micro-batch adds its first row of every id not stored yet.
+
+    A batch writes to its own folder and ignores that folder when it reads the
+    stored ids, so a replayed batch rewrites exactly the same rows.
+    """
+    fields = list(FEED_FIELDS[feed]) + ["batch_file", "landed_at"]
+    schema = landed_schema(feed)
+    base = table_dir.rstrip("/")
+
+    def stored(exclude: str | None) -> DataFrame:
+        try:
+            with_batch = StructType(list(schema.fields) + [StructField("batch", StringType(), True)])
+            df = spark.read.schema(with_batch).option("basePath", base).parquet(
+                f"{base}/batch=*")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return spark.createDataFrame([], schema)
+            raise
+        if exclude is not None:
+            df = df.where(F.col("batch") != exclude)
+        return df.select(*fields)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        tag = f"b{batch_id:012d}"
+        first = pick_per_key(batch.select(*fields), "id", "landed_at", latest=False)
+        new = first.join(stored(tag).select("id"), "id", "left_anti")
+        new.write.mode("overwrite").parquet(f"{base}/batch={tag}")
+
+    stream = _read_landing(spark, landing_dir, schema, max_files)
+    _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
+    return stored(None)
+
+
+# --------------------------------------------------------------- evolving schema
+
+def ingest_evolving_schema(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
+                           sampling_ratio: float = 1.0) -> DataFrame:
+    """Ingest landed JSON files whose records may gain new keys.
+
+    Before each run the saved schema is widened with the fields inferred from
+    the landed files (new fields appended, existing ones kept); the stream then
+    reads with the widened schema and the table is read back with
+    ``mergeSchema``, so rows landed before a key existed read null there.
+    """
+    base = table_dir.rstrip("/")
+    schema_path = f"{base}_schema"
+    saved = _saved_schema(spark, schema_path)
+    inferred = (spark.read.option("recursiveFileLookup", True).option("samplingRatio", sampling_ratio)
+                .json(landing_dir).schema)
+    widened = StructType(list(saved.fields) if saved else [])
+    for field in inferred.fields:
+        if field.name not in widened.fieldNames() and field.name != "_corrupt_record":
+            widened = widened.add(field)
+    spark.createDataFrame([(widened.json(),)], "value string").coalesce(1).write.mode("overwrite").text(schema_path)
+    stream = _read_landing(spark, landing_dir, widened, None).withColumn(
+        "_source_file", F.col("_metadata.file_path")
+    )
+    _run(stream.writeStream.format("parquet").option("path", base), checkpoint)
+    return spark.read.option("mergeSchema", True).parquet(base)
+
+
+def _saved_schema(spark: SparkSession, path: str) -> StructType | None:
+    try:
+        row = spark.read.text(path).first()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+    return StructType.fromJson(json.loads(row["value"])) if row else None
