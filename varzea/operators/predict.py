@@ -53,10 +53,13 @@ def team_ratings(played: DataFrame, prior_games: float = 3.0,
     )
     rated = per_team.join(league, KEYS)
     k = F.lit(prior_games)
+
+    def ratio(total: str) -> Column:
+        per_game = (F.col(total) + k * F.col("mu")) / (F.col("games") + k)
+        return F.coalesce(F.try_divide(per_game, F.col("mu")), F.lit(1.0))
+
     return rated.select(
-        "team", *KEYS, "games",
-        ((F.col("attack_sum") + k * F.col("mu")) / (F.col("games") + k) / F.col("mu")).alias("attack"),
-        ((F.col("defence_sum") + k * F.col("mu")) / (F.col("games") + k) / F.col("mu")).alias("defence"),
+        "team", *KEYS, "games", ratio("attack_sum").alias("attack"), ratio("defence_sum").alias("defence"),
     ), league
 
 
