@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from varzea.functions.dates import complete_listing_date, format_day, within_lookback
 from varzea.functions.text import cut_at_newline, decode_entities, html_text, match_key, metric_stem
 from varzea.registry import REGISTRY_STEMS
+from varzea.session import work_root
 
 STATISTICS_SUFFIX = "/resumo/estatisticas/0/"
 NO_RESULTS_MARKER = "Jogo não encontrado"
@@ -241,19 +242,27 @@ def statistics_url(href: Column) -> Column:
 def number_rows(df: DataFrame, group: str, within: str, name: str) -> DataFrame:
     """Number all rows 1, 2, ... in order of (``group``, ``within``).
 
-    Rows are ranked inside their group by a window partitioned on the group,
-    and each group's offset is a running sum over one row per group, so no
-    single task ever holds all rows.
+    Rows are range-partitioned and sorted on the two columns, checkpointed so
+    both uses below see the same placement, and counted per partition; the
+    driver receives one count per partition (bounded by the partition count,
+    never by the data) and each row adds its partition's offset to its index
+    within the partition. No step holds all rows in one task.
     """
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        group,
-        (F.sum("_n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    ranked = df.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(within)))
-    return ranked.join(offsets, group).withColumn(
-        name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_r")).cast("int")
-    ).drop("_off", "_r")
+    spark = df.sparkSession
+    work_root(spark)
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    ordered = df.repartitionByRange(parts, group, within).sortWithinPartitions(group, within)
+    tagged = ordered.select(
+        "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
+    ).checkpoint()
+    counts = {r["_p"]: r["n"] for r in tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, total = [], 0
+    for p in range(max(counts) + 1 if counts else 0):
+        offsets.append(total)
+        total += counts.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_p") + 1) if offsets else F.lit(0)
+    local = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
+    return tagged.withColumn(name, (offset + local + 1).cast("int")).drop("_p", "_m")
 
 
 def extract_statistics_links(pages: DataFrame, days: int | None = 2) -> DataFrame:
