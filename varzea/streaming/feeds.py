@@ -99,8 +99,13 @@ class UpsertLog:
                 return spark.createDataFrame([], schema)
             raise
 
-    def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return pick_per_key(self.rows(spark, schema), self.keys, self.order, latest=True)
+    def current(self, spark: SparkSession, schema: StructType, only: DataFrame | None = None) -> DataFrame:
+        """Latest row per key; with ``only`` (a frame of key columns), just those
+        keys, filtered before the per-key pick so only their rows are shuffled."""
+        rows = self.rows(spark, schema)
+        if only is not None:
+            rows = rows.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
+        return pick_per_key(rows, self.keys, self.order, latest=True)
 
 
 class FeedLayers:
@@ -121,11 +126,12 @@ class FeedLayers:
         self.raw.write(raw, batch_id)
         return raw.select("id")
 
-    def raw_current(self, spark: SparkSession) -> DataFrame:
-        return self.raw.current(spark, landed_schema(self.feed))
+    def raw_current(self, spark: SparkSession, ids: DataFrame | None = None) -> DataFrame:
+        return self.raw.current(spark, landed_schema(self.feed), ids)
 
-    def silver(self, spark: SparkSession) -> DataFrame:
-        raw = self.raw_current(spark)
+    def silver(self, spark: SparkSession, ids: DataFrame | None = None) -> DataFrame:
+        """Current silver rows (of the ``ids`` given, if any)."""
+        raw = self.raw_current(spark, ids)
         if self.feed == "results":
             return layers.silver_finished_matches(layers.bronze_results(raw))
         if self.feed == "calendar":
@@ -169,12 +175,13 @@ class MatchStore:
         self._match_schema = None
         self._standing_schema = None
 
-    def _silver(self, spark: SparkSession, feed: str) -> DataFrame:
-        return self.feeds[feed].silver(spark)
+    def _silver(self, spark: SparkSession, feed: str, ids: DataFrame | None = None) -> DataFrame:
+        return self.feeds[feed].silver(spark, ids)
 
-    def matches_view(self, spark: SparkSession) -> DataFrame:
+    def matches_view(self, spark: SparkSession, match_ids: DataFrame | None = None) -> DataFrame:
+        """Current match table (of the ``match_ids`` given, if any)."""
         schema = self._schema_of_matches(spark)
-        cur = self.matches.current(spark, schema)
+        cur = self.matches.current(spark, schema, match_ids)
         return cur.where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def standings_view(self, spark: SparkSession) -> DataFrame:
@@ -203,27 +210,35 @@ class MatchStore:
 
     def apply(self, spark: SparkSession, feed: str, batch: DataFrame, batch_id: int, version: int) -> None:
         """Record one micro-batch of ``feed`` and bring the touched matches and
-        standings groups up to date."""
+        standings groups up to date.
+
+        Every read is restricted to the touched keys before the latest-row pick,
+        so a micro-batch shuffles rows of its own matches and groups only."""
         groups = ["team", "championship", "season", "country"]
         work_root(spark)
-        ids = self.feeds[feed].apply(batch, batch_id)
+        ids = self.feeds[feed].apply(batch, batch_id).distinct().checkpoint()
+        match_ids = ids.select(F.col("id").alias("match_id"))
         # Groups of the touched matches as stored before this batch, fixed now
         # (reliable checkpoint) because the match log changes below.
-        before = _affected(self.matches_view(spark), ids)
+        before = self.matches_view(spark, match_ids)
         groups_before = gold.team_sides(before, ()).select(*groups).distinct().checkpoint()
-        results = _affected(self._silver(spark, "results"), ids)
-        after = gold.matches_complete(results, self._silver(spark, "statistics"), self._silver(spark, "calendar"))
+        after = gold.matches_complete(
+            self._silver(spark, "results", ids), self._silver(spark, "statistics", ids),
+            self._silver(spark, "calendar", ids),
+        )
         tag = f"{feed[0]}{version:020d}_"
         self.matches.write(_versioned(after, version), batch_id, tag)
 
-        current = self.matches_view(spark)
-        touched = groups_before.unionByName(
-            gold.team_sides(_affected(current, ids), ()).select(*groups)
-        ).distinct()
-        member = gold.team_sides(current, ()).select("match_id", *groups).join(touched, groups, "left_semi")
+        groups_after = gold.team_sides(self.matches_view(spark, match_ids), ()).select(*groups)
+        touched = groups_before.unionByName(groups_after).distinct().checkpoint()
+        # Matches that ever sat in a touched group, then their current rows.
+        history = self.matches.rows(spark, self._schema_of_matches(spark))
+        candidates = _by_groups(gold.team_sides(history, ()), touched, groups, "left_semi").select("match_id")
+        current = self.matches_view(spark, candidates)
+        member = _by_groups(gold.team_sides(current, ()).select("match_id", *groups), touched, groups, "left_semi")
         relevant = current.join(member.select("match_id").distinct(), "match_id", "left_semi")
-        fresh = gold.team_performance(relevant).join(touched, groups, "left_semi")
-        emptied = touched.join(fresh.select(*groups), groups, "left_anti")
+        fresh = _by_groups(gold.team_performance(relevant), touched, groups, "left_semi")
+        emptied = _by_groups(touched, fresh.select(*groups), groups, "left_anti")
         schema = self._schema_of_standings(spark)
         tombstones = emptied.select(*[
             F.col(f.name) if f.name in groups else F.lit(None).cast(f.dataType).alias(f.name)
@@ -233,6 +248,16 @@ class MatchStore:
         self.standings.write(rows, batch_id, tag)
 
 
+def _by_groups(df: DataFrame, groups_df: DataFrame, groups: list[str], how: str) -> DataFrame:
+    """Semi or anti join on group columns where nulls match nulls."""
+    g = groups_df.select(*[F.col(c).alias(f"_g_{c}") for c in groups])
+    cond = None
+    for c in groups:
+        part = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+        cond = part if cond is None else cond & part
+    return df.join(g, cond, how)
+
+
 def _versioned(df: DataFrame, version: int, deleted: bool = False) -> DataFrame:
     return df.withColumn("_version", F.lit(version).cast("long")).withColumn("_deleted", F.lit(deleted))
 
