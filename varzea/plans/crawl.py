@@ -7,7 +7,9 @@ is the crawl's.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from varzea.operators import extract as X
@@ -20,6 +22,8 @@ from varzea.sources.json_files import read_url_worklist as read_worklist_file
 from varzea.sources.json_files import write_json_snapshot, write_url_worklist
 from varzea.sources.store import write_table
 
+_log = logging.getLogger(__name__)
+
 
 def expand_endpoint_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concrete listing URLs of every crawl target."""
@@ -76,8 +80,17 @@ def _merge_new_results(spark: SparkSession, data_dir: str, days: int | None, job
         "id", "_order", latest=False,
     ).select(*RESULT_FIELDS)
     stored = first_landed(tables.results_feed(spark, data_dir)).select(*RESULT_FIELDS)
-    merged = stored.unionByName(new.join(stored.select("id"), "id", "left_anti"))
-    return write_table(merged, f"{new_run_dir(spark, job)}/results_feed")
+    added = new.join(stored.select("id"), "id", "left_anti")
+    counts = Observation(f"{job}_counts")
+    merged = stored.withColumn("_stored", F.lit(True)).unionByName(added.withColumn("_stored", F.lit(False)))
+    merged = merged.observe(
+        counts,
+        F.count_if(F.col("_stored")).alias("rows_before"),
+        F.count(F.lit(1)).alias("rows_after"),
+    ).drop("_stored")
+    out = write_table(merged, f"{new_run_dir(spark, job)}/results_feed")
+    _log.info("%s: stored feed rows before and after the merge: %s", job, counts.get)
+    return out
 
 
 def ingest_results_pages(spark: SparkSession, data_dir: str) -> DataFrame:
