@@ -18,9 +18,9 @@ from __future__ import annotations
 import json
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from varzea.operators import gold, layers
 from varzea.operators.layers import pick_per_key
@@ -78,33 +78,58 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- upsert logs
 
+# Hash buckets of an upsert log; size it to the data with the session setting
+# ``varzea.streaming.logBuckets`` (more buckets prune more, but write more files).
+LOG_BUCKETS = 8
+BUCKETS_CONF = "varzea.streaming.logBuckets"
+
+
 class UpsertLog:
-    """Rows keyed by ``keys``; the row with the greatest ``order`` wins."""
+    """Rows keyed by ``keys``; the row with the greatest ``order`` wins.
+
+    Each micro-batch writes its rows under ``batch=<tag>``, partitioned by a
+    hash bucket of the key, so a reader interested in a few keys scans only
+    their buckets."""
 
-    def __init__(self, path: str, keys: list[str], order: str):
+    def __init__(self, path: str, keys: list[str], order: str, buckets: int | None = None):
         self.path = path.rstrip("/")
         self.keys = keys
         self.order = order
+        if buckets is None:
+            active = SparkSession.getActiveSession()
+            buckets = int(active.conf.get(BUCKETS_CONF, str(LOG_BUCKETS))) if active else LOG_BUCKETS
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def write(self, df: DataFrame, batch_id: int, tag: str = "b") -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={tag}{batch_id:012d}")
+        df.withColumn("_bucket", self._bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(
+            f"{self.path}/batch={tag}{batch_id:012d}"
+        )
 
-    def rows(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def rows(self, spark: SparkSession, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+        full = StructType(list(schema.fields) + [StructField("_bucket", IntegerType(), True)])
         try:
-            return spark.read.schema(schema).option("basePath", self.path).parquet(f"{self.path}/batch=*").select(
-                *schema.fieldNames()
-            )
+            df = spark.read.schema(full).option("basePath", self.path).parquet(f"{self.path}/batch=*")
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return spark.createDataFrame([], schema)
             raise
+        if buckets is not None:
+            df = df.where(F.col("_bucket").isin(*buckets))
+        return df.select(*schema.fieldNames())
 
     def current(self, spark: SparkSession, schema: StructType, only: DataFrame | None = None) -> DataFrame:
         """Latest row per key; with ``only`` (a frame of key columns), just those
-        keys, filtered before the per-key pick so only their rows are shuffled."""
-        rows = self.rows(spark, schema)
-        if only is not None:
-            rows = rows.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
+        keys: their buckets prune the scan (one small list reaches the driver,
+        at most ``buckets`` values) and a semi-join before the per-key pick
+        keeps the shuffle to their rows."""
+        if only is None:
+            return pick_per_key(self.rows(spark, schema), self.keys, self.order, latest=True)
+        keys = only.select(*self.keys).distinct()
+        wanted = sorted(r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect())
+        rows = self.rows(spark, schema, wanted).join(keys, self.keys, "left_semi")
         return pick_per_key(rows, self.keys, self.order, latest=True)
 
 
