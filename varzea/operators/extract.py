@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varzea.functions.dates import complete_listing_date, format_day, within_lookback
-from varzea.functions.text import cut_at_newline, decode_entities, html_text, match_key, metric_stem
+from varzea.functions.text import (
+    capitalize_first, cut_at_newline, decode_entities, html_text, match_key, metric_stem,
+)
 from varzea.registry import REGISTRY_STEMS
 from varzea.session import work_root
 
@@ -100,10 +102,7 @@ def listing_headers(pages: DataFrame) -> DataFrame:
         html_text(F.when(html.rlike(info), _extract(html, info, 2))).alias("season"),
         html_text(F.when(html.rlike(name), _extract(html, name, 2))).alias("championship"),
         html_text(F.get(crumbs, 1)).alias("country_raw"),
-    ).withColumn(
-        "country",
-        F.concat(F.upper(F.substring("country_raw", 1, 1)), F.lower(F.substring("country_raw", 2, 1 << 30))),
-    ).drop("country_raw")
+    ).withColumn("country", capitalize_first(F.col("country_raw"))).drop("country_raw")
 
 
 def extract_competitions(pages: DataFrame) -> DataFrame:
