@@ -243,7 +243,7 @@ def number_rows(df: DataFrame, group: str, within: str, name: str) -> DataFrame:
 
     Rows are range-partitioned and sorted on the two columns, checkpointed so
     both uses below see the same placement, and counted per partition; the
-    driver receives one count per partition (bounded by the partition count,
+    Spark driver receives one count per partition (bounded by the partition count,
     never by the data) and each row adds its partition's offset to its index
     within the partition. No step holds all rows in one task.
     """

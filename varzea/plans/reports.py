@@ -44,7 +44,7 @@ def xg_overperformers(spark: SparkSession, data_dir: str, season: str = SEASON,
 def most_played_pair(matches: DataFrame) -> tuple[str, str]:
     """The two teams that met most often (either orientation), names in order.
 
-    Returns one bounded row to the driver: the pair is a parameter of a report,
+    Returns one bounded row to the Spark driver: the pair is a parameter of a report,
     not data.
     """
     a = F.least("home_team", "away_team")

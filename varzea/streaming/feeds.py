@@ -122,7 +122,7 @@ class UpsertLog:
 
     def current(self, spark: SparkSession, schema: StructType, only: DataFrame | None = None) -> DataFrame:
         """Latest row per key; with ``only`` (a frame of key columns), just those
-        keys: their buckets prune the scan (one small list reaches the driver,
+        keys: their buckets prune the scan (one small list reaches the Spark driver,
         at most ``buckets`` values) and a semi-join before the per-key pick
         keeps the shuffle to their rows."""
         if only is None:
