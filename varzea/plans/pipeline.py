@@ -13,7 +13,7 @@ from varzea.registry import CALENDAR_FIELDS
 from varzea.session import new_run_dir, work_root
 from varzea.sources import tables
 from varzea.sources.json_files import write_json_snapshot as write_snapshot_files
-from varzea.sources.store import write_table
+from varzea.sources.store import new_version_name, write_table
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 LAYER_COMMENTS = {
@@ -58,8 +58,10 @@ def setup_layers(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     """Create the four namespaces if absent and publish the eleven layered tables
     with comments; returns the published (layer, table_name) pairs.
 
-    Tables live under ``warehouse`` (default: ``<work root>/warehouse``); a
-    second run replaces their content and keeps the namespaces.
+    Tables live under ``warehouse`` (default: ``<work root>/warehouse``). Each
+    run writes new version folders and then points the catalog tables at
+    them, so a second run replaces what readers see without deleting files
+    and keeps the namespaces.
     """
     root = (warehouse or f"{work_root(spark)}/warehouse").rstrip("/")
     for layer in LAYERS:
@@ -69,14 +71,15 @@ def setup_layers(spark: SparkSession, data_dir: str, warehouse: str | None = Non
         )
     lay = feed_layers(spark, data_dir)
     matches = gold.matches_complete(lay["silver_finished_matches"], lay["typed_statistics"], lay["silver_calendar"])
-    matches_path = f"{root}/gold.db/dim_matches_complete"
+    version = new_version_name()
+    matches_path = f"{root}/gold.db/dim_matches_complete/{version}"
     stored_matches = write_table(matches, matches_path)
     frames = _layer_tables(spark, data_dir, stored_matches)
     frames[("gold", "dim_matches_complete")] = stored_matches
     for layer, name, comment in PUBLISHED:
-        path = f"{root}/{layer}.db/{name}"
+        path = f"{root}/{layer}.db/{name}/{version}"
         if (layer, name) != ("gold", "dim_matches_complete"):
-            frames[(layer, name)].write.mode("overwrite").parquet(path)
+            frames[(layer, name)].write.mode("errorifexists").parquet(path)
         spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
         spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}' COMMENT '{comment}'")
     published = [(layer, name) for layer, name, _ in PUBLISHED]
@@ -95,7 +98,7 @@ def cluster_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = match_table(spark, data_dir)
     path = f"{new_run_dir(spark, 'gold')}/dim_matches_complete_clustered"
     clustered = z_order(matches, ["championship", "season", "match_datetime", "home_team"])
-    clustered.write.mode("overwrite").parquet(path)
+    clustered.write.mode("errorifexists").parquet(path)
     return spark.read.schema(matches.schema).parquet(path)
 
 

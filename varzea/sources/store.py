@@ -7,14 +7,16 @@ folders; readers switch to a snapshot only once its write has succeeded.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` and return the table read back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` to the new folder ``path`` (never replacing existing data)
+    and return the table read back."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -33,6 +35,44 @@ def write_snapshot(df: DataFrame, table_dir: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` to ``path`` unless a committed write is already there.
+
+    A replayed streaming batch finds its earlier committed output (the
+    ``_SUCCESS`` marker) and writes nothing; an aborted attempt left only
+    hidden ``_temporary`` files, which readers ignore, so the retry appends
+    its own complete output. Nothing is ever deleted.
+    """
+    if path_exists(df.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def new_version_name() -> str:
+    """A folder name that sorts after every earlier one (time, then a random tail)."""
+    return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest ``v=...`` folder under ``folder`` (by name), or None."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("v="))
+    return f"{folder.rstrip('/')}/{names[-1]}" if names else None
+
+
 def read_snapshot(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
     reader = spark.read
     if like is not None:

@@ -7,9 +7,9 @@ committed batch and stops, so a scheduled run resumes exactly where committed
 progress ends and a run with no new files adds nothing.
 
 Corrections by key are kept as *upsert logs*: each micro-batch writes its rows
-(with their ordering column) to a folder named after the batch id, replacing
-that folder if the batch is replayed, and readers take the latest row per key
-across the log. Micro-batch boundaries therefore never change the result, and
+(with their ordering column) once to a folder named after the batch id (a
+replayed batch finds its committed output and writes nothing), and readers
+take the latest row per key across the log. Micro-batch boundaries therefore never change the result, and
 a micro-batch writes only its own rows instead of rewriting the table.
 """
 
@@ -26,6 +26,7 @@ from varzea.operators import gold, layers
 from varzea.operators.layers import pick_per_key
 from varzea.registry import CALENDAR_FIELDS, RESULT_FIELDS, statistics_fields
 from varzea.session import work_root
+from varzea.sources.store import latest_version, new_version_name, write_once
 
 FEED_FIELDS = {
     "results": RESULT_FIELDS,
@@ -104,9 +105,8 @@ class UpsertLog:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def write(self, df: DataFrame, batch_id: int, tag: str = "b") -> None:
-        df.withColumn("_bucket", self._bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(
-            f"{self.path}/batch={tag}{batch_id:012d}"
-        )
+        write_once(df.withColumn("_bucket", self._bucket()), f"{self.path}/batch={tag}{batch_id:012d}",
+                   partition_by=["_bucket"])
 
     def rows(self, spark: SparkSession, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
         full = StructType(list(schema.fields) + [StructField("_bucket", IntegerType(), True)])
@@ -147,7 +147,7 @@ class FeedLayers:
         raw = batch.select(*fields, "batch_file", "landed_at")
         raw = pick_per_key(raw, "id", "landed_at", latest=True)
         layers_bronze = raw.select(*fields)
-        layers_bronze.write.mode("overwrite").parquet(f"{self.root}/{self.feed}/bronze/batch={batch_id:012d}")
+        write_once(layers_bronze, f"{self.root}/{self.feed}/bronze/batch={batch_id:012d}")
         self.raw.write(raw, batch_id)
         return raw.select("id")
 
@@ -311,8 +311,9 @@ def stream_append_new_keys(spark: SparkSession, feed: str, landing_dir: str, tab
     """Insert-only merge of newly landed files into a stored table: each
     micro-batch adds its first row of every id not stored yet.
 
-    A batch writes to its own folder and ignores that folder when it reads the
-    stored ids, so a replayed batch rewrites exactly the same rows.
+    A batch writes to its own folder once and ignores that folder when it
+    reads the stored ids, so a replayed batch finds its committed output and
+    adds nothing.
     """
     fields = list(FEED_FIELDS[feed]) + ["batch_file", "landed_at"]
     schema = landed_schema(feed)
@@ -335,7 +336,7 @@ def stream_append_new_keys(spark: SparkSession, feed: str, landing_dir: str, tab
         tag = f"b{batch_id:012d}"
         first = pick_per_key(batch.select(*fields), "id", "landed_at", latest=False)
         new = first.join(stored(tag).select("id"), "id", "left_anti")
-        new.write.mode("overwrite").parquet(f"{base}/batch={tag}")
+        write_once(new, f"{base}/batch={tag}")
 
     stream = _read_landing(spark, landing_dir, schema, max_files)
     _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
@@ -362,7 +363,9 @@ def ingest_evolving_schema(spark: SparkSession, landing_dir: str, table_dir: str
     for field in inferred.fields:
         if field.name not in widened.fieldNames() and field.name != "_corrupt_record":
             widened = widened.add(field)
-    spark.createDataFrame([(widened.json(),)], "value string").coalesce(1).write.mode("overwrite").text(schema_path)
+    spark.createDataFrame([(widened.json(),)], "value string").coalesce(1).write.mode("errorifexists").text(
+        f"{schema_path}/{new_version_name()}"
+    )
     stream = _read_landing(spark, landing_dir, widened, None).withColumn(
         "_source_file", F.col("_metadata.file_path")
     )
@@ -370,11 +373,10 @@ def ingest_evolving_schema(spark: SparkSession, landing_dir: str, table_dir: str
     return spark.read.option("mergeSchema", True).parquet(base)
 
 
-def _saved_schema(spark: SparkSession, path: str) -> StructType | None:
-    try:
-        row = spark.read.text(path).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+def _saved_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """The newest saved schema version under ``folder``, if any."""
+    path = latest_version(spark, folder)
+    if path is None:
+        return None
+    row = spark.read.text(path).first()
     return StructType.fromJson(json.loads(row["value"])) if row else None
