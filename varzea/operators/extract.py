@@ -75,13 +75,9 @@ def expand_endpoint_urls(targets: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- listing pages
 
-def listing_headers(pages: DataFrame) -> DataFrame:
-    """Per listing page: kind, emptiness, season, championship and raw country.
-
-    Columns: page_id, fetched_at, kind ('results', 'fixtures' or null), empty,
-    season, championship, country (null without a second breadcrumb link).
-    """
-    html = F.col("html")
+def _listing_header_columns(html: Column) -> list[Column]:
+    """kind ('results', 'fixtures' or null), empty, season, championship and
+    country (null without a second breadcrumb link) of a listing page."""
     kind = F.when(_has(html, _cls("event--results")), "results").when(
         _has(html, _cls("event--fixtures")), "fixtures"
     )
@@ -94,15 +90,25 @@ def listing_headers(pages: DataFrame) -> DataFrame:
     crumbs = F.regexp_extract_all(
         html, F.lit(r"(?s)<a\b[^>]*?\b" + _cls("breadcrumb__link") + r"[^>]*>(.*?)</a>"), F.lit(1)
     )
-    return pages.select(
-        "page_id",
-        "fetched_at",
+    return [
         kind.alias("kind"),
         empty.alias("empty"),
         html_text(F.when(html.rlike(info), _extract(html, info, 2))).alias("season"),
         html_text(F.when(html.rlike(name), _extract(html, name, 2))).alias("championship"),
-        html_text(F.get(crumbs, 1)).alias("country_raw"),
-    ).withColumn("country", capitalize_first(F.col("country_raw"))).drop("country_raw")
+        capitalize_first(html_text(F.get(crumbs, 1))).alias("country"),
+    ]
+
+
+_HEADER_FIELDS = ("kind", "empty", "season", "championship", "country")
+
+
+def listing_headers(pages: DataFrame) -> DataFrame:
+    """Per listing page: kind, emptiness, season, championship and country.
+
+    Columns: page_id, fetched_at, kind ('results', 'fixtures' or null), empty,
+    season, championship, country (null without a second breadcrumb link).
+    """
+    return pages.select("page_id", "fetched_at", *_listing_header_columns(F.col("html")))
 
 
 def extract_competitions(pages: DataFrame) -> DataFrame:
@@ -112,9 +118,7 @@ def extract_competitions(pages: DataFrame) -> DataFrame:
     ``Desconhecido`` for it.
     """
     h = listing_headers(pages)
-    country = F.when(F.col("country").isNull() & (F.col("kind") == "fixtures"), F.lit(UNKNOWN_COUNTRY)).otherwise(
-        F.col("country")
-    )
+    country = _competition_country(F.col("kind"), F.col("country"))
     return (
         h.where(F.col("kind").isNotNull() & ~F.col("empty"))
         .select("page_id", "kind", "season", "championship", country.alias("country"))
@@ -122,12 +126,13 @@ def extract_competitions(pages: DataFrame) -> DataFrame:
     )
 
 
-def listing_elements(pages: DataFrame) -> DataFrame:
+def listing_elements(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Round headers and match elements of each page, numbered ``pos`` 1, 2, ...
-    in document order, with their raw fields (text still encoded)."""
+    in document order, with their raw fields (text still encoded) and the
+    page columns named in ``keep``."""
     start = r'(?=<div\s[^>]*class="(?:[^"]*\s)?event__(?:round|match)[\s"])'
     chunks = F.slice(F.split(F.col("html"), start), 2, 1 << 30)
-    exploded = pages.select("page_id", F.posexplode(chunks).alias("pos0", "chunk"))
+    exploded = pages.select("page_id", *keep, F.posexplode(chunks).alias("pos0", "chunk"))
     c = F.col("chunk")
     is_round = c.rlike(r'^<div\b[^>]*?\b' + _cls("event__round"))
     link_tag = _extract(c, r"<a\b[^>]*?\b" + _cls("eventRowLink") + r"[^>]*>", 0)
@@ -137,7 +142,7 @@ def listing_elements(pages: DataFrame) -> DataFrame:
         return F.when(c.rlike(rx), _extract(c, rx, 2))
 
     return exploded.select(
-        "page_id",
+        "page_id", *keep,
         (F.col("pos0") + 1).cast("int").alias("pos"),
         F.when(is_round, "round").otherwise("match").alias("element"),
         F.when(is_round, _extract(c, r"(?s)^<div[^>]*>(.*?)</div>", 1)).alias("round_raw"),
@@ -161,16 +166,17 @@ def fill_round_headers(elements: DataFrame) -> DataFrame:
 def listing_matches(pages: DataFrame) -> DataFrame:
     """Match elements with page context, round, cleaned fields and resolved date.
 
-    Columns: page_id, pos, kind, fetched_at, as_of, season, round, time_text,
-    home, away, home_score, away_score, href, match_date.
+    The page header is read once per page and carried through the explode,
+    so no join back to the pages is needed. Columns: page_id, pos, kind,
+    empty, season, championship, country, fetched_at, as_of, round,
+    time_text, home, away, home_score, away_score, href, match_date.
     """
-    headers = listing_headers(pages).select("page_id", "kind", "fetched_at", "season")
-    matches = fill_round_headers(listing_elements(pages))
-    joined = matches.join(headers, "page_id")
+    with_header = pages.select("page_id", "fetched_at", "html", *_listing_header_columns(F.col("html")))
+    keep = ("fetched_at",) + _HEADER_FIELDS
+    matches = fill_round_headers(listing_elements(with_header, keep))
     time_text = html_text(F.col("time_raw"))
-    as_of = F.to_date(F.col("fetched_at"))
-    return joined.select(
-        "page_id", "pos", "kind", "fetched_at", as_of.alias("as_of"), "season", "round",
+    return matches.select(
+        "page_id", "pos", *_HEADER_FIELDS, "fetched_at", F.to_date("fetched_at").alias("as_of"), "round",
         time_text.alias("time_text"),
         html_text(F.col("home_raw")).alias("home"),
         html_text(F.col("away_raw")).alias("away"),
@@ -187,23 +193,26 @@ def resolve_match_dates(pages: DataFrame) -> DataFrame:
     return listing_matches(pages).where(F.col("match_date").isNotNull()).select("page_id", "pos", "match_date")
 
 
+def _competition_country(kind: Column, country: Column) -> Column:
+    """Country of a listed competition: fixtures pages without one use
+    ``Desconhecido``; results pages without one are skipped (null)."""
+    return F.when(country.isNull() & (kind == "fixtures"), F.lit(UNKNOWN_COUNTRY)).otherwise(country)
+
+
 def _listing_records(pages: DataFrame, kind: str) -> DataFrame:
-    comps = extract_competitions(pages).where(F.col("kind") == kind).select(
-        "page_id", F.col("season").alias("temporada"), F.col("championship").alias("_champ"),
-        F.col("country").alias("origem"),
-    )
+    origem = _competition_country(F.col("kind"), F.col("country"))
     m = listing_matches(pages).where(
-        (F.col("kind") == kind) & F.col("time_text").isNotNull() & F.col("home").isNotNull()
+        (F.col("kind") == kind) & ~F.col("empty") & origem.isNotNull()
+        & F.col("time_text").isNotNull() & F.col("home").isNotNull()
         & F.col("away").isNotNull() & F.col("match_date").isNotNull()
     )
-    joined = m.join(comps, "page_id")
     home, away = cut_at_newline(F.col("home")), cut_at_newline(F.col("away"))
     data = format_day(F.col("match_date"))
     hora = F.get(F.split(F.regexp_replace(F.col("time_text"), r"^\s+", ""), r"\s+"), 1)
-    return joined.select(
+    return m.select(
         "page_id", "pos", "as_of", "match_date", "fetched_at", "home_score", "away_score",
-        match_key(home, away, data).alias("id"), "origem", "_champ", "temporada",
-        F.col("round").alias("rodada"), data.alias("data"), hora.alias("hora"),
+        match_key(home, away, data).alias("id"), origem.alias("origem"), F.col("championship").alias("_champ"),
+        F.col("season").alias("temporada"), F.col("round").alias("rodada"), data.alias("data"), hora.alias("hora"),
         home.alias("time_casa"), away.alias("time_visitante"),
     )
 
@@ -267,12 +276,11 @@ def number_rows(df: DataFrame, group: str, within: str, name: str) -> DataFrame:
 def extract_statistics_links(pages: DataFrame, days: int | None = 2) -> DataFrame:
     """Statistics page address of every recent match on non-empty results pages,
     numbered ``posicao`` in order of page then position."""
-    headers = listing_headers(pages).where((F.col("kind") == "results") & ~F.col("empty")).select("page_id")
     m = listing_matches(pages).where(
-        (F.col("kind") == "results") & F.col("href").isNotNull()
+        (F.col("kind") == "results") & ~F.col("empty") & F.col("href").isNotNull()
         & within_lookback(F.col("match_date"), F.col("as_of"), days)
     )
-    links = m.join(headers, "page_id").select("page_id", "pos", statistics_url(F.col("href")).alias("url"))
+    links = m.select("page_id", "pos", statistics_url(F.col("href")).alias("url"))
     return number_rows(links, "page_id", "pos", "posicao").select("page_id", "pos", "url", "posicao")
 
 
