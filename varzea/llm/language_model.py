@@ -35,9 +35,9 @@ from varzea.llm.corpus import is_held_out, read_table, stored, utf8
 DEPTH = 5
 FOLDS, HELD_OUT_FOLD = 10, 0
 #: Entries of the model and of the word table that are sent to all tasks, at most.
-MODEL_STRINGS, FREQUENT_WORDS = 8_000_000, 1_000_000
+MODEL_STRINGS, FREQUENT_WORDS = 4_000_000, 1_000_000
 #: Bytes of text that are worked on at once.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 START, END = b"\0" * DEPTH, b"\xff"
 #: The key of a word's end token.
 END_TOKEN = 0
