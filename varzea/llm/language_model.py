@@ -245,8 +245,8 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 nodes, at = np.unique(_up(level.keys), return_inverse=True)
                 sums = [np.bincount(at, x, len(nodes)) for x in (level.zeros, level.ones, level.coded)]
                 yield pa.RecordBatch.from_arrays([pa.array(nodes.astype(np.int64)), *map(pa.array, sums)], names=["node", "zeros", "ones", "coded"])
-            few = np.bincount(np.minimum(counts, _FEW))
-            yield pa.RecordBatch.from_arrays([pa.array(-1 - np.arange(len(few))), *[pa.array(few.astype(float))] * 3], names=["node", "zeros", "ones", "coded"])
+            few, strings_of = np.unique(np.minimum(counts, _FEW), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(-1 - few), *[pa.array(strings_of.astype(float))] * 3], names=["node", "zeros", "ones", "coded"])
 
 
 def mix_down(levels: dict[int, Level], depths: range, share: np.ndarray, left: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
@@ -414,8 +414,8 @@ def word_table(counts: DataFrame) -> tuple[dict, DataFrame]:
         for batch in batches:
             for numbers in batch["counts"].to_pylist():
                 n = np.frombuffer(numbers, np.int64)
-                few = np.bincount(np.minimum(n, _FEW))
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(few))), pa.array(few), pa.array(np.bincount(np.minimum(n, _FEW), n).astype(np.int64))], names=["n", "words", "tokens"])
+                few, at, words = np.unique(np.minimum(n, _FEW), return_inverse=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(few), pa.array(words), pa.array(np.bincount(at, n).astype(np.int64))], names=["n", "words", "tokens"])
 
     sums = _arrow(packed.mapInArrow(spread, "n long, words long, tokens long").groupBy("n").agg(F.sum("words").alias("words"), F.sum("tokens").alias("tokens")))
     few = np.zeros(_FEW + 1)

@@ -27,10 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varzea.llm.corpus import document_function, read_table, stored, utf8
+from varzea.llm.corpus import document_function, read_table, utf8
 
 LENGTH, GRAM = 100, 32
 BEFORE = LENGTH - GRAM  # most bytes that a window has before its anchor
@@ -179,9 +181,10 @@ def shared(strings: np.ndarray) -> np.ndarray:
 
 
 def front_coded(strings: np.ndarray) -> tuple[bytes, bytes]:
-    """Sorted rows as shared lengths and the bytes after them."""
+    """Sorted rows as shared lengths and the bytes after them, compressed."""
     lcp = shared(strings)
-    return lcp.astype(np.uint8).tobytes(), strings[np.arange(WIDTH) >= lcp[:, None]].tobytes()
+    tails = strings[np.arange(WIDTH) >= lcp[:, None]].tobytes()
+    return lcp.astype(np.uint8).tobytes(), zstandard.ZstdCompressor(level=3).compress(tails)
 
 
 def decoded(lcps: bytes, tails: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +192,7 @@ def decoded(lcps: bytes, tails: bytes) -> tuple[np.ndarray, np.ndarray]:
     lcp = np.frombuffer(lcps, np.uint8).astype(np.int64)
     own = np.arange(WIDTH) >= lcp[:, None]
     out = np.zeros((len(lcp), WIDTH), np.uint8)
-    out[own] = np.frombuffer(tails, np.uint8)
+    out[own] = np.frombuffer(zstandard.ZstdDecompressor().decompress(tails), np.uint8)
     source = np.maximum.accumulate(np.where(own, np.arange(len(lcp), dtype=np.int32)[:, None], 0), axis=0)
     return np.take_along_axis(out, source, axis=0), lcp
 
@@ -306,6 +309,10 @@ def _filled(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _runs(filter_bits, slices: int):
     """A task's records as sorted runs for each slice, and the stretches that repeat within the task."""
 
+    def over(found: pa.RecordBatch) -> pa.RecordBatch:
+        """Stretches travel with the runs, dealt by document."""
+        return _filled(found.append_column("slice", pa.array(found["doc"].to_numpy() % slices)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(filter_bits.value, np.uint8)
         held, size = [], 0
@@ -319,7 +326,7 @@ def _runs(filter_bits, slices: int):
             place, first = earliest(info, lcp)
             later = np.ones(len(info), bool)
             later[first] = False
-            yield _filled(spans(info[later]))
+            yield over(spans(info[later]))
             strings, info, part = strings[place], info[first], part[place]
             cuts = np.searchsorted(part, np.arange(slices + 1))
             for n in np.flatnonzero(cuts[1:] > cuts[:-1]).tolist():
@@ -369,7 +376,7 @@ def repeated_windows(strings: np.ndarray, info: np.ndarray, lcp: np.ndarray) ->
 
 
 def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Removed stretches from the runs of each slice; rows are sorted by slice."""
+    """Removed stretches: those that arrive, and those from the runs of each slice. Rows are sorted by slice."""
 
     def done(rows):
         runs = [decoded(lcps, tails) for lcps, tails, _ in rows]
@@ -390,6 +397,9 @@ def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     at, rows = None, []
     for batch in batches:
+        known = pc.is_valid(batch["begin"])
+        yield batch.filter(known).select(["doc", "version", "begin", "end"])
+        batch = batch.filter(pc.invert(known))
         for part, *row in zip(*(batch[c].to_pylist() for c in ("slice", "shared", "tails", "info"))):
             if part != at and rows:
                 yield from done(rows)
@@ -408,10 +418,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     known = spark.sparkContext.broadcast(repeated_anchors(texts))
-    found = stored(texts.mapInArrow(_runs(known, slices), _DDL), "suffix-runs")
-    runs = found.where("slice is not null").select("slice", "shared", "tails", "info")
-    merged = runs.repartition("slice").sortWithinPartitions("slice").mapInArrow(_decide, "doc long, version long, begin long, end long")
-    return found.where("slice is null").select("doc", "version", "begin", "end").union(merged)
+    runs = texts.mapInArrow(_runs(known, slices), _DDL).repartition("slice").sortWithinPartitions("slice")
+    return runs.mapInArrow(_decide, "doc long, version long, begin long, end long")
 
 
 def cut(text: bytes, begins: list[int], ends: list[int]) -> tuple[bytes, int]:
