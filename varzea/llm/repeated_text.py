@@ -115,7 +115,8 @@ def pieces(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], list[int], list
 # The filter of repeated anchors
 
 def _bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> _U(64 - FILTER_BITS)).astype(np.uint32)
+    """Each anchor's bit. Its hash is the least of many and so mostly small; hashing it again uses the whole filter."""
+    return ((hashes ^ hashes >> _U(32)) * _U(0xD6E8FEB86659FD93) >> _U(64 - FILTER_BITS)).astype(np.uint32)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
