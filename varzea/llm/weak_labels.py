@@ -25,6 +25,8 @@ HASH_BITS = 16
 ROUNDS, STEPS = 100, 150
 
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
+_LETTERS = _UPPER + _LOWER + bytes(range(128, 256))
+_OTHER = bytes(c for c in range(256) if c not in _LETTERS)
 _SYMBOLS = b"#*$%&|<>{}[]\\^~=_@+"
 _ENDS = (b".", b"!", b"?", b'"', b":", b";", b"\xe2\x80\x9d")
 
@@ -37,16 +39,18 @@ def _vote(value: float, bad: float, good: float) -> int:
 
 
 def votes(text: bytes) -> list[int]:
-    """Each heuristic's vote: symbols, capitals, word length, repetition, variety, line ends, length."""
+    """Each heuristic's vote: symbols, letters, plain words, capitals, word length, repetition, variety, line ends, length."""
     words = text.split()
     n, size = len(words), max(1, len(text))
     if not n:
-        return [0, 0, 0, 0, 0, 0, -1]
+        return [0] * 8 + [-1]
     upper, lower = size - len(text.translate(None, _UPPER)), size - len(text.translate(None, _LOWER))
     mean = sum(map(len, words)) / n
     lines = [x for x in (x.strip() for x in text.split(b"\n")) if x]
     return [
         _vote((size - len(text.translate(None, _SYMBOLS))) / size, 0.05, 0.01),
+        _vote(len(text.translate(None, _OTHER)) / sum(map(len, words)), 0.8, 0.93),
+        _vote(sum(not w.rstrip(b".,;:!?\"')")[-1:].translate(None, _LETTERS) and not w.endswith(b"!!") for w in words) / n, 0.7, 0.93),
         _vote(upper / max(1, upper + lower), 0.4, 0.1),
         _vote(abs(mean - 6.5), 5.0, 2.5),
         _vote(repeated_words(words) / n, 0.3, 0.05),
@@ -56,8 +60,6 @@ def votes(text: bytes) -> list[int]:
     ]
 
 
-LABELLERS = 7
-
 
 def agree(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """P(good | votes) for each row of votes, by expectation maximisation.
@@ -120,7 +122,7 @@ def with_quality_score(docs: DataFrame, name: str, doc_id: str = "doc_id", text:
     """``docs`` with the quality of ``text`` as a double column ``name``, between 0 and 1.
 
     The heuristics' agreement is counted over all documents; the table of vote
-    combinations has 3^7 rows at most. The scorer is trained on at most
+    combinations has 3^9 rows at most. The scorer is trained on at most
     ``TRAINING_DOCUMENTS`` documents, those with the smallest hashed ids. Null and
     empty texts get the score of a text without trigrams.
     """
