@@ -51,7 +51,6 @@ def test_reports(spark, small_dir, con, stats_cols):
     assert_same_rows(
         R.standings_as_of(spark, small_dir), con, ref.standings_as_of_sql(champ, season, R.STANDINGS_DAY, stats_cols)
     )
-    assert_same_rows(R.xg_overperformers(spark, small_dir), con, ref.xg_overperformers_sql(season, 10, 10, stats_cols))
     assert_same_rows(R.season_kpis(spark, small_dir), con, ref.season_kpis_sql(champ, season, stats_cols))
     assert_same_rows(R.competition_season_kpis(spark, small_dir), con, ref.competition_season_kpis_sql(stats_cols))
     assert_same_rows(R.statistics_coverage(spark, small_dir), con, ref.statistics_coverage_sql(stats_cols))

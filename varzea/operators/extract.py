@@ -435,10 +435,13 @@ def normalize_metric_labels(statistic_rows: DataFrame) -> DataFrame:
 def pivot_statistics(rows: DataFrame, stems: list[str] | None = None) -> DataFrame:
     """Statistic rows to one wide record per page: ``id``, ``date`` and
     ``<stem>_home`` / ``<stem>_away`` text columns. When a label repeats on a
-    page the later row wins. ``stems`` fixes the columns (default: the
-    registry), so the output schema does not depend on the data."""
-    stems = list(stems or REGISTRY_STEMS)
-    keyed = rows.withColumn("stem", metric_stem(F.col("label"))).where(F.col("stem").isin(*stems))
+    page the later row wins. ``stems`` fixes the columns; by default they are
+    the registry's and then, by name, those of all other displayed labels."""
+    keyed = rows.withColumn("stem", metric_stem(F.col("label")))
+    if stems is None:
+        found = {r["stem"] for r in keyed.select("stem").distinct().collect()} - {None, ""}
+        stems = [*REGISTRY_STEMS, *sorted(found.difference(REGISTRY_STEMS))]
+    keyed = keyed.where(F.col("stem").isin(*stems))
     wide = keyed.groupBy("page_id", "id", "date").pivot("stem", stems).agg(
         F.max_by("home", "pos").alias("home"), F.max_by("away", "pos").alias("away")
     )

@@ -118,8 +118,8 @@ def rivalry_summary(matches: DataFrame, team_a: str, team_b: str) -> DataFrame:
 
 def _kpi_columns(approximate: bool) -> list[Column]:
     if approximate:
-        matches = F.approx_count_distinct("match_id", 0.01)
-        teams = F.approx_count_distinct("home_team", 0.01)
+        matches = F.hll_sketch_estimate(F.hll_sketch_agg("match_id", F.lit(14)))
+        teams = F.hll_sketch_estimate(F.hll_sketch_agg("home_team", F.lit(14)))
     else:
         matches = F.count_distinct("match_id")
         teams = F.count_distinct("home_team")

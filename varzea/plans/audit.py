@@ -32,13 +32,18 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the three feeds into their raw tables and report row counts."""
+    """Upsert the three feeds into their raw tables and report row counts.
+
+    A key that is null or would be stored twice stops the load before any table is written.
+    """
     root = new_run_dir(spark, "raw")
     feeds = {
         "raw_results": tables.results_feed(spark, data_dir),
         "raw_calendar": tables.fixtures_feed(spark, data_dir),
         "raw_statistics": tables.stats_feed(spark, data_dir),
     }
+    keys = {name: raw_table(feed.select("id", "landed_at")) for name, feed in feeds.items()}
+    quality.assert_unique(quality.expect_unique(keys), list(keys))
     counts = []
     for name, feed in feeds.items():
         stored = write_table(raw_table(feed), f"{root}/{name}")

@@ -138,25 +138,29 @@ def read_url_worklist(spark: SparkSession, path: str) -> DataFrame:
 
 def pivot_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every stored match page as one wide record per page."""
-    return X.pivot_statistics(X.extract_statistic_rows(tables.match_pages(spark, data_dir)))
+    rows = X.extract_statistic_rows(tables.match_pages(spark, data_dir))
+    return X.pivot_statistics(write_table(rows, f"{new_run_dir(spark, 'pivot_statistics')}/rows"))
 
 
 def ingest_statistics_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics crawl: pages of the latest work list (latest fetch per address),
     pivoted to statistics records and appended to the stored statistics feed
-    for match keys not stored yet. Returns the merged feed (id, date, metrics)."""
+    for match keys not stored yet. Returns the merged feed with all its columns;
+    a new record lands when its page was fetched and has no batch file."""
     pages = tables.match_pages(spark, data_dir)
     listing = _last_crawl_pages(tables.listing_pages(spark, data_dir), "results")
     worklist = X.extract_statistics_links(listing).select("url").distinct()
     chosen = X.latest_page_per_url(pages.select("page_id", "url", "fetched_at")).join(worklist, "url", "left_semi")
     fetched = pages.join(chosen.select("page_id"), "page_id", "left_semi")
-    wide = X.pivot_statistics(X.extract_statistic_rows(fetched)).join(
+    folder = new_run_dir(spark, "ingest_statistics")
+    rows = write_table(X.extract_statistic_rows(fetched), f"{folder}/rows")
+    wide = X.pivot_statistics(rows).join(
         pages.select("page_id", "fetched_at"), "page_id"
     )
     fields = ["id", "date"] + [c for c in wide.columns if c.endswith("_home") or c.endswith("_away")]
     new = pick_per_key(
         wide.select(F.struct("fetched_at", "page_id").alias("_order"), *fields), "id", "_order", latest=False
-    ).select(*fields)
-    stored = first_landed(tables.stats_feed(spark, data_dir)).select(*fields)
-    merged = stored.unionByName(new.join(stored.select("id"), "id", "left_anti"))
-    return write_table(merged, f"{new_run_dir(spark, 'ingest_statistics')}/stats_feed")
+    ).select(*fields, F.col("_order.fetched_at").alias("landed_at"))
+    stored = first_landed(tables.stats_feed(spark, data_dir))
+    merged = stored.unionByName(new.join(stored.select("id"), "id", "left_anti"), allowMissingColumns=True)
+    return write_table(merged, f"{folder}/stats_feed")

@@ -62,14 +62,30 @@ def new_version_name() -> str:
     return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def kept_number(spark: SparkSession, folder: str, name: str, first: int) -> int:
+    """The number that ``folder`` was begun with; ``first`` if it has none yet, which is then kept.
+
+    It is the name of an empty folder inside, which table readers skip.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+    kept = [int(n.rsplit("-", 1)[1]) for n in names if n.startswith(f"_{name}-")]
+    if not kept:
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(root, f"_{name}-{first}"))
+    return min(kept, default=first)
+
+
 def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest ``v=...`` folder under ``folder`` (by name), or None."""
+    """The newest ``v=...`` folder under ``folder`` (by name) whose write succeeded, or None."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("v="))
+    written = [st.getPath() for st in fs.listStatus(root) if st.getPath().getName().startswith("v=")]
+    names = sorted(p.getName() for p in written if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
     return f"{folder.rstrip('/')}/{names[-1]}" if names else None
 
 

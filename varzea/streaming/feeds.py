@@ -26,7 +26,7 @@ from varzea.operators import gold, layers
 from varzea.operators.layers import pick_per_key
 from varzea.registry import CALENDAR_FIELDS, RESULT_FIELDS, statistics_fields
 from varzea.session import work_root
-from varzea.sources.store import latest_version, new_version_name, write_once
+from varzea.sources.store import kept_number, latest_version, new_version_name, write_once
 
 FEED_FIELDS = {
     "results": RESULT_FIELDS,
@@ -79,8 +79,9 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- upsert logs
 
-# Hash buckets of an upsert log; size it to the data with the session setting
+# Hash buckets of a new upsert log; size them to the data with the session setting
 # ``varzea.streaming.logBuckets`` (more buckets prune more, but write more files).
+# A log keeps the number it was begun with, so a later change of the setting is harmless.
 LOG_BUCKETS = 8
 BUCKETS_CONF = "varzea.streaming.logBuckets"
 
@@ -96,16 +97,15 @@ class UpsertLog:
         self.path = path.rstrip("/")
         self.keys = keys
         self.order = order
-        if buckets is None:
-            active = SparkSession.getActiveSession()
-            buckets = int(active.conf.get(BUCKETS_CONF, str(LOG_BUCKETS))) if active else LOG_BUCKETS
-        self.buckets = buckets
+        self.new_buckets = buckets
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _bucket(self, spark: SparkSession) -> Column:
+        wanted = self.new_buckets or int(spark.conf.get(BUCKETS_CONF, str(LOG_BUCKETS)))
+        buckets = kept_number(spark, self.path, "buckets", wanted)
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
 
     def write(self, df: DataFrame, batch_id: int, tag: str = "b") -> None:
-        write_once(df.withColumn("_bucket", self._bucket()), f"{self.path}/batch={tag}{batch_id:012d}",
+        write_once(df.withColumn("_bucket", self._bucket(df.sparkSession)), f"{self.path}/batch={tag}{batch_id:012d}",
                    partition_by=["_bucket"])
 
     def rows(self, spark: SparkSession, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
@@ -128,7 +128,7 @@ class UpsertLog:
         if only is None:
             return pick_per_key(self.rows(spark, schema), self.keys, self.order, latest=True)
         keys = only.select(*self.keys).distinct()
-        wanted = sorted(r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect())
+        wanted = sorted(r[0] for r in keys.select(self._bucket(spark).alias("b")).distinct().collect())
         rows = self.rows(spark, schema, wanted).join(keys, self.keys, "left_semi")
         return pick_per_key(rows, self.keys, self.order, latest=True)
 
@@ -345,8 +345,7 @@ def stream_append_new_keys(spark: SparkSession, feed: str, landing_dir: str, tab
 
 # --------------------------------------------------------------- evolving schema
 
-def ingest_evolving_schema(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                           sampling_ratio: float = 1.0) -> DataFrame:
+def ingest_evolving_schema(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str) -> DataFrame:
     """Ingest landed JSON files whose records may gain new keys.
 
     Before each run the saved schema is widened with the fields inferred from
@@ -357,8 +356,7 @@ def ingest_evolving_schema(spark: SparkSession, landing_dir: str, table_dir: str
     base = table_dir.rstrip("/")
     schema_path = f"{base}_schema"
     saved = _saved_schema(spark, schema_path)
-    inferred = (spark.read.option("recursiveFileLookup", True).option("samplingRatio", sampling_ratio)
-                .json(landing_dir).schema)
+    inferred = spark.read.option("recursiveFileLookup", True).json(landing_dir).schema
     widened = StructType(list(saved.fields) if saved else [])
     for field in inferred.fields:
         if field.name not in widened.fieldNames() and field.name != "_corrupt_record":
