@@ -71,7 +71,10 @@ def test_long_runs_are_compared_in_blocks(spark, monkeypatch):
         for y in blocks[i + 1 :]:
             both = np.concatenate([x, y])
             links |= {(int(both[a]), int(both[b])) for a, b in simhash.forest(both, 2)}
-    near = lambda a, b: (a ^ b).bit_count() <= 2
+
+    def near(a: int, b: int) -> bool:
+        return (a ^ b).bit_count() <= 2
+
     assert all(near(a, b) for a, b in links)
     assert smallest_reachable(prints, near) == smallest_reachable(prints, lambda a, b: (a, b) in links or (b, a) in links)
 

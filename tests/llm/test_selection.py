@@ -20,7 +20,9 @@ def benchmark(spark, texts):
 
 
 def plain_matches(items: list, text: str | None) -> tuple:
-    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    def words(t: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+
     own, hit, found = words(text), set(), set()
     for item, other in items:
         other = words(other)

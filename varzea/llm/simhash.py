@@ -75,8 +75,11 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, shingle_words: int =
     """``docs`` with the fingerprint of ``text`` as a signed long column ``name``."""
 
     def make():
-        signed = lambda v: v - (1 << 64) if v >> 63 else v
-        return lambda x: (signed(fingerprint(x, shingle_words)),)
+        def one(x: bytes) -> tuple:
+            value = fingerprint(x, shingle_words)
+            return (value - (1 << 64) if value >> 63 else value,)
+
+        return one
 
     return docs.withColumn(name, document_function("v long", make)(utf8(text))["v"])
 
