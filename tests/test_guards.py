@@ -29,9 +29,9 @@ def test_log_keeps_its_buckets(spark, tmp_path):
 
 
 def test_unfinished_version_is_not_current(spark, tmp_path):
-    good = f"{tmp_path}/{store.new_version_name()}"
+    good = f"{tmp_path}/{store.new_version_name(spark, str(tmp_path))}"
     spark.range(3).write.parquet(good)
-    os.makedirs(f"{tmp_path}/{store.new_version_name()}")
+    os.makedirs(f"{tmp_path}/{store.new_version_name(spark, str(tmp_path))}")
     assert store.latest_version(spark, str(tmp_path)) == good
 
 

@@ -129,3 +129,44 @@ def test_evolving_schema_adds_columns(spark):
     assert rows["m1"]["cartoes_vermelhos_home"] is None and rows["m2"]["cartoes_vermelhos_home"] == "1"
     again = S.ingest_evolving_schema(spark, *args)
     assert again.count() == 2
+
+
+def test_standings_survive_a_stop_between_writes(spark, monkeypatch):
+    """A correction moves a match to another league, and the run stops before the standings are stored."""
+    root = tempfile.mkdtemp(prefix="stream-stop-")
+    land = {"results": os.path.join(root, "landing")}
+    args = (os.path.join(root, "tables"), os.path.join(root, "ckpt"))
+    _land(land["results"], "r1.json", [_result("A_vs_B_05/01/2025", "A", "B", "1", "0", "2025-01-06T06:00:00")])
+    S.stream_gold(spark, land, *args)
+    moved = _result("A_vs_B_05/01/2025", "A", "B", "1", "0", "2025-01-07T06:00:00") | {"campeonato": "Outra Liga"}
+    _land(land["results"], "r2.json", [moved])
+    write = S.UpsertLog.write
+
+    def stopping(log, df, number):
+        if "standings" in log.path:
+            raise RuntimeError("stopped")
+        write(log, df, number)
+
+    monkeypatch.setattr(S.UpsertLog, "write", stopping)
+    try:
+        S.stream_gold(spark, land, *args)
+        raise AssertionError("the run should have stopped")
+    except Exception as err:
+        assert "stopped" in str(err)
+    monkeypatch.undo()
+    store = S.stream_gold(spark, land, *args)
+    assert {(r["team"], r["championship"]) for r in store.standings_view(spark).collect()} == {
+        ("A", "Outra Liga"), ("B", "Outra Liga")}
+
+
+def test_unfinished_batches_are_not_read(spark, tmp_path):
+    """What a stopped attempt wrote has no success marker; the replay writes its rows once."""
+    from varzea.sources.store import finished_folders, write_once
+
+    base = str(tmp_path / "log")
+    write_once(spark.range(3), base, "batch=000000000001")
+    stopped = finished_folders(spark, base, "batch=")[0]
+    os.rename(f"{stopped}/_SUCCESS", f"{stopped}/_stopped")
+    write_once(spark.range(3), base, "batch=000000000001")
+    write_once(spark.range(3), base, "batch=000000000001")
+    assert spark.read.parquet(*finished_folders(spark, base, "batch=")).count() == 3

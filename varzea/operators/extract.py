@@ -217,18 +217,20 @@ def _listing_records(pages: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def extract_fixtures(pages: DataFrame) -> DataFrame:
-    """Nine-field fixture records of every fixtures page with a competition row."""
+def extract_fixtures(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Nine-field fixture records of every fixtures page with a competition row,
+    and the page columns named in ``keep``."""
     rec = _listing_records(pages, "fixtures")
     return rec.select(
         "page_id", "pos", "id", "origem", F.col("_champ").alias("Campeonato"), "temporada", "rodada", "data",
-        "hora", "time_casa", "time_visitante",
+        "hora", "time_casa", "time_visitante", *keep,
     )
 
 
-def extract_results(pages: DataFrame, days: int | None = 2) -> DataFrame:
+def extract_results(pages: DataFrame, days: int | None = 2, keep: tuple[str, ...] = ()) -> DataFrame:
     """Eleven-field result records of results pages, keeping matches dated within
-    ``days`` before each page's fetch date (``days=None``: every match)."""
+    ``days`` before each page's fetch date (``days=None``: every match), and the
+    page columns named in ``keep``."""
     rec = _listing_records(pages, "results").where(
         F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
         & within_lookback(F.col("match_date"), F.col("as_of"), days)
@@ -236,7 +238,7 @@ def extract_results(pages: DataFrame, days: int | None = 2) -> DataFrame:
     return rec.select(
         "page_id", "pos", "id", "origem", F.col("_champ").alias("campeonato"), "temporada", "rodada", "data",
         "hora", "time_casa", "time_visitante",
-        F.col("home_score").alias("placar_casa"), F.col("away_score").alias("placar_visitante"),
+        F.col("home_score").alias("placar_casa"), F.col("away_score").alias("placar_visitante"), *keep,
     )
 
 

@@ -40,14 +40,6 @@ ATTACK_DEFENSE_MEANS = (
 )
 
 
-def match_result(home_score, away_score):
-    return (
-        F.when(home_score > away_score, "Home Win")
-        .when(home_score < away_score, "Away Win")
-        .otherwise("Draw")
-    )
-
-
 def _accuracy_sql(side: str) -> str:
     on, shots = f"s.shots_on_target_{side}", f"s.total_shots_{side}"
     return (f"CASE WHEN {shots} > 0 THEN CAST(round(try_cast({on} / {shots} * 100 AS DECIMAL(38,9)), 2) AS DOUBLE) "
@@ -95,6 +87,7 @@ _SIDE_FIELDS = (
     ("conceded", "away_score", "home_score"),
     ("possession", "possession_home", "possession_away"),
     ("xg", "expected_goals_xg_home", "expected_goals_xg_away"),
+    ("xg_against", "expected_goals_xg_away", "expected_goals_xg_home"),
     ("shots_on_target", "shots_on_target_home", "shots_on_target_away"),
     ("total_shots", "total_shots_home", "total_shots_away"),
     ("shots_inside_box", "shots_inside_box_home", "shots_inside_box_away"),
@@ -229,3 +222,19 @@ def xg_analysis(matches: DataFrame) -> DataFrame:
         F.when(ax > 0, round_half_up(as_ / ax * 100, 2)).alias("conversion_efficiency_away_pct"),
         classification.alias("performance_classification"),
     )
+
+
+#: The facts computed from the match table: table name -> function.
+FACTS = {
+    "fact_team_performance": team_performance,
+    "fact_xg_analysis": xg_analysis,
+    "fact_head_to_head": head_to_head,
+    "fact_attack_defense_metrics": attack_defense_metrics,
+}
+#: The statistics that each of them reads.
+FACT_STATISTICS = {
+    "fact_team_performance": ("possession", "expected_goals_xg", "shots_on_target", "total_shots"),
+    "fact_xg_analysis": ("expected_goals_xg",),
+    "fact_head_to_head": (),
+    "fact_attack_defense_metrics": ("shots_on_target", "total_shots", *(s for _, s in ATTACK_DEFENSE_MEANS if s)),
+}

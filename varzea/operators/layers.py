@@ -116,9 +116,11 @@ def filter_lookback(silver_results: DataFrame, as_of, days: int | None = 2) -> D
 
 def silver_layers(results_feed: DataFrame, fixtures_feed: DataFrame, stats_feed: DataFrame) -> dict[str, DataFrame]:
     """All layers of the three feeds, by table name."""
-    raw_results = raw_table(results_feed)
-    raw_calendar = raw_table(fixtures_feed)
-    raw_statistics = raw_table(stats_feed)
+    return layers_of_raw(raw_table(results_feed), raw_table(fixtures_feed), raw_table(stats_feed))
+
+
+def layers_of_raw(raw_results: DataFrame, raw_calendar: DataFrame, raw_statistics: DataFrame) -> dict[str, DataFrame]:
+    """All layers over three raw tables, by table name."""
     b_results = bronze_results(raw_results)
     b_calendar = bronze_calendar(raw_calendar)
     b_statistics = bronze_statistics(raw_statistics)

@@ -31,16 +31,7 @@ def team_ratings(played: DataFrame, prior_games: float = 3.0,
     league = played.groupBy(*KEYS).agg(
         F.avg("home_score").alias("mu_home"), F.avg("away_score").alias("mu_away")
     ).withColumn("mu", (F.col("mu_home") + F.col("mu_away")) / 2)
-    sides = team_sides(played, ("scored", "conceded", "xg"))
-    opp_xg = played.select(
-        F.inline(F.array(
-            F.struct(F.col("match_id"), F.lit("home").alias("location"),
-                     F.col("expected_goals_xg_away").alias("xg_against")),
-            F.struct(F.col("match_id"), F.lit("away").alias("location"),
-                     F.col("expected_goals_xg_home").alias("xg_against")),
-        ))
-    )
-    sides = sides.join(opp_xg, ["match_id", "location"], "left")
+    sides = team_sides(played, ("scored", "conceded", "xg", "xg_against"))
     attack_signal = F.when(F.col("xg").isNotNull(), (1 - xg_weight) * F.col("scored") + xg_weight * F.col("xg")) \
         .otherwise(F.col("scored"))
     defence_signal = F.when(

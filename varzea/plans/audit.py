@@ -10,9 +10,9 @@ from varzea.operators import audit, merge, quality
 from varzea.operators.layers import raw_table
 from varzea.plans.gold import feed_layers
 from varzea.registry import RESULT_FIELDS
-from varzea.session import new_run_dir
+from varzea.session import table_folder
 from varzea.sources import tables
-from varzea.sources.store import write_table
+from varzea.sources.store import current_table, replace_table
 
 AUDIT_DAY = "2025-12-14"
 _log = logging.getLogger(__name__)
@@ -20,34 +20,42 @@ _KEEP = list(RESULT_FIELDS) + ["batch_file", "landed_at"]
 
 
 def append_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored results feed after insert-only merges of every landed batch."""
-    stored = merge.first_landed(tables.results_feed(spark, data_dir).select(*_KEEP))
-    return write_table(stored, f"{new_run_dir(spark, 'stored_results')}/results_feed")
+    """Stored results feed after an insert-only merge of what has landed."""
+    folder = table_folder(spark, data_dir, "stored/results_feed")
+    landed = tables.results_feed(spark, data_dir).select(*_KEEP)
+    return replace_table(merge.append_new_keys(current_table(spark, folder), landed), folder)
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw results table after upserting every landed batch, as a new snapshot."""
-    raw = merge.last_landed(tables.results_feed(spark, data_dir).select(*_KEEP))
-    return write_table(raw, f"{new_run_dir(spark, 'raw')}/raw_results")
+    """Raw results table after upserting what has landed, as its new current version."""
+    folder = table_folder(spark, data_dir, "raw/raw_results")
+    landed = tables.results_feed(spark, data_dir).select(*_KEEP)
+    return replace_table(merge.upsert_by_key(current_table(spark, folder), landed), folder)
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the three feeds into their raw tables and report row counts.
+def load_raw(feeds: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Upsert each feed into the raw table of its name under ``folder``.
 
-    A key that is null or would be stored twice stops the load before any table is written.
+    A key that is null or would be stored twice stops the load before any table
+    is written. Returns the raw tables as they are now.
     """
-    root = new_run_dir(spark, "raw")
+    keys = {name: raw_table(feed.select("id", "landed_at")) for name, feed in feeds.items()}
+    quality.assert_unique(quality.expect_unique(keys), list(keys))
+    return {
+        name: replace_table(merge.upsert_by_key(current_table(feed.sparkSession, f"{folder}/{name}"), feed), f"{folder}/{name}")
+        for name, feed in feeds.items()
+    }
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the three landed feeds into their raw tables and report row counts."""
     feeds = {
         "raw_results": tables.results_feed(spark, data_dir),
         "raw_calendar": tables.fixtures_feed(spark, data_dir),
         "raw_statistics": tables.stats_feed(spark, data_dir),
     }
-    keys = {name: raw_table(feed.select("id", "landed_at")) for name, feed in feeds.items()}
-    quality.assert_unique(quality.expect_unique(keys), list(keys))
-    counts = []
-    for name, feed in feeds.items():
-        stored = write_table(raw_table(feed), f"{root}/{name}")
-        counts.append((name, feed.count(), stored.count()))
+    stored = load_raw(feeds, table_folder(spark, data_dir, "raw"))
+    counts = [(name, feed.count(), stored[name].count()) for name, feed in feeds.items()]
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, final_rows bigint")
 
 
@@ -55,7 +63,7 @@ def expect_or_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver results passing every quality rule; dropped rows are counted per rule."""
     obs = Observation("results_quality")
     kept = quality.expect_or_drop(feed_layers(spark, data_dir)["silver_finished_matches"], observation=obs)
-    out = write_table(kept, f"{new_run_dir(spark, 'silver')}/fact_finished_matches_checked")
+    out = replace_table(kept, table_folder(spark, data_dir, "silver/fact_finished_matches_checked"))
     _log.info("results dropped per rule: %s", obs.get)
     return out
 

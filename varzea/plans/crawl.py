@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from varzea.operators import extract as X
 from varzea.operators.layers import pick_per_key
-from varzea.operators.merge import first_landed
+from varzea.operators.merge import append_new_keys, by_keys
 from varzea.registry import CALENDAR_FIELDS, RESULT_FIELDS
-from varzea.session import new_run_dir
+from varzea.session import table_folder
 from varzea.sources import tables
 from varzea.sources.json_files import read_url_worklist as read_worklist_file
 from varzea.sources.json_files import write_json_snapshot, write_url_worklist
-from varzea.sources.store import write_table
+from varzea.sources.store import current_table, new_version_name, replace_table
 
 _log = logging.getLogger(__name__)
 
@@ -67,20 +67,26 @@ def quarantine_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure records of the statistics work list, written next to the feed."""
     pages = tables.listing_pages(spark, data_dir)
     failures = X.quarantine_failed_pages(X.extract_statistics_links(pages), tables.match_pages(spark, data_dir))
-    return write_table(failures, f"{new_run_dir(spark, 'statistics')}/failures")
+    return replace_table(failures, table_folder(spark, data_dir, "ingest_statistics/failures"))
 
 
-def _merge_new_results(spark: SparkSession, data_dir: str, days: int | None, job: str) -> DataFrame:
-    """Stored results feed (first sighting per id) plus page results of unseen ids."""
-    pages = tables.listing_pages(spark, data_dir)
-    fetched = pages.select("page_id", "fetched_at")
-    extracted = X.extract_results(pages, days).join(fetched, "page_id")
-    new = pick_per_key(
+def new_results(pages: DataFrame, stored: DataFrame, days: int | None) -> DataFrame:
+    """Page results of matches that ``stored`` lacks: the first sighting of each,
+    landed when its page was fetched."""
+    extracted = X.extract_results(pages, days, keep=("fetched_at",))
+    first = pick_per_key(
         extracted.select(F.struct("fetched_at", "page_id", "pos").alias("_order"), *RESULT_FIELDS),
         "id", "_order", latest=False,
-    ).select(*RESULT_FIELDS)
-    stored = first_landed(tables.results_feed(spark, data_dir)).select(*RESULT_FIELDS)
-    added = new.join(stored.select("id"), "id", "left_anti")
+    ).select(*RESULT_FIELDS, F.col("_order.fetched_at").alias("landed_at"))
+    return by_keys(first, stored, ["id"], "left_anti")
+
+
+def _merge_new_results(spark: SparkSession, data_dir: str, days: int | None, job: str) -> DataFrame:
+    """Append landed and then page results of unseen ids to the feed stored by the last run."""
+    folder = table_folder(spark, data_dir, f"{job}/results_feed")
+    landed = tables.results_feed(spark, data_dir)
+    stored = append_new_keys(current_table(spark, folder), landed).select(*RESULT_FIELDS)
+    added = new_results(tables.listing_pages(spark, data_dir), stored, days).select(*RESULT_FIELDS)
     counts = Observation(f"{job}_counts")
     merged = stored.withColumn("_stored", F.lit(True)).unionByName(added.withColumn("_stored", F.lit(False)))
     merged = merged.observe(
@@ -88,7 +94,7 @@ def _merge_new_results(spark: SparkSession, data_dir: str, days: int | None, job
         F.count_if(F.col("_stored")).alias("rows_before"),
         F.count(F.lit(1)).alias("rows_after"),
     ).drop("_stored")
-    out = write_table(merged, f"{new_run_dir(spark, job)}/results_feed")
+    out = replace_table(merged, folder)
     _log.info("%s: stored feed rows before and after the merge: %s", job, counts.get)
     return out
 
@@ -114,11 +120,16 @@ def _last_crawl_pages(pages: DataFrame, kind: str) -> DataFrame:
     return pages.join(chosen, "page_id", "left_semi")
 
 
+def latest_fixtures(pages: DataFrame) -> DataFrame:
+    """Fixtures of the latest crawl, landed when their page was fetched."""
+    found = X.extract_fixtures(_last_crawl_pages(pages, "fixtures"), keep=("fetched_at",))
+    return found.select(*CALENDAR_FIELDS, F.col("fetched_at").alias("landed_at"))
+
+
 def ingest_fixture_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar snapshot rebuilt from the fixtures pages of the latest crawl."""
-    pages = _last_crawl_pages(tables.listing_pages(spark, data_dir), "fixtures")
-    calendar = X.extract_fixtures(pages).select(*CALENDAR_FIELDS)
-    return write_json_snapshot(calendar, f"{new_run_dir(spark, 'calendar')}/snapshot")
+    calendar = latest_fixtures(tables.listing_pages(spark, data_dir)).select(*CALENDAR_FIELDS)
+    return write_json_snapshot(calendar, table_folder(spark, data_dir, "calendar/crawled"))
 
 
 def collect_statistics_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +137,8 @@ def collect_statistics_worklist(spark: SparkSession, data_dir: str) -> DataFrame
     pages = _last_crawl_pages(tables.listing_pages(spark, data_dir), "results")
     links = X.extract_statistics_links(pages)
     listed = X.number_rows(links, "page_id", "pos", "position").select("position", "url")
-    path = f"{new_run_dir(spark, 'worklist')}/statistics_urls"
+    folder = table_folder(spark, data_dir, "worklist/statistics_urls")
+    path = f"{folder}/{new_version_name(spark, folder)}"
     write_url_worklist(listed, path)
     return read_worklist_file(spark, path)
 
@@ -139,28 +151,31 @@ def read_url_worklist(spark: SparkSession, path: str) -> DataFrame:
 def pivot_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every stored match page as one wide record per page."""
     rows = X.extract_statistic_rows(tables.match_pages(spark, data_dir))
-    return X.pivot_statistics(write_table(rows, f"{new_run_dir(spark, 'pivot_statistics')}/rows"))
+    return X.pivot_statistics(replace_table(rows, table_folder(spark, data_dir, "pivot_statistics/rows")))
 
 
-def ingest_statistics_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics crawl: pages of the latest work list (latest fetch per address),
-    pivoted to statistics records and appended to the stored statistics feed
-    for match keys not stored yet. Returns the merged feed with all its columns;
-    a new record lands when its page was fetched and has no batch file."""
+def new_statistics(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
+    """Statistics records of the latest work list's pages (latest fetch per address)
+    for match keys that ``stored`` lacks, landed when their page was fetched."""
     pages = tables.match_pages(spark, data_dir)
     listing = _last_crawl_pages(tables.listing_pages(spark, data_dir), "results")
     worklist = X.extract_statistics_links(listing).select("url").distinct()
     chosen = X.latest_page_per_url(pages.select("page_id", "url", "fetched_at")).join(worklist, "url", "left_semi")
     fetched = pages.join(chosen.select("page_id"), "page_id", "left_semi")
-    folder = new_run_dir(spark, "ingest_statistics")
-    rows = write_table(X.extract_statistic_rows(fetched), f"{folder}/rows")
-    wide = X.pivot_statistics(rows).join(
-        pages.select("page_id", "fetched_at"), "page_id"
-    )
+    rows = replace_table(X.extract_statistic_rows(fetched), table_folder(spark, data_dir, "crawl/statistic_rows"))
+    wide = X.pivot_statistics(rows).join(pages.select("page_id", "fetched_at"), "page_id")
     fields = ["id", "date"] + [c for c in wide.columns if c.endswith("_home") or c.endswith("_away")]
-    new = pick_per_key(
+    first = pick_per_key(
         wide.select(F.struct("fetched_at", "page_id").alias("_order"), *fields), "id", "_order", latest=False
     ).select(*fields, F.col("_order.fetched_at").alias("landed_at"))
-    stored = first_landed(tables.stats_feed(spark, data_dir))
-    merged = stored.unionByName(new.join(stored.select("id"), "id", "left_anti"), allowMissingColumns=True)
-    return write_table(merged, f"{folder}/stats_feed")
+    return by_keys(first, stored, ["id"], "left_anti")
+
+
+def ingest_statistics_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics crawl: appends the records of newly crawled pages to the stored
+    statistics feed. Returns the merged feed with all its columns; a record from a
+    page has no batch file."""
+    folder = table_folder(spark, data_dir, "ingest_statistics/stats_feed")
+    stored = append_new_keys(current_table(spark, folder), tables.stats_feed(spark, data_dir))
+    merged = stored.unionByName(new_statistics(spark, data_dir, stored), allowMissingColumns=True)
+    return replace_table(merged, folder)

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varzea.operators import gold, layers
-from varzea.session import new_run_dir
+from varzea.registry import METRICS, SIDES
+from varzea.session import table_folder
 from varzea.sources import tables
-from varzea.sources.store import write_table
+from varzea.sources.store import replace_table
 
 
 def feed_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -24,34 +25,50 @@ def feed_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     )
 
 
-def match_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The central match table as a lazy plan over the feeds."""
-    lay = feed_layers(spark, data_dir)
+def match_table(spark: SparkSession, data_dir: str, statistics: tuple[str, ...] | None = None) -> DataFrame:
+    """The central match table as a lazy plan over the feeds.
+
+    The latest row of a key is picked whole, so columns are chosen before the
+    pick: ``statistics`` names those that the caller needs (default: all), and
+    the others are neither read nor shuffled and stay null.
+    """
+    stats = tables.stats_feed(spark, data_dir)
+    if statistics is not None:
+        wanted = {f"{m.raw}_{side}" for m in METRICS if m.silver in statistics for side in SIDES}
+        stats = stats.select("id", "date", "landed_at", *[c for c in stats.columns if c in wanted])
+    kickoffs = tables.fixtures_feed(spark, data_dir).select(
+        "id", "data", "hora", "time_casa", "time_visitante", "landed_at")
+    lay = layers.silver_layers(tables.results_feed(spark, data_dir), kickoffs, stats)
     return gold.matches_complete(lay["silver_finished_matches"], lay["typed_statistics"], lay["silver_calendar"])
 
 
-def _publish(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
-    return write_table(df, f"{new_run_dir(spark, layer)}/{name}")
+def _publish(spark: SparkSession, data_dir: str, df: DataFrame, layer: str, name: str) -> DataFrame:
+    return replace_table(df, table_folder(spark, data_dir, f"{layer}/{name}"))
+
+
+def _publish_fact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    matches = match_table(spark, data_dir, gold.FACT_STATISTICS[name])
+    return _publish(spark, data_dir, gold.FACTS[name](matches), "gold", name)
 
 
 def bronze_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze calendar: the nine fixture fields of the raw calendar, written."""
-    return _publish(spark, feed_layers(spark, data_dir)["bronze_calendar"], "bronze", "calendar")
+    return _publish(spark, data_dir, feed_layers(spark, data_dir)["bronze_calendar"], "bronze", "calendar")
 
 
 def bronze_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze results: the eleven result fields of the raw results, written."""
-    return _publish(spark, feed_layers(spark, data_dir)["bronze_results"], "bronze", "results")
+    return _publish(spark, data_dir, feed_layers(spark, data_dir)["bronze_results"], "bronze", "results")
 
 
 def bronze_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze statistics: id, date and the registry metrics per side, written."""
-    return _publish(spark, feed_layers(spark, data_dir)["bronze_statistics"], "bronze", "statistics")
+    return _publish(spark, data_dir, feed_layers(spark, data_dir)["bronze_statistics"], "bronze", "statistics")
 
 
 def silver_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver statistics under English names (values still as displayed), written."""
-    return _publish(spark, feed_layers(spark, data_dir)["silver_statistics"], "silver", "fact_statistics")
+    return _publish(spark, data_dir, feed_layers(spark, data_dir)["silver_statistics"], "silver", "fact_statistics")
 
 
 def type_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +78,12 @@ def type_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver calendar table, written."""
-    return _publish(spark, feed_layers(spark, data_dir)["silver_calendar"], "silver", "fact_calendar")
+    return _publish(spark, data_dir, feed_layers(spark, data_dir)["silver_calendar"], "silver", "fact_calendar")
 
 
 def silver_finished_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver finished-matches table, written."""
-    return _publish(spark, feed_layers(spark, data_dir)["silver_finished_matches"], "silver", "fact_finished_matches")
+    return _publish(spark, data_dir, feed_layers(spark, data_dir)["silver_finished_matches"], "silver", "fact_finished_matches")
 
 
 def filter_lookback(spark: SparkSession, data_dir: str, as_of: str = "2025-12-14", days: int | None = 2) -> DataFrame:
@@ -76,39 +93,39 @@ def filter_lookback(spark: SparkSession, data_dir: str, as_of: str = "2025-12-14
 
 def matches_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold match table, written (overwritten on each refresh)."""
-    return _publish(spark, match_table(spark, data_dir), "gold", "dim_matches_complete")
+    return _publish(spark, data_dir, match_table(spark, data_dir), "gold", "dim_matches_complete")
 
 
 def team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold team-performance table, written."""
-    return _publish(spark, gold.team_performance(match_table(spark, data_dir)), "gold", "fact_team_performance")
+    return _publish_fact(spark, data_dir, "fact_team_performance")
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold head-to-head table, written."""
-    return _publish(spark, gold.head_to_head(match_table(spark, data_dir)), "gold", "fact_head_to_head")
+    return _publish_fact(spark, data_dir, "fact_head_to_head")
 
 
 def attack_defense_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold attack/defence table, written."""
-    return _publish(
-        spark, gold.attack_defense_metrics(match_table(spark, data_dir)), "gold", "fact_attack_defense_metrics"
-    )
+    return _publish_fact(spark, data_dir, "fact_attack_defense_metrics")
 
 
 def xg_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold expected-goals analysis table, written."""
-    return _publish(spark, gold.xg_analysis(match_table(spark, data_dir)), "gold", "fact_xg_analysis")
+    return _publish_fact(spark, data_dir, "fact_xg_analysis")
 
 
 def refresh_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the match table from the current silver rows, then the four
     facts from the stored match table; each replaces its previous content.
     Returns the new match table."""
-    root = new_run_dir(spark, "gold")
-    matches = write_table(match_table(spark, data_dir), f"{root}/dim_matches_complete")
-    write_table(gold.team_performance(matches), f"{root}/fact_team_performance")
-    write_table(gold.xg_analysis(matches), f"{root}/fact_xg_analysis")
-    write_table(gold.head_to_head(matches), f"{root}/fact_head_to_head")
-    write_table(gold.attack_defense_metrics(matches), f"{root}/fact_attack_defense_metrics")
-    return matches
+    return publish_gold(match_table(spark, data_dir), table_folder(spark, data_dir, "gold"))
+
+
+def publish_gold(matches: DataFrame, folder: str) -> DataFrame:
+    """Replace the match table and its four facts under ``folder``; returns the stored match table."""
+    stored = replace_table(matches, f"{folder}/dim_matches_complete")
+    for name, fact in gold.FACTS.items():
+        replace_table(fact(stored), f"{folder}/{name}")
+    return stored

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varzea.operators import gold
+from varzea.operators.layers import layers_of_raw
 from varzea.plans import crawl
-from varzea.plans.gold import feed_layers, match_table
+from varzea.plans.audit import load_raw
+from varzea.plans.gold import feed_layers, match_table, publish_gold
 from varzea.registry import CALENDAR_FIELDS
-from varzea.session import new_run_dir, work_root
+from varzea.session import table_folder, work_root
 from varzea.sources import tables
 from varzea.sources.json_files import write_json_snapshot as write_snapshot_files
-from varzea.sources.store import new_version_name, write_table
+from varzea.sources.store import latest_version, replace_table
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 LAYER_COMMENTS = {
@@ -69,19 +71,14 @@ def setup_layers(spark: SparkSession, data_dir: str, warehouse: str | None = Non
             f"CREATE NAMESPACE IF NOT EXISTS {layer} COMMENT '{LAYER_COMMENTS[layer]}' "
             f"LOCATION '{root}/{layer}.db'"
         )
-    lay = feed_layers(spark, data_dir)
-    matches = gold.matches_complete(lay["silver_finished_matches"], lay["typed_statistics"], lay["silver_calendar"])
-    version = new_version_name()
-    matches_path = f"{root}/gold.db/dim_matches_complete/{version}"
-    stored_matches = write_table(matches, matches_path)
+    stored_matches = replace_table(match_table(spark, data_dir), f"{root}/gold.db/dim_matches_complete")
     frames = _layer_tables(spark, data_dir, stored_matches)
-    frames[("gold", "dim_matches_complete")] = stored_matches
     for layer, name, comment in PUBLISHED:
-        path = f"{root}/{layer}.db/{name}/{version}"
-        if (layer, name) != ("gold", "dim_matches_complete"):
-            frames[(layer, name)].write.mode("errorifexists").parquet(path)
+        folder = f"{root}/{layer}.db/{name}"
+        if (layer, name) in frames:
+            replace_table(frames[(layer, name)], folder)
         spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}' COMMENT '{comment}'")
+        spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{latest_version(spark, folder)}' COMMENT '{comment}'")
     published = [(layer, name) for layer, name, _ in PUBLISHED]
     listed = {
         (layer, r["tableName"]) for layer in LAYERS for r in spark.sql(f"SHOW TABLES IN {layer}").collect()
@@ -92,85 +89,76 @@ def setup_layers(spark: SparkSession, data_dir: str, warehouse: str | None = Non
 
 def cluster_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the match table so files hold rows close in (championship, season,
-    kick-off, home team): a Z-order key interleaves the bits of each column's
-    rank bucket, the table is range-partitioned on it and sorted within files,
-    so Parquet min/max statistics let readers skip files on any of the four."""
-    matches = match_table(spark, data_dir)
-    path = f"{new_run_dir(spark, 'gold')}/dim_matches_complete_clustered"
+    kick-off, home team), so Parquet min/max statistics let readers skip files on
+    any of the four."""
+    matches = replace_table(match_table(spark, data_dir), table_folder(spark, data_dir, "clustered/source"))
     clustered = z_order(matches, ["championship", "season", "match_datetime", "home_team"])
-    clustered.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(matches.schema).parquet(path)
+    return replace_table(clustered, table_folder(spark, data_dir, "clustered/dim_matches_complete"))
+
 
+def range_starts(df: DataFrame, column: str, ranges: int) -> list:
+    """The lowest values of about ``ranges`` ranges that hold equally many distinct values of ``column``."""
+    values = df.select(column).where(F.col(column).isNotNull()).distinct().repartitionByRange(ranges, column)
+    lowest = values.withColumn("_range", F.spark_partition_id()).groupBy("_range").agg(F.min(column).alias("low"))
+    return sorted(r["low"] for r in lowest.collect())
 
-def z_order(df: DataFrame, columns: list[str], bits: int = 10, files: int | None = None) -> DataFrame:
+
+def z_order(df: DataFrame, columns: list[str], bits: int = 6, files: int | None = None) -> DataFrame:
     """``df`` range-partitioned and sorted by a Z-order value over ``columns``.
 
-    Each column becomes an order-preserving number (timestamps and dates as
-    epoch seconds, numbers as themselves, strings by their first six bytes),
-    scaled into a ``bits``-bit bucket between the column's min and max (one
-    bounded aggregate row), and the buckets' bits are interleaved into a long.
+    Each column is cut into ``2**bits`` ranges of its whole values, whose bounds
+    are all that reaches the Spark driver; the bits of the four range numbers
+    are interleaved into one long. ``df`` is read once per column, so pass a
+    stored table. Nulls count as the lowest range.
     """
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    ordinals = {c: _ordinal(F.col(c), types[c]) for c in columns}
-    bounds = df.agg(*[
-        e for c in columns for e in (F.min(ordinals[c]).alias(f"{c}__lo"), F.max(ordinals[c]).alias(f"{c}__hi"))
-    ]).first()
-    top = (1 << bits) - 1
-    buckets = []
+    numbers = []
     for c in columns:
-        lo = bounds[f"{c}__lo"] or 0.0
-        hi = bounds[f"{c}__hi"] or 0.0
-        span = max(hi - lo, 1.0)
-        buckets.append(F.coalesce(((ordinals[c] - F.lit(lo)) / F.lit(span) * top).cast("long"), F.lit(0).cast("long")))
+        starts = F.array(*[F.lit(v) for v in range_starts(df, c, 1 << bits)]).cast(f"array<{df.schema[c].dataType.simpleString()}>")
+        below = F.size(F.filter(starts, lambda start: start <= F.col(c)))
+        numbers.append(F.greatest(below - 1, F.lit(0)).cast("long"))
     z = F.lit(0).cast("long")
     for bit in range(bits):
-        for i, b in enumerate(buckets):
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * len(buckets) + i))
+        for i, number in enumerate(numbers):
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1)), bit * len(numbers) + i))
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.withColumn("_z", z).repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z")
 
 
-def _ordinal(col, dtype: str):
-    """An order-preserving double for a column of the given type."""
-    if dtype.startswith("timestamp") or dtype == "date":
-        return F.unix_micros(col.cast("timestamp")).cast("double") / 1e6
-    if dtype in ("int", "bigint", "smallint", "tinyint", "double", "float") or dtype.startswith("decimal"):
-        return col.cast("double")
-    hexed = F.hex(F.substring(F.encode(F.coalesce(col.cast("string"), F.lit("")), "UTF-8"), 1, 6))
-    return F.conv(F.rpad(hexed, 12, "0"), 16, 10).cast("double")
-
-
 def write_json_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the calendar feed snapshot with the latest landed calendar."""
     feed = tables.fixtures_feed(spark, data_dir)
     last_day = feed.agg(F.max(F.to_date("landed_at")).alias("_day"))
     latest = feed.join(last_day, F.to_date("landed_at") == F.col("_day")).select(*CALENDAR_FIELDS)
-    return write_snapshot_files(latest, f"{new_run_dir(spark, 'calendar')}/snapshot")
+    return write_snapshot_files(latest, table_folder(spark, data_dir, "calendar/landed"))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily run from stored pages to gold.
+    """The daily run from stored pages to gold; returns the refreshed match table.
 
-    Crawls results (merged into the stored feed), fixtures (new calendar
-    snapshot), statistics links and statistics rows; loads the raw tables from
-    the feeds; refreshes silver and gold. Returns the refreshed match table.
+    What the crawl finds joins the landed feeds: results and statistics of matches
+    that they lack, and the fixtures of the latest crawl. The feeds are upserted
+    into the raw tables of the last run, and the silver and gold tables are
+    rebuilt from those.
     """
-    root = new_run_dir(spark, "daily")
-    crawl.ingest_results_pages(spark, data_dir)
-    crawl.ingest_fixture_calendar(spark, data_dir)
+    results, fixtures, statistics = (read(spark, data_dir) for read in (
+        tables.results_feed, tables.fixtures_feed, tables.stats_feed))
+    pages = tables.listing_pages(spark, data_dir)
     crawl.collect_statistics_worklist(spark, data_dir)
-    rows = crawl.extract_statistic_rows(spark, data_dir)
-    write_table(rows, f"{root}/statistic_rows")
     crawl.quarantine_failed_pages(spark, data_dir)
-    lay = feed_layers(spark, data_dir)
-    for name in ("raw_results", "raw_calendar", "raw_statistics"):
-        write_table(lay[name], f"{root}/{name}")
-    matches = write_table(
-        gold.matches_complete(lay["silver_finished_matches"], lay["typed_statistics"], lay["silver_calendar"]),
-        f"{root}/dim_matches_complete",
-    )
-    write_table(gold.team_performance(matches), f"{root}/fact_team_performance")
-    write_table(gold.xg_analysis(matches), f"{root}/fact_xg_analysis")
-    write_table(gold.head_to_head(matches), f"{root}/fact_head_to_head")
-    write_table(gold.attack_defense_metrics(matches), f"{root}/fact_attack_defense_metrics")
-    return matches
+    found = {
+        "raw_results": (results, crawl.new_results(pages, results, 2)),
+        "raw_calendar": (fixtures, crawl.latest_fixtures(pages)),
+        "raw_statistics": (statistics, crawl.new_statistics(spark, data_dir, statistics)),
+    }
+    root = table_folder(spark, data_dir, "daily")
+    raw = load_raw({name: feed.unionByName(new, allowMissingColumns=True) for name, (feed, new) in found.items()},
+                   f"{root}/raw")
+    lay = layers_of_raw(raw["raw_results"], raw["raw_calendar"], raw["raw_statistics"])
+    silver = {
+        name: replace_table(lay[source], f"{root}/silver/{name}")
+        for name, source in (("fact_finished_matches", "silver_finished_matches"), ("fact_calendar", "silver_calendar"),
+                             ("fact_statistics", "typed_statistics"))
+    }
+    return publish_gold(
+        gold.matches_complete(silver["fact_finished_matches"], silver["fact_statistics"], silver["fact_calendar"]),
+        f"{root}/gold")

@@ -9,36 +9,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varzea.operators import gold, predict, reports
+from varzea.operators import gold, layers, predict, reports
 from varzea.plans.gold import feed_layers, match_table
+from varzea.sources import tables
 
 CHAMPIONSHIP = "Liga Suprema Valdoriana"
 SEASON = "2024/2025"
 STANDINGS_DAY = "2025-02-15"
 
+#: The statistics that reports on expected goals read.
+XG = ("expected_goals_xg",)
+
 
 def league_table(spark: SparkSession, data_dir: str, championship: str = CHAMPIONSHIP,
                  season: str = SEASON, k: int = 20) -> DataFrame:
     """Top ``k`` of one league season by points, then goal difference."""
-    perf = gold.team_performance(match_table(spark, data_dir))
+    perf = gold.team_performance(match_table(spark, data_dir, ()))
     return reports.league_table(perf, championship, season, k)
 
 
 def league_tables_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings of every championship and season."""
-    return reports.league_tables_all(gold.team_performance(match_table(spark, data_dir)))
+    return reports.league_tables_all(gold.team_performance(match_table(spark, data_dir, ())))
 
 
 def standings_as_of(spark: SparkSession, data_dir: str, championship: str = CHAMPIONSHIP,
                     season: str = SEASON, as_of: str = STANDINGS_DAY) -> DataFrame:
     """Standings of one league season as they stood at the end of ``as_of``."""
-    return reports.standings_as_of(match_table(spark, data_dir), championship, season, as_of)
+    return reports.standings_as_of(match_table(spark, data_dir, ()), championship, season, as_of)
 
 
 def xg_overperformers(spark: SparkSession, data_dir: str, season: str = SEASON,
                       min_matches: int = 10, k: int = 10) -> DataFrame:
     """Top ``k`` teams of a season by mean goals-minus-xG surplus."""
-    return reports.xg_overperformers(gold.xg_analysis(match_table(spark, data_dir)), season, min_matches, k)
+    return reports.xg_overperformers(gold.xg_analysis(match_table(spark, data_dir, XG)), season, min_matches, k)
 
 
 def most_played_pair(matches: DataFrame) -> tuple[str, str]:
@@ -62,7 +66,7 @@ def most_played_pair(matches: DataFrame) -> tuple[str, str]:
 def rivalry_summary(spark: SparkSession, data_dir: str, team_a: str | None = None,
                     team_b: str | None = None) -> DataFrame:
     """All meetings of two teams; without names, the most frequent pairing."""
-    matches = match_table(spark, data_dir)
+    matches = match_table(spark, data_dir, ())
     if team_a is None or team_b is None:
         team_a, team_b = most_played_pair(matches)
     return reports.rivalry_summary(matches, team_a, team_b)
@@ -71,24 +75,24 @@ def rivalry_summary(spark: SparkSession, data_dir: str, team_a: str | None = Non
 def season_kpis(spark: SparkSession, data_dir: str, championship: str = CHAMPIONSHIP,
                 season: str = SEASON) -> DataFrame:
     """Headline figures of one league season."""
-    return reports.season_kpis(match_table(spark, data_dir), championship, season)
+    return reports.season_kpis(match_table(spark, data_dir, XG), championship, season)
 
 
 def competition_season_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of every championship and season."""
-    return reports.competition_season_kpis(match_table(spark, data_dir))
+    return reports.competition_season_kpis(match_table(spark, data_dir, XG))
 
 
 def season_kpis_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``competition_season_kpis`` with estimated distinct counts."""
-    return reports.competition_season_kpis(match_table(spark, data_dir), approximate=True)
+    return reports.competition_season_kpis(match_table(spark, data_dir, XG), approximate=True)
 
 
 def statistics_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of matches with statistics and with xG per championship and season."""
-    lay = feed_layers(spark, data_dir)
-    matches = gold.matches_complete(lay["silver_finished_matches"], lay["typed_statistics"], lay["silver_calendar"])
-    return reports.statistics_coverage(matches, lay["silver_statistics"])
+    with_statistics = tables.stats_feed(spark, data_dir).select("id", "date", "landed_at")
+    return reports.statistics_coverage(
+        match_table(spark, data_dir, XG), layers.silver_statistics(layers.bronze_statistics(layers.raw_table(with_statistics))))
 
 
 def predict_match_outcome(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -99,7 +103,7 @@ def predict_match_outcome(spark: SparkSession, data_dir: str, as_of: str | None
     a result.
     """
     lay = feed_layers(spark, data_dir)
-    matches = gold.matches_complete(lay["silver_finished_matches"], lay["typed_statistics"], lay["silver_calendar"])
+    matches = match_table(spark, data_dir, XG)
     if as_of is None:
         latest = matches.where(F.col("home_score").isNotNull()).agg(F.max("match_datetime")).first()[0]
         cutoff = F.lit(latest).cast("timestamp_ntz")

@@ -7,6 +7,7 @@ private folder, which is then recorded in the session so later jobs reuse it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -40,6 +41,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def table_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The lasting address of the table ``name`` (``<layer>/<table>``) kept for ``data_dir``.
+
+    Every run over the same data folder finds the table of the run before;
+    tables of different data folders never mix.
+    """
+    source = data_dir.rstrip("/")
+    own = f"{source.rsplit('/', 1)[-1]}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+    return f"{work_root(spark)}/tables/{own}/{name}"
+
+
 def local_session(app: str = "varzea", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the pipeline expects (AQE on, UI off)."""
     return (

@@ -1,13 +1,13 @@
-"""Writing tables and snapshots as Parquet folders.
+"""Tables as Parquet folders that are never changed in place.
 
-A table is written to a fresh folder and read back from there, which also cuts
-the lineage of the plan that produced it. Snapshots of mutable tables are new
-folders; readers switch to a snapshot only once its write has succeeded.
+A table has one lasting folder and each write is a new version inside it; the
+newest version whose write succeeded is the table. A failed write therefore
+changes nothing for readers, and a job may read the table that it replaces.
+Streams write each micro-batch to a folder of its own by the same rule.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to the new folder ``path`` (never replacing existing data)
-    and return the table read back."""
+    and return the table read back, which also cuts the plan's lineage."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -23,43 +23,58 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_snapshot(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new snapshot folder of ``table_dir``; returns its path.
+def _folders(spark: SparkSession, folder: str, prefix: str, finished: bool) -> list[str]:
+    """Names of the folders ``<prefix>...`` under ``folder``, sorted; only successfully written ones if ``finished``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = [st.getPath() for st in fs.listStatus(root) if st.getPath().getName().startswith(prefix)]
+    return sorted(p.getName() for p in found if not finished or fs.exists(path(p, "_SUCCESS")))
 
-    The previous snapshot is never overwritten in place, so a job that reads the
-    current snapshot while writing the next one stays correct, and a failed
-    write leaves the current snapshot untouched.
-    """
-    path = f"{table_dir.rstrip('/')}/snapshot={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
 
+def finished_folders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Paths of the folders ``<prefix>...`` under ``folder`` whose write has succeeded."""
+    return [f"{folder.rstrip('/')}/{name}" for name in _folders(spark, folder, prefix, finished=True)]
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+def next_number(spark: SparkSession, folder: str, prefix: str) -> int:
+    """One more than the number that follows ``prefix`` in any folder name under ``folder``."""
+    names = _folders(spark, folder, prefix, finished=False)
+    return 1 + max((int(n.removeprefix(prefix).split("-")[0]) for n in names), default=0)
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path`` unless a committed write is already there.
 
-    A replayed streaming batch finds its earlier committed output (the
-    ``_SUCCESS`` marker) and writes nothing; an aborted attempt left only
-    hidden ``_temporary`` files, which readers ignore, so the retry appends
-    its own complete output. Nothing is ever deleted.
-    """
-    if path_exists(df.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def new_version_name(spark: SparkSession, folder: str) -> str:
+    """A folder name that sorts after every earlier version in ``folder`` (a count, then a random tail)."""
+    return f"v={next_number(spark, folder, 'v='):012d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest version under ``folder`` whose write succeeded, or None."""
+    versions = finished_folders(spark, folder, "v=")
+    return versions[-1] if versions else None
+
+
+def current_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table kept in ``folder``, or None before its first write."""
+    path = latest_version(spark, folder)
+    return None if path is None else spark.read.parquet(path)
 
 
-def new_version_name() -> str:
-    """A folder name that sorts after every earlier one (time, then a random tail)."""
-    return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def replace_table(df: DataFrame, folder: str) -> DataFrame:
+    """Make ``df`` the content of the table kept in ``folder``; returns it read back."""
+    return write_table(df, f"{folder.rstrip('/')}/{new_version_name(df.sparkSession, folder)}")
+
+
+def write_once(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` to ``<folder>/<name>-<random>`` unless an earlier attempt at ``name`` succeeded.
+
+    A replayed micro-batch thus adds nothing, and what a stopped attempt left
+    behind has no success marker, so :func:`finished_folders` passes over it.
+    """
+    if not finished_folders(df.sparkSession, folder, f"{name}-"):
+        write_table(df, f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}", partition_by)
 
 
 def kept_number(spark: SparkSession, folder: str, name: str, first: int) -> int:
@@ -67,30 +82,8 @@ def kept_number(spark: SparkSession, folder: str, name: str, first: int) -> int:
 
     It is the name of an empty folder inside, which table readers skip.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
-    kept = [int(n.rsplit("-", 1)[1]) for n in names if n.startswith(f"_{name}-")]
+    kept = [int(n.rsplit("-", 1)[1]) for n in _folders(spark, folder, f"_{name}-", finished=False)]
     if not kept:
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(root, f"_{name}-{first}"))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"_{name}-{first}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
     return min(kept, default=first)
-
-
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest ``v=...`` folder under ``folder`` (by name) whose write succeeded, or None."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    written = [st.getPath() for st in fs.listStatus(root) if st.getPath().getName().startswith("v=")]
-    names = sorted(p.getName() for p in written if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
-    return f"{folder.rstrip('/')}/{names[-1]}" if names else None
-
-
-def read_snapshot(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
-    reader = spark.read
-    if like is not None:
-        reader = reader.schema(like.schema)
-    return reader.parquet(path)

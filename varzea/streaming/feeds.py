@@ -7,26 +7,25 @@ committed batch and stops, so a scheduled run resumes exactly where committed
 progress ends and a run with no new files adds nothing.
 
 Corrections by key are kept as *upsert logs*: each micro-batch writes its rows
-(with their ordering column) once to a folder named after the batch id (a
-replayed batch finds its committed output and writes nothing), and readers
-take the latest row per key across the log. Micro-batch boundaries therefore never change the result, and
-a micro-batch writes only its own rows instead of rewriting the table.
+(with their ordering column) once to a numbered folder (a replayed batch finds its
+committed output and writes nothing, and what a stopped attempt left is never read),
+and readers take the latest row per key across the log. Micro-batch boundaries
+therefore never change the result, and a micro-batch writes only its own rows
+instead of rewriting the table.
 """
 
 from __future__ import annotations
 
-import json
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from varzea.operators import gold, layers
 from varzea.operators.layers import pick_per_key
+from varzea.operators.merge import by_keys
 from varzea.registry import CALENDAR_FIELDS, RESULT_FIELDS, statistics_fields
 from varzea.session import work_root
-from varzea.sources.store import kept_number, latest_version, new_version_name, write_once
+from varzea.sources.store import finished_folders, kept_number, next_number, write_once
 
 FEED_FIELDS = {
     "results": RESULT_FIELDS,
@@ -86,10 +85,18 @@ LOG_BUCKETS = 8
 BUCKETS_CONF = "varzea.streaming.logBuckets"
 
 
+def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all committed micro-batches under ``path``."""
+    folders = finished_folders(spark, path, "batch=")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 class UpsertLog:
     """Rows keyed by ``keys``; the row with the greatest ``order`` wins.
 
-    Each micro-batch writes its rows under ``batch=<tag>``, partitioned by a
+    Each micro-batch writes its rows to a folder of its own, partitioned by a
     hash bucket of the key, so a reader interested in a few keys scans only
     their buckets."""
 
@@ -104,64 +111,86 @@ class UpsertLog:
         buckets = kept_number(spark, self.path, "buckets", wanted)
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
 
-    def write(self, df: DataFrame, batch_id: int, tag: str = "b") -> None:
-        write_once(df.withColumn("_bucket", self._bucket(df.sparkSession)), f"{self.path}/batch={tag}{batch_id:012d}",
+    def write(self, df: DataFrame, number: int) -> None:
+        """Record the micro-batch ``number``, unless it has been recorded."""
+        write_once(df.withColumn("_bucket", self._bucket(df.sparkSession)), self.path, f"batch={number:012d}",
                    partition_by=["_bucket"])
 
-    def rows(self, spark: SparkSession, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+    def rows(self, spark: SparkSession, schema: StructType, only: DataFrame | None = None) -> DataFrame:
+        """Every recorded row; with ``only`` (a frame of key columns), just those of
+        its keys: their buckets prune the scan (at most as many values as there
+        are buckets reach the Spark driver)."""
         full = StructType(list(schema.fields) + [StructField("_bucket", IntegerType(), True)])
-        try:
-            df = spark.read.schema(full).option("basePath", self.path).parquet(f"{self.path}/batch=*")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return spark.createDataFrame([], schema)
-            raise
-        if buckets is not None:
-            df = df.where(F.col("_bucket").isin(*buckets))
-        return df.select(*schema.fieldNames())
+        rows = _read_batches(spark, self.path, full)
+        if only is not None:
+            keys = only.select(*self.keys).distinct()
+            wanted = [r[0] for r in keys.select(self._bucket(spark).alias("b")).distinct().collect()]
+            rows = by_keys(rows.where(F.col("_bucket").isin(*wanted)), keys, self.keys, "left_semi")
+        return rows.select(*schema.fieldNames())
 
     def current(self, spark: SparkSession, schema: StructType, only: DataFrame | None = None) -> DataFrame:
-        """Latest row per key; with ``only`` (a frame of key columns), just those
-        keys: their buckets prune the scan (one small list reaches the Spark driver,
-        at most ``buckets`` values) and a semi-join before the per-key pick
-        keeps the shuffle to their rows."""
-        if only is None:
-            return pick_per_key(self.rows(spark, schema), self.keys, self.order, latest=True)
-        keys = only.select(*self.keys).distinct()
-        wanted = sorted(r[0] for r in keys.select(self._bucket(spark).alias("b")).distinct().collect())
-        rows = self.rows(spark, schema, wanted).join(keys, self.keys, "left_semi")
-        return pick_per_key(rows, self.keys, self.order, latest=True)
+        """Latest row per key, of the keys in ``only`` if given."""
+        return pick_per_key(self.rows(spark, schema, only), self.keys, self.order, latest=True)
+
+
+def _versioned(df: DataFrame, version: int, deleted: bool | Column = False) -> DataFrame:
+    gone = deleted if isinstance(deleted, Column) else F.lit(deleted)
+    return df.withColumn("_deleted", gone).withColumn("_version", F.lit(version).cast("long"))
+
+
+def _versioned_schema(df: DataFrame) -> StructType:
+    """The columns of ``df`` with those that :func:`_versioned` adds."""
+    return _versioned(df, 0).schema
+
+
+def _present(df: DataFrame) -> DataFrame:
+    return df.where(~F.col("_deleted")).drop("_version", "_deleted")
 
 
 class FeedLayers:
-    """Stored bronze and silver logs of one feed under ``root``."""
+    """Stored bronze and silver tables of one feed under ``root``.
+
+    Bronze holds the landed rows. Silver holds, per micro-batch, the typed rows of
+    the keys it touched; a key whose latest row silver leaves out is recorded as
+    deleted."""
 
     def __init__(self, root: str, feed: str):
         self.root = root.rstrip("/")
         self.feed = feed
-        self.raw = UpsertLog(f"{self.root}/{feed}/raw_log", ["id"], "landed_at")
+        self.bronze_log = UpsertLog(f"{self.root}/{feed}/bronze", ["id"], "landed_at")
+        self.silver_log = UpsertLog(f"{self.root}/{feed}/silver", ["match_id"], "_version")
+        self._schema = None
+
+    def _typed(self, bronze: DataFrame) -> DataFrame:
+        if self.feed == "results":
+            return layers.silver_finished_matches(layers.bronze_results(bronze))
+        if self.feed == "calendar":
+            return layers.silver_calendar(layers.bronze_calendar(bronze))
+        return layers.type_statistics(layers.silver_statistics(layers.bronze_statistics(bronze)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record one micro-batch; returns the ids it touched."""
-        fields = list(FEED_FIELDS[self.feed])
-        raw = batch.select(*fields, "batch_file", "landed_at")
-        raw = pick_per_key(raw, "id", "landed_at", latest=True)
-        layers_bronze = raw.select(*fields)
-        write_once(layers_bronze, f"{self.root}/{self.feed}/bronze/batch={batch_id:012d}")
-        self.raw.write(raw, batch_id)
-        return raw.select("id")
-
-    def raw_current(self, spark: SparkSession, ids: DataFrame | None = None) -> DataFrame:
-        return self.raw.current(spark, landed_schema(self.feed), ids)
+        """Record one micro-batch in both tables; returns the ids it touched."""
+        spark = batch.sparkSession
+        landed = landed_schema(self.feed)
+        rows = pick_per_key(batch.select(*landed.fieldNames()), "id", "landed_at", latest=True)
+        self.bronze_log.write(rows, batch_id)
+        ids = rows.select("id")
+        typed = self._typed(self.bronze_log.current(spark, landed, ids)).withColumn("_typed", F.lit(True))
+        touched = ids.select(F.col("id").alias("_id")).distinct()
+        kept = touched.join(typed, F.col("_id").eqNullSafe(F.col("match_id")), "left").withColumn("match_id", F.col("_id"))
+        silver = _versioned(kept, batch_id, F.col("_typed").isNull())
+        self.silver_log.write(silver.select(*self.silver_schema(spark).fieldNames()), batch_id)
+        return ids
+
+    def silver_schema(self, spark: SparkSession) -> StructType:
+        if self._schema is None:
+            self._schema = _versioned_schema(self._typed(spark.createDataFrame([], landed_schema(self.feed))))
+        return self._schema
 
     def silver(self, spark: SparkSession, ids: DataFrame | None = None) -> DataFrame:
         """Current silver rows (of the ``ids`` given, if any)."""
-        raw = self.raw_current(spark, ids)
-        if self.feed == "results":
-            return layers.silver_finished_matches(layers.bronze_results(raw))
-        if self.feed == "calendar":
-            return layers.silver_calendar(layers.bronze_calendar(raw))
-        return layers.type_statistics(layers.silver_statistics(layers.bronze_statistics(raw)))
+        keys = None if ids is None else ids.select(F.col("id").alias("match_id"))
+        return _present(self.silver_log.current(spark, self.silver_schema(spark), keys))
 
 
 def stream_silver(spark: SparkSession, feed: str, landing_dir: str, root: str, checkpoint: str,
@@ -180,10 +209,6 @@ def stream_silver(spark: SparkSession, feed: str, landing_dir: str, root: str, c
 
 # --------------------------------------------------------------- gold upkeep
 
-def _affected(df: DataFrame, ids: DataFrame) -> DataFrame:
-    return df.join(ids.select(F.col("id").alias("match_id")).distinct(), "match_id", "left_semi")
-
-
 class MatchStore:
     """The stored match table and team standings, kept current from the three
     feed logs. Each micro-batch recomputes only the matches whose keys it
@@ -200,91 +225,63 @@ class MatchStore:
         self._match_schema = None
         self._standing_schema = None
 
-    def _silver(self, spark: SparkSession, feed: str, ids: DataFrame | None = None) -> DataFrame:
-        return self.feeds[feed].silver(spark, ids)
-
     def matches_view(self, spark: SparkSession, match_ids: DataFrame | None = None) -> DataFrame:
         """Current match table (of the ``match_ids`` given, if any)."""
-        schema = self._schema_of_matches(spark)
-        cur = self.matches.current(spark, schema, match_ids)
-        return cur.where(~F.col("_deleted")).drop("_version", "_deleted")
+        return _present(self.matches.current(spark, self._schema_of_matches(spark), match_ids))
 
     def standings_view(self, spark: SparkSession) -> DataFrame:
-        schema = self._schema_of_standings(spark)
-        cur = self.standings.current(spark, schema)
-        return cur.where(~F.col("_deleted")).drop("_version", "_deleted")
-
-    def _empty_silver(self, spark):
-        return {f: self.feeds[f].silver(spark).limit(0) for f in FEED_FIELDS}
+        return _present(self.standings.current(spark, self._schema_of_standings(spark)))
 
     def _schema_of_matches(self, spark: SparkSession) -> StructType:
         if self._match_schema is None:
-            e = self._empty_silver(spark)
-            m = gold.matches_complete(e["results"], e["statistics"], e["calendar"])
-            self._match_schema = m.withColumn("_version", F.lit(0).cast("long")).withColumn(
-                "_deleted", F.lit(False)).schema
+            empty = {f: _present(spark.createDataFrame([], layer.silver_schema(spark))) for f, layer in self.feeds.items()}
+            self._match_schema = _versioned_schema(
+                gold.matches_complete(empty["results"], empty["statistics"], empty["calendar"]))
         return self._match_schema
 
     def _schema_of_standings(self, spark: SparkSession) -> StructType:
         if self._standing_schema is None:
-            e = self._empty_silver(spark)
-            m = gold.matches_complete(e["results"], e["statistics"], e["calendar"])
-            self._standing_schema = gold.team_performance(m).withColumn("_version", F.lit(0).cast("long")).withColumn(
-                "_deleted", F.lit(False)).schema
+            empty = spark.createDataFrame([], self._schema_of_matches(spark))
+            self._standing_schema = _versioned_schema(gold.team_performance(empty))
         return self._standing_schema
 
-    def apply(self, spark: SparkSession, feed: str, batch: DataFrame, batch_id: int, version: int) -> None:
+    def apply(self, spark: SparkSession, feed: str, batch: DataFrame, batch_id: int) -> None:
         """Record one micro-batch of ``feed`` and bring the touched matches and
         standings groups up to date.
 
         Every read is restricted to the touched keys before the latest-row pick,
-        so a micro-batch shuffles rows of its own matches and groups only."""
+        so a micro-batch shuffles rows of its own matches and groups only. A
+        batch replayed after a stop gets a new version, counted from the stored
+        ones, and recomputes what the stopped attempt had begun."""
         groups = ["team", "championship", "season", "country"]
         work_root(spark)
+        version = max(next_number(spark, log.path, "batch=") for log in (self.matches, self.standings))
         ids = self.feeds[feed].apply(batch, batch_id).distinct().checkpoint()
         match_ids = ids.select(F.col("id").alias("match_id"))
-        # Groups of the touched matches as stored before this batch, fixed now
-        # (reliable checkpoint) because the match log changes below.
-        before = self.matches_view(spark, match_ids)
+        # Groups in any stored version of the touched matches: a stopped attempt may
+        # have stored the new rows of matches whose old groups still count them.
+        before = self.matches.rows(spark, self._schema_of_matches(spark), match_ids)
         groups_before = gold.team_sides(before, ()).select(*groups).distinct().checkpoint()
-        after = gold.matches_complete(
-            self._silver(spark, "results", ids), self._silver(spark, "statistics", ids),
-            self._silver(spark, "calendar", ids),
-        )
-        tag = f"{feed[0]}{version:020d}_"
-        self.matches.write(_versioned(after, version), batch_id, tag)
+        after = gold.matches_complete(*(self.feeds[f].silver(spark, ids) for f in ("results", "statistics", "calendar")))
+        self.matches.write(_versioned(after, version), version)
 
         groups_after = gold.team_sides(self.matches_view(spark, match_ids), ()).select(*groups)
         touched = groups_before.unionByName(groups_after).distinct().checkpoint()
         # Matches that ever sat in a touched group, then their current rows.
         history = self.matches.rows(spark, self._schema_of_matches(spark))
-        candidates = _by_groups(gold.team_sides(history, ()), touched, groups, "left_semi").select("match_id")
+        candidates = by_keys(gold.team_sides(history, ()), touched, groups, "left_semi").select("match_id")
         current = self.matches_view(spark, candidates)
-        member = _by_groups(gold.team_sides(current, ()).select("match_id", *groups), touched, groups, "left_semi")
+        member = by_keys(gold.team_sides(current, ()).select("match_id", *groups), touched, groups, "left_semi")
         relevant = current.join(member.select("match_id").distinct(), "match_id", "left_semi")
-        fresh = _by_groups(gold.team_performance(relevant), touched, groups, "left_semi")
-        emptied = _by_groups(touched, fresh.select(*groups), groups, "left_anti")
+        fresh = by_keys(gold.team_performance(relevant), touched, groups, "left_semi")
+        emptied = by_keys(touched, fresh.select(*groups), groups, "left_anti")
         schema = self._schema_of_standings(spark)
         tombstones = emptied.select(*[
             F.col(f.name) if f.name in groups else F.lit(None).cast(f.dataType).alias(f.name)
             for f in schema.fields if f.name not in ("_version", "_deleted")
         ])
         rows = _versioned(fresh, version).unionByName(_versioned(tombstones, version, deleted=True))
-        self.standings.write(rows, batch_id, tag)
-
-
-def _by_groups(df: DataFrame, groups_df: DataFrame, groups: list[str], how: str) -> DataFrame:
-    """Semi or anti join on group columns where nulls match nulls."""
-    g = groups_df.select(*[F.col(c).alias(f"_g_{c}") for c in groups])
-    cond = None
-    for c in groups:
-        part = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
-        cond = part if cond is None else cond & part
-    return df.join(g, cond, how)
-
-
-def _versioned(df: DataFrame, version: int, deleted: bool = False) -> DataFrame:
-    return df.withColumn("_version", F.lit(version).cast("long")).withColumn("_deleted", F.lit(deleted))
+        self.standings.write(rows, version)
 
 
 def stream_gold(spark: SparkSession, landing_dirs: dict[str, str], root: str, checkpoint_root: str,
@@ -297,7 +294,7 @@ def stream_gold(spark: SparkSession, landing_dirs: dict[str, str], root: str, ch
             continue
 
         def each_batch(batch: DataFrame, batch_id: int, feed=feed) -> None:
-            store.apply(batch.sparkSession, feed, batch, batch_id, time.time_ns() // 1000)
+            store.apply(batch.sparkSession, feed, batch, batch_id)
 
         stream = _read_landing(spark, landing_dirs[feed], landed_schema(feed), max_files)
         _run(stream.writeStream.foreachBatch(each_batch), f"{checkpoint_root.rstrip('/')}/{feed}")
@@ -311,70 +308,42 @@ def stream_append_new_keys(spark: SparkSession, feed: str, landing_dir: str, tab
     """Insert-only merge of newly landed files into a stored table: each
     micro-batch adds its first row of every id not stored yet.
 
-    A batch writes to its own folder once and ignores that folder when it
-    reads the stored ids, so a replayed batch finds its committed output and
-    adds nothing.
+    A replayed batch finds its committed output and adds nothing.
     """
-    fields = list(FEED_FIELDS[feed]) + ["batch_file", "landed_at"]
     schema = landed_schema(feed)
     base = table_dir.rstrip("/")
 
-    def stored(exclude: str | None) -> DataFrame:
-        try:
-            with_batch = StructType(list(schema.fields) + [StructField("batch", StringType(), True)])
-            df = spark.read.schema(with_batch).option("basePath", base).parquet(
-                f"{base}/batch=*")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return spark.createDataFrame([], schema)
-            raise
-        if exclude is not None:
-            df = df.where(F.col("batch") != exclude)
-        return df.select(*fields)
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id:012d}"
-        first = pick_per_key(batch.select(*fields), "id", "landed_at", latest=False)
-        new = first.join(stored(tag).select("id"), "id", "left_anti")
-        write_once(new, f"{base}/batch={tag}")
+        first = pick_per_key(batch.select(*schema.fieldNames()), "id", "landed_at", latest=False)
+        new = by_keys(first, _read_batches(spark, base, schema), ["id"], "left_anti")
+        write_once(new, base, f"batch={batch_id:012d}")
 
     stream = _read_landing(spark, landing_dir, schema, max_files)
     _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
-    return stored(None)
+    return _read_batches(spark, base, schema)
 
 
 # --------------------------------------------------------------- evolving schema
 
-def ingest_evolving_schema(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str) -> DataFrame:
-    """Ingest landed JSON files whose records may gain new keys.
+def ingest_evolving_schema(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str) -> DataFrame | None:
+    """Ingest landed JSON Lines files whose flat records may gain new keys.
 
-    Before each run the saved schema is widened with the fields inferred from
-    the landed files (new fields appended, existing ones kept); the stream then
-    reads with the widened schema and the table is read back with
-    ``mergeSchema``, so rows landed before a key existed read null there.
+    The columns of a micro-batch are the keys of its own records, so a key is
+    kept whenever its file lands and no file is read twice. The table is read
+    back over the union of all columns: rows landed before a key existed are
+    null there. None before the first record has landed.
     """
     base = table_dir.rstrip("/")
-    schema_path = f"{base}_schema"
-    saved = _saved_schema(spark, schema_path)
-    inferred = spark.read.option("recursiveFileLookup", True).json(landing_dir).schema
-    widened = StructType(list(saved.fields) if saved else [])
-    for field in inferred.fields:
-        if field.name not in widened.fieldNames() and field.name != "_corrupt_record":
-            widened = widened.add(field)
-    spark.createDataFrame([(widened.json(),)], "value string").coalesce(1).write.mode("errorifexists").text(
-        f"{schema_path}/{new_version_name()}"
-    )
-    stream = _read_landing(spark, landing_dir, widened, None).withColumn(
-        "_source_file", F.col("_metadata.file_path")
-    )
-    _run(stream.writeStream.format("parquet").option("path", base), checkpoint)
-    return spark.read.option("mergeSchema", True).parquet(base)
 
+    def each_batch(lines: DataFrame, batch_id: int) -> None:
+        keys = lines.select(F.explode(F.json_object_keys("value"))).distinct().collect()
+        if keys:
+            schema = StructType([StructField(k, StringType(), True) for k in sorted(r[0] for r in keys)])
+            record = F.from_json("value", schema).alias("_record")
+            write_once(lines.select(record, "_source_file").select("_record.*", "_source_file"), base, f"batch={batch_id:012d}")
 
-def _saved_schema(spark: SparkSession, folder: str) -> StructType | None:
-    """The newest saved schema version under ``folder``, if any."""
-    path = latest_version(spark, folder)
-    if path is None:
-        return None
-    row = spark.read.text(path).first()
-    return StructType.fromJson(json.loads(row["value"])) if row else None
+    lines = spark.readStream.option("recursiveFileLookup", True).text(landing_dir)
+    stream = lines.select("value", F.col("_metadata.file_path").alias("_source_file"))
+    _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
+    folders = finished_folders(spark, base, "batch=")
+    return spark.read.option("mergeSchema", True).parquet(*folders) if folders else None
