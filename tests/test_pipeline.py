@@ -12,6 +12,7 @@ from varzea.operators import predict as P
 from varzea.plans import crawl, gold, pipeline
 from varzea.sources import tables
 from varzea.sources.json_files import read_url_worklist, write_json_snapshot, write_url_worklist
+from varzea.sources.store import write_table
 
 
 def _rows(df):
@@ -64,10 +65,10 @@ def test_crawl_laws(spark, small_dir):
     assert daily.join(backfill, "id", "left_anti").count() == 0
 
 
-def test_prediction_beats_uniform_on_held_out_matches(spark, small_dir):
-    """Ratings from matches before a cut-off predict the later matches better
-    than guessing uniformly (log loss below ln 3)."""
-    matches = gold.match_table(spark, small_dir)
+def test_prediction_on_held_out_matches(spark, small_dir):
+    """Matches before a cut-off predict the later ones better than guessing
+    uniformly, and no worse than always quoting the outcomes' past shares."""
+    matches = write_table(gold.match_table(spark, small_dir), tempfile.mkdtemp(prefix="matches-") + "/m")
     cut = F.lit("2025-01-01").cast("timestamp_ntz")
     train = P.finished_before(matches, cut)
     test = matches.where((F.col("match_datetime") > cut) & F.col("home_score").isNotNull())
@@ -77,5 +78,9 @@ def test_prediction_beats_uniform_on_held_out_matches(spark, small_dir):
     r = pred.agg(F.avg(-F.log(chosen)).alias("logloss"), F.count(F.lit(1)).alias("n"),
                  F.max(F.abs(F.col("p_home_win") + F.col("p_draw") + F.col("p_away_win") - 1)).alias("err")).first()
     assert r["n"] == test.count() and r["n"] > 100
-    assert r["logloss"] < math.log(3)
+    shares = P.outcome_shares(train)
+    counts = {row["match_result"]: row["count"] for row in test.groupBy("match_result").count().collect()}
+    base = -sum(counts.get(result, 0) * math.log(shares[name]) for name, result in P.OUTCOMES.items()) / r["n"]
+    print("log loss", r["logloss"], "of past shares", base)
+    assert r["logloss"] < math.log(3) and r["logloss"] <= base + 1e-9
     assert r["err"] < 1e-9

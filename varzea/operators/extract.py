@@ -409,20 +409,20 @@ def latest_page_per_url(pages: DataFrame) -> DataFrame:
 def quarantine_failed_pages(worklist: DataFrame, pages: DataFrame) -> DataFrame:
     """Work items that produced no statistics: ``missing_page``, ``bad_header`` or
     ``no_statistics``, with the item's position."""
-    page_of_url = latest_page_per_url(pages.select("page_id", "url", "fetched_at"))
-    headers = match_page_headers(pages).select(
-        "page_id",
+    listed = latest_page_per_url(pages.select("page_id", "url", "fetched_at")).join(
+        worklist.select("url").distinct(), "url", "left_semi")
+    fetched = pages.join(listed.select("page_id"), "page_id", "left_semi")
+    headers = match_page_headers(fetched).select(
+        "page_id", "url",
         (F.col("match_date").isNotNull() & F.col("home").isNotNull() & F.col("away").isNotNull()).alias("header_ok"),
     )
-    kept = _kept(statistic_row_chunks(pages)).groupBy("page_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    items = worklist.select("url", "posicao").join(page_of_url, "url", "left")
-    outcome = items.join(headers, "page_id", "left").join(kept, "page_id", "left")
-    erro = (
-        F.when(F.col("page_id").isNull(), "missing_page")
-        .when(~F.col("header_ok"), "bad_header")
-        .when(F.coalesce(F.col("n_rows"), F.lit(0)) == 0, "no_statistics")
-    )
-    return outcome.select("url", erro.alias("erro"), F.col("posicao").cast("int")).where(F.col("erro").isNotNull())
+    kept = _kept(statistic_row_chunks(fetched)).select("page_id").distinct().withColumn("has_rows", F.lit(True))
+    outcome = F.when(~F.col("header_ok"), "bad_header").when(F.col("has_rows").isNull(), "no_statistics").otherwise("")
+    pages_read = headers.join(kept, "page_id", "left").select("url", outcome.alias("outcome")).distinct()
+    items = worklist.select("url", "posicao").join(pages_read, "url", "left")
+    return items.select(
+        "url", F.coalesce("outcome", F.lit("missing_page")).alias("erro"), F.col("posicao").cast("int")
+    ).where(F.col("erro") != "")
 
 
 def normalize_metric_labels(statistic_rows: DataFrame) -> DataFrame:

@@ -69,8 +69,14 @@ def expect_or_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warning-rule violations of the typed statistics."""
-    return quality.expectation_report(feed_layers(spark, data_dir)["typed_statistics"])
+    """Write the typed statistics, every row kept, and report the warning-rule
+    violations counted on the way."""
+    obs = Observation("statistics_quality")
+    rows = quality.observe_violations(feed_layers(spark, data_dir)["typed_statistics"], obs)
+    replace_table(rows, table_folder(spark, data_dir, "silver/fact_statistics_checked"))
+    counts = obs.get
+    report = [(rule, counts[rule], counts["total_rows"]) for rule in quality.STATISTICS_RULES]
+    return spark.createDataFrame(report, "rule string, violations bigint, total_rows bigint")
 
 
 def expect_unique(spark: SparkSession, data_dir: str) -> DataFrame:

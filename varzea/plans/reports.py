@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from varzea.operators import gold, layers, predict, reports
 from varzea.plans.gold import feed_layers, match_table
+from varzea.session import table_folder
 from varzea.sources import tables
+from varzea.sources.store import replace_table
 
 CHAMPIONSHIP = "Liga Suprema Valdoriana"
 SEASON = "2024/2025"
@@ -103,7 +105,7 @@ def predict_match_outcome(spark: SparkSession, data_dir: str, as_of: str | None
     a result.
     """
     lay = feed_layers(spark, data_dir)
-    matches = match_table(spark, data_dir, XG)
+    matches = replace_table(match_table(spark, data_dir, XG), table_folder(spark, data_dir, "prediction/matches"))
     if as_of is None:
         latest = matches.where(F.col("home_score").isNotNull()).agg(F.max("match_datetime")).first()[0]
         cutoff = F.lit(latest).cast("timestamp_ntz")
