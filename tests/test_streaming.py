@@ -112,6 +112,7 @@ def test_insert_only_stream_keeps_first_sighting(spark):
                                _result("C_vs_D_05/01/2025", "C", "D", "0", "0", "2025-01-07T06:00:00")])
     S.stream_append_new_keys(spark, *args)
     out = S.stream_append_new_keys(spark, *args)
+    assert out.columns == S.landed_schema("results").fieldNames()
     got = {r["id"]: r["placar_casa"] for r in out.collect()}
     assert got == {"A_vs_B_05/01/2025": "1", "C_vs_D_05/01/2025": "0"} and out.count() == 2
 

@@ -90,7 +90,7 @@ def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFra
     folders = finished_folders(spark, path, "batch=")
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
 
 
 class UpsertLog:
