@@ -379,25 +379,33 @@ def _kept(rows: DataFrame) -> DataFrame:
     return rows.where(_filled("label") & _filled("home") & _filled("away"))
 
 
-def extract_statistic_rows(pages: DataFrame) -> DataFrame:
-    """Every (label, home value, away value) row of readable statistics pages.
+def extract_statistic_rows(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every (label, home value, away value) row of readable statistics pages, and
+    the page columns named in ``keep``.
 
     One pass over the pages: the header and match key are computed once per
     page, then the page's rows are exploded and read."""
-    per_page = pages.select("page_id", *_header_columns(F.col("html")), _row_chunks(F.col("html")).alias("rows"))
+    per_page = pages.select("page_id", *keep, *_header_columns(F.col("html")), _row_chunks(F.col("html")).alias("rows"))
     readable = per_page.where(
         F.col("match_date").isNotNull() & F.col("home").isNotNull() & F.col("away").isNotNull()
     )
     date_text = format_day(F.col("match_date"))
     keyed = readable.select(
-        "page_id",
+        "page_id", *keep,
         match_key(cut_at_newline(F.col("home")), cut_at_newline(F.col("away")), date_text).alias("id"),
         date_text.alias("date"),
         "rows",
     )
-    exploded = keyed.select("page_id", "id", "date", F.posexplode("rows").alias("pos0", "chunk"))
-    rows = _kept(_row_fields(exploded, "id", "date"))
-    return rows.select("page_id", "pos", "id", "date", "label", "home", "away")
+    exploded = keyed.select("page_id", *keep, "id", "date", F.posexplode("rows").alias("pos0", "chunk"))
+    rows = _kept(_row_fields(exploded, *keep, "id", "date"))
+    return rows.select("page_id", "pos", "id", "date", "label", "home", "away", *keep)
+
+
+def rows_of_latest_page(rows: DataFrame) -> DataFrame:
+    """Of statistic rows with ``fetched_at``, those of each match's latest page that has any."""
+    latest = rows.groupBy("id").agg(F.max(F.struct("fetched_at", "page_id")).alias("_latest")).select(
+        "id", "_latest.page_id")
+    return rows.join(latest, ["id", "page_id"], "left_semi")
 
 
 def latest_page_per_url(pages: DataFrame) -> DataFrame:

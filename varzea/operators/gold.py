@@ -103,10 +103,10 @@ _SIDE_FIELDS = (
 )
 
 
-def team_sides(matches: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
+def team_sides(matches: DataFrame, fields: tuple[str, ...] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per match, one per team: ``location`` ('home'/'away'), the
     team's own statistics, its goals for and against and its outcome
-    (``win``/``draw``/``loss``)."""
+    (``win``/``draw``/``loss``), with the match columns named in ``keep``."""
     wanted = [f for f in _SIDE_FIELDS if fields is None or f[0] in fields or f[0] == "team"]
     home_outcome = F.when(F.col("match_result") == "Home Win", "win").when(
         F.col("match_result") == "Away Win", "loss").otherwise("draw")
@@ -121,7 +121,7 @@ def team_sides(matches: DataFrame, fields: tuple[str, ...] | None = None) -> Dat
         *[F.col(a).alias(name) for name, _, a in wanted],
     )
     return matches.select(
-        "match_id", "championship", "season", "country", F.inline(F.array(home, away))
+        "match_id", "championship", "season", "country", *keep, F.inline(F.array(home, away))
     )
 
 

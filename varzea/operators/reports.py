@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varzea.functions.dates import day_end
-from varzea.functions.numbers import round_half_up
-from varzea.operators.gold import team_performance
-
+from varzea.functions.numbers import round_half_up, statistic_value_sql
+from varzea.operators.gold import team_performance, team_sides
 
 
 def standings_order() -> tuple[Column, ...]:
@@ -159,3 +158,52 @@ def statistics_coverage(matches: DataFrame, statistics_ids: DataFrame) -> DataFr
     return out.withColumn(
         "coverage_pct", round_half_up(F.col("with_statistics") * 100 / F.col("matches"), 2)
     )
+
+
+def team_form(matches: DataFrame, as_of: str, last: int = 5) -> DataFrame:
+    """Results of each team's ``last`` matches of a season up to the end of ``as_of``,
+    oldest first ('LDWW'), and the points from them, over all championships."""
+    played = team_sides(matches.where(F.col("match_datetime") <= day_end(as_of)), (), keep=("match_datetime",))
+    sides = played.select(
+        "team", "season", F.upper(F.substring("outcome", 1, 1)).alias("letter"),
+        F.struct("match_datetime", "match_id", F.col("location") == "away").alias("_order"),
+    )
+    # Spark keeps the first rows of each group before the shuffle already.
+    latest_first = Window.partitionBy("team", "season").orderBy(F.col("_order").desc())
+    recent = sides.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") <= last)
+    letters = F.transform(F.array_sort(F.collect_list(F.struct("_order", "letter"))), lambda x: x["letter"])
+    return recent.groupBy("team", "season").agg(
+        F.count(F.lit(1)).alias("matches"), F.array_join(letters, "").alias("form"),
+        F.sum(F.when(F.col("letter") == "W", 3).when(F.col("letter") == "D", 1).otherwise(0)).alias("form_points"),
+    )
+
+
+def statistic_outcome_correlation(results: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Pearson correlation of each statistic's home-minus-away value with the goal
+    difference, per championship.
+
+    ``results`` is silver finished matches, ``statistics`` one landed row per id. Every
+    metric with a home and an away column is taken, known or not. The correlation is
+    null with fewer than two matches or where either difference never varies.
+    """
+    stems = [c.removesuffix("_home") for c in statistics.columns
+             if c.endswith("_home") and f"{c.removesuffix('_home')}_away" in statistics.columns]
+    scored = results.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()).select(
+        "match_id", "championship", (F.col("home_score") - F.col("away_score")).alias("goals"))
+    shown = F.array(*[F.struct(F.lit(s).alias("metric"), F.col(f"{s}_home").alias("home"), F.col(f"{s}_away").alias("away"))
+                      for s in stems])
+    long = scored.join(statistics, F.col("match_id") == F.col("id")).select("championship", "goals", F.inline(shown))
+
+    def value(side: str) -> str:  # decimals, so that equal differences compare as equal
+        return f"try_cast({statistic_value_sql(side, 'double')} AS DECIMAL(28,9))"
+
+    pairs = long.select("championship", "metric", "goals", F.expr(f"{value('home')} - {value('away')}").alias("lead"))
+    goals = F.when(F.col("lead").isNotNull(), F.col("goals"))
+    lead = F.col("lead").cast("double")
+    varies = (F.min("lead") < F.max("lead")) & (F.min(goals) < F.max(goals))
+    return pairs.groupBy("championship", "metric").agg(
+        F.count("lead").alias("matches"),
+        F.when(varies, F.covar_pop(lead, goals)).alias("_together"),
+        (F.stddev_pop(lead) * F.stddev_pop(goals)).alias("_apart"),
+    ).select("championship", "metric", "matches",
+             F.round(F.when(F.col("_together").isNotNull(), F.col("_together") / F.col("_apart")), 6).alias("correlation"))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from varzea.operators import extract as X
-from varzea.operators.layers import pick_per_key
+from varzea.operators import gold
+from varzea.operators.layers import layers_of_raw, pick_per_key
 from varzea.operators.merge import append_new_keys, by_keys
 from varzea.registry import CALENDAR_FIELDS, RESULT_FIELDS
 from varzea.session import table_folder
@@ -179,3 +180,28 @@ def ingest_statistics_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = append_new_keys(current_table(spark, folder), tables.stats_feed(spark, data_dir))
     merged = stored.unionByName(new_statistics(spark, data_dir, stored), allowMissingColumns=True)
     return replace_table(merged, folder)
+
+
+def rebuild_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the match table from all stored pages, without the landed feeds.
+
+    Each match takes its result, fixture and statistics from the page fetched last
+    that shows them. The three rebuilt feeds (statistics with every displayed metric)
+    and the match table are written; returns the match table.
+    """
+    folder = table_folder(spark, data_dir, "rebuilt")
+    listing = tables.listing_pages(spark, data_dir)
+
+    def last_shown(found: DataFrame, fields: tuple[str, ...], name: str) -> DataFrame:
+        rows = found.select(F.struct("fetched_at", "page_id", "pos").alias("_order"), *fields)
+        last = pick_per_key(rows, "id", "_order").select(*fields, F.col("_order.fetched_at").alias("landed_at"))
+        return replace_table(last, f"{folder}/{name}")
+
+    results = last_shown(X.extract_results(listing, None, keep=("fetched_at",)), RESULT_FIELDS, "results_feed")
+    calendar = last_shown(X.extract_fixtures(listing, keep=("fetched_at",)), CALENDAR_FIELDS, "fixtures_feed")
+    rows = replace_table(X.extract_statistic_rows(tables.match_pages(spark, data_dir), keep=("fetched_at",)),
+                         f"{folder}/statistic_rows")
+    statistics = replace_table(X.pivot_statistics(X.rows_of_latest_page(rows)).drop("page_id"), f"{folder}/stats_feed")
+    lay = layers_of_raw(results, calendar, statistics)
+    matches = gold.matches_complete(lay["silver_finished_matches"], lay["typed_statistics"], lay["silver_calendar"])
+    return replace_table(matches, f"{folder}/dim_matches_complete")

@@ -16,6 +16,7 @@ from varzea.session import table_folder, work_root
 from varzea.sources import tables
 from varzea.sources.json_files import write_json_snapshot as write_snapshot_files
 from varzea.sources.store import latest_version, replace_table
+from varzea.streaming import pages as pages_stream
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 LAYER_COMMENTS = {
@@ -162,3 +163,11 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_gold(
         gold.matches_complete(silver["fact_finished_matches"], silver["fact_statistics"], silver["fact_calendar"]),
         f"{root}/gold")
+
+
+def stream_statistics_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver table of every displayed match statistic, brought up to date with the stored match pages."""
+    folder = table_folder(spark, data_dir, "stream/statistics_pages")
+    # A pattern, because the table may be one file or a folder of files.
+    pages = f"{data_dir.rstrip('/')}/match_pages.parquet*"
+    return pages_stream.stream_statistics_pages(spark, pages, folder, f"{folder}/checkpoint")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varzea.operators import gold, layers, predict, reports
+from varzea.operators import gold, layers, predict, projection, ratings, reports
+from varzea.operators.merge import by_keys
 from varzea.plans.gold import feed_layers, match_table
 from varzea.session import table_folder
 from varzea.sources import tables
@@ -116,3 +117,34 @@ def predict_match_outcome(spark: SparkSession, data_dir: str, as_of: str | None
         lay["silver_finished_matches"].select("match_id"), "match_id", "left_anti"
     )
     return predict.predict_match_outcome(played, fixtures)
+
+
+def team_form(spark: SparkSession, data_dir: str, as_of: str = STANDINGS_DAY) -> DataFrame:
+    """Last five results of every team and season as of a day, and the points from them."""
+    return reports.team_form(match_table(spark, data_dir, ()), as_of)
+
+
+def statistic_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each match statistic goes with the goal difference, per championship."""
+    results = layers.silver_finished_matches(layers.bronze_results(layers.raw_table(tables.results_feed(spark, data_dir))))
+    return reports.statistic_outcome_correlation(results, layers.raw_table(tables.stats_feed(spark, data_dir)))
+
+
+def project_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected final points and title chances of every league season with announced fixtures."""
+    matches = replace_table(match_table(spark, data_dir, ()), table_folder(spark, data_dir, "projection/matches"))
+    landed = tables.fixtures_feed(spark, data_dir)
+    day = F.to_date("landed_at")
+    latest = landed.join(landed.agg(F.max(day).alias("_day")), day == F.col("_day"), "left_semi")
+    announced = by_keys(layers.raw_table(latest), matches.withColumnRenamed("match_id", "id"), ["id"], "left_anti")
+    fixtures = announced.select(
+        F.col("Campeonato").alias("championship"), F.col("temporada").alias("season"),
+        *[F.trim(F.substring_index(F.col(c), "\n", 1)).alias(name)
+          for c, name in (("time_casa", "home_team"), ("time_visitante", "away_team"))])
+    return projection.project_standings(gold.team_performance(matches), matches, fixtures)
+
+
+def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goal-difference ratings of all teams per season, adjusted for opponents and venue."""
+    results = layers.silver_finished_matches(layers.bronze_results(layers.raw_table(tables.results_feed(spark, data_dir))))
+    return ratings.team_strength_ratings(results)
