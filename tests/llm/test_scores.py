@@ -34,7 +34,7 @@ def tree_probability(training: list[bytes], context: bytes, byte: int) -> float:
     """Context-tree weighting by its recursive definition, for a string that was seen in training."""
     seen = defaultdict(lambda: defaultdict(lambda: [0, 0]))  # (context, first bits) -> counts
     for text in training:
-        x = language_model.START + text + language_model.END
+        x = language_model.START + text.lower() + language_model.END
         for i in range(5, len(x)):
             for bit in range(8):
                 for depth in range(6):
@@ -66,7 +66,7 @@ def tree_probability(training: list[bytes], context: bytes, byte: int) -> float:
 
 
 def test_model_is_context_tree_weighting(spark):
-    training = [b"abracadabra", b"a barn", b"abra"]
+    training = [b"abracadabra", b"A barn", b"abra"]
     rows = spark.createDataFrame([(bytearray(t),) for t in training], "text binary")
     model = language_model.Model(*language_model.train(language_model.corpus_counts(rows)))
     text = language_model.START + b"abra" + language_model.END

@@ -4,6 +4,7 @@
 estimate in every context of 0 to 5 preceding bytes, and context-tree weighting mixes
 these depths: a node's weight compares how well its own estimate and those of its
 children coded the training text. A text ends with a byte that UTF-8 never uses.
+Letters A to Z are read as a to z, by the model as by the baseline.
 
 **Training.** Tasks count the six-byte strings of their texts. The counts are merged
 by a hash of the three latest context bytes, so each subtree from depth three on
@@ -98,7 +99,7 @@ def blocks(texts: Iterable[bytes]) -> Iterator[tuple[list[bytes], list[int]]]:
     """Pieces of texts with the context before them, about ``BLOCK`` bytes at a time, and each piece's text."""
     pieces, owners, size = [], [], 0
     for n, text in enumerate(texts):
-        whole = START + text + END
+        whole = START + text.lower() + END
         for at in range(DEPTH, len(whole), BLOCK):
             pieces.append(whole[at - DEPTH : at + BLOCK])
             owners.append(n)
