@@ -10,6 +10,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql.types import StructType
+
 from varzea.operators import gold, layers
 from varzea.streaming import feeds as S
 
@@ -171,3 +173,19 @@ def test_unfinished_batches_are_not_read(spark, tmp_path):
     write_once(spark.range(3), base, "batch=000000000001")
     write_once(spark.range(3), base, "batch=000000000001")
     assert spark.read.parquet(*finished_folders(spark, base, "batch=")).count() == 3
+
+
+def test_compacted_logs_keep_the_latest_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    schema = StructType.fromDDL("k string, version bigint, v string")
+    log, whole = (S.UpsertLog(str(tmp_path / name), ["k"], "version", buckets=2) for name in ("log", "whole"))
+    for number in range(7):
+        rows = spark.createDataFrame([("a", number, f"a{number}"), (f"k{number % 3}", -number, str(number))], schema)
+        for each in (log, whole):
+            each.write(rows, number)
+        log.compact(spark, schema)
+        log.write(rows, number)  # a replay after the summary
+        assert _rows(log.current(spark, schema)) == _rows(whole.current(spark, schema))
+        assert len(S._batches_to_read(spark, log.path)) <= 3
+    only = spark.createDataFrame([("k1",)], "k string")
+    assert _rows(log.current(spark, schema, only)) == _rows(whole.current(spark, schema, only)) != []

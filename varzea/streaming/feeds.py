@@ -16,6 +16,8 @@ instead of rewriting the table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
@@ -25,7 +27,7 @@ from varzea.operators.layers import pick_per_key
 from varzea.operators.merge import by_keys
 from varzea.registry import CALENDAR_FIELDS, RESULT_FIELDS, statistics_fields
 from varzea.session import work_root
-from varzea.sources.store import finished_folders, kept_number, next_number, write_once
+from varzea.sources.store import finished_folders, kept_number, next_number, write_once, write_table
 
 FEED_FIELDS = {
     "results": RESULT_FIELDS,
@@ -83,11 +85,24 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 # A log keeps the number it was begun with, so a later change of the setting is harmless.
 LOG_BUCKETS = 8
 BUCKETS_CONF = "varzea.streaming.logBuckets"
+# A log is summed up in one folder whenever this many micro-batches have been added.
+COMPACT_EVERY = 50
+_SUMMARY = "-all-"
+
+
+def _batches_to_read(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the committed micro-batches under ``path``; the latest summary stands for those up to its own."""
+    folders = finished_folders(spark, path, "batch=")
+    summaries = [f for f in folders if _SUMMARY in f.rsplit("/", 1)[1]]
+    if not summaries:
+        return folders
+    covered = summaries[-1].rsplit(_SUMMARY, 1)[0]
+    return [summaries[-1], *(f for f in folders if f.rsplit("-", 1)[0] > covered and _SUMMARY not in f.rsplit("/", 1)[1])]
 
 
 def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of all committed micro-batches under ``path``."""
-    folders = finished_folders(spark, path, "batch=")
+    folders = _batches_to_read(spark, path)
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
@@ -116,6 +131,16 @@ class UpsertLog:
         write_once(df.withColumn("_bucket", self._bucket(df.sparkSession)), self.path, f"batch={number:012d}",
                    partition_by=["_bucket"])
 
+    def compact(self, spark: SparkSession, schema: StructType) -> None:
+        """Write the latest row of every key to a folder of its own once enough micro-batches have been added.
+
+        Readers then pass over what it covers. A summary that is not finished is never read."""
+        folders = _batches_to_read(spark, self.path)
+        if len(folders) > COMPACT_EVERY:
+            latest = folders[-1].rsplit("-", 1)[0]
+            rows = self.current(spark, schema).withColumn("_bucket", self._bucket(spark))
+            write_table(rows, f"{latest}{_SUMMARY}{uuid.uuid4().hex[:8]}", ["_bucket"])
+
     def rows(self, spark: SparkSession, schema: StructType, only: DataFrame | None = None) -> DataFrame:
         """Every recorded row; with ``only`` (a frame of key columns), just those of
         its keys: their buckets prune the scan (at most as many values as there
@@ -180,6 +205,8 @@ class FeedLayers:
         kept = touched.join(typed, F.col("_id").eqNullSafe(F.col("match_id")), "left").withColumn("match_id", F.col("_id"))
         silver = _versioned(kept, batch_id, F.col("_typed").isNull())
         self.silver_log.write(silver.select(*self.silver_schema(spark).fieldNames()), batch_id)
+        self.bronze_log.compact(spark, landed)
+        self.silver_log.compact(spark, self.silver_schema(spark))
         return ids
 
     def silver_schema(self, spark: SparkSession) -> StructType:
@@ -282,6 +309,7 @@ class MatchStore:
         ])
         rows = _versioned(fresh, version).unionByName(_versioned(tombstones, version, deleted=True))
         self.standings.write(rows, version)
+        self.standings.compact(spark, schema)  # the match log keeps its versions: a replay needs the old groups
 
 
 def stream_gold(spark: SparkSession, landing_dirs: dict[str, str], root: str, checkpoint_root: str,

@@ -48,6 +48,7 @@ def stream_statistics_pages(spark: SparkSession, pages_path: str, root: str, che
 
     def each_batch(pages: DataFrame, batch_id: int) -> None:
         log.write(page_statistics(pages.repartition(spark.sparkContext.defaultParallelism)), batch_id)
+        log.compact(spark, StructType.fromDDL(SILVER_COLUMNS))
 
     _run(reader.parquet(pages_path).writeStream.foreachBatch(each_batch), checkpoint)
     current = log.current(spark, StructType.fromDDL(SILVER_COLUMNS))
