@@ -140,3 +140,14 @@ def test_merged_runs_are_sorted_and_know_their_prefixes():
 def test_repeated_rows_and_rows_without_id(odd_docs):
     rows = repeated_text.without_repeats(odd_docs).where("doc_id is null or doc_id = 4").collect()
     assert len(rows) == 3 and len({bytes(r.kept) for r in rows}) == 2
+
+
+def test_repeated_rows_keep_their_text(spark, texts):
+    text, other, zeros = texts[2] * 3, texts[9] * 3, "\0" * 150
+    own = plain_repeats([text, other, zeros])
+    rows = [(1, text), (1, text), (2, text), (3, zeros), (3, zeros), (None, other), (None, other), (None, "short"), (None, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for parts in (docs, docs.coalesce(1)):
+        got = sorted((r.doc_id or 9, bytes(r.kept)) for r in repeated_text.without_repeats(parts).collect())
+        assert got == sorted([(1, own[0][3]), (1, own[0][3]), (2, b""), (3, own[2][3]), (3, own[2][3]),
+                              (9, own[1][3]), (9, b""), (9, b"short"), (9, b"short")])

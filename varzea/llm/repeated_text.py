@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varzea.llm.corpus import document_function, read_table, utf8
@@ -267,16 +267,24 @@ def merge_runs(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
 _RECORD = np.dtype([("doc", np.int64), ("version", np.int64), ("anchor", np.int64), ("least", np.uint8), ("most", np.uint8)])
 
 
-def earliest(info: np.ndarray, lcp: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of sorted records: which stand first in their group of equal ones, and which of a group is the earliest.
+def new_place(info: np.ndarray) -> np.ndarray:
+    """Which records, sorted by place, lie elsewhere than the one before."""
+    place = info[["doc", "version", "anchor"]]
+    return np.append(True, place[1:] != place[:-1])[: len(info)]
+
+
+def earliest(info: np.ndarray, lcp: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of sorted records: which stand first in their group of equal ones, which of a group is the earliest, and which are later.
 
     Equal strings can stand for different windows only at a text's edge; those count as different.
+    Records of one place come from repeated rows of a document, and none of them is later than the others.
     """
     same = np.append(False, (lcp[1:] == WIDTH) & (info["least"][1:] == info["least"][:-1]) & (info["most"][1:] == info["most"][:-1]))[: len(info)]
     group = np.cumsum(~same) - 1
     order = np.lexsort((info["anchor"], info["version"], info["doc"], group))
-    first = np.append(True, group[order][1:] != group[order][:-1])[: len(info)]
-    return np.flatnonzero(~same), order[first]
+    first = order[np.append(True, group[order][1:] != group[order][:-1])[: len(info)]]
+    place = info[["doc", "version", "anchor"]]
+    return np.flatnonzero(~same), first, place != place[first][group]
 
 
 def spans(info: np.ndarray, gone: np.ndarray | None = None) -> pa.RecordBatch:
@@ -324,9 +332,7 @@ def _runs(filter_bits, slices: int):
             order = order[np.argsort(part[order], kind="stable")]
             strings, info, part = strings[order], info[order], part[order]
             lcp = np.where(np.append(True, part[1:] != part[:-1]), 0, shared(strings))
-            place, first = earliest(info, lcp)
-            later = np.ones(len(info), bool)
-            later[first] = False
+            place, first, later = earliest(info, lcp)
             yield over(spans(info[later]))
             strings, info, part = strings[place], info[first], part[place]
             cuts = np.searchsorted(part, np.arange(slices + 1))
@@ -363,14 +369,16 @@ def repeated_windows(strings: np.ndarray, info: np.ndarray, lcp: np.ndarray) ->
     gone = np.zeros((size, BEFORE + 1), bool)
     rank = np.empty(size, np.int64)
     by_place = np.lexsort((info["anchor"], info["version"], info["doc"]))
-    rank[by_place] = np.arange(size)
+    new = new_place(info[by_place])
+    rank[by_place] = np.cumsum(new) - 1
+    by_place = by_place[new]
     left = np.zeros(size, np.int64)
     for k in range(BEFORE + 1):
         if k:
             left = np.unique(left << 8 | strings[:, LENGTH + k - 1], return_inverse=True)[1]
         right = np.cumsum(lcp < LENGTH - k)
         has = (info["least"] <= k) & (k <= info["most"])
-        window = np.sort((np.unique(right[has] * size + left[has], return_inverse=True)[1]) * size + rank[has])
+        window = np.unique((np.unique(right[has] * size + left[has], return_inverse=True)[1]) * size + rank[has])
         again = window[1:][window[1:] // size == window[:-1] // size] % size
         gone[by_place[again], k] = True
     return gone
@@ -384,9 +392,7 @@ def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         info = np.concatenate([np.frombuffer(i, _RECORD) for _, _, i in rows])
         order, lcp = merge_runs(runs)
         strings, info = np.concatenate([s for s, _ in runs])[order], info[order]
-        place, first = earliest(info, lcp)
-        later = np.ones(len(info), bool)
-        later[first] = False
+        place, first, later = earliest(info, lcp)
         yield spans(info[later])
         strings, info = strings[place], info[first]
         # A group's first row shares with the row before what the group does; it may have moved within equal rows.
@@ -439,7 +445,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Null texts are empty. Repeated rows of an id and text are one document and get
     the same result each; different texts of one id are ordered by their hash.
-    Rows without an id come last.
+    Rows without an id are documents of their own and come last; of equal ones the
+    first keeps its text.
     """
     last = F.lit((1 << 63) - 1)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id).cast("long"), last).alias("doc"), utf8(text).alias("text"))
@@ -454,8 +461,12 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
         return one
 
+    copy = F.row_number().over(Window.partitionBy("doc", "version").orderBy("doc"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.length("text").cast("long").alias("end")))
+    found = rows.join(gone, ["doc", "version"], "left").withColumn("copy", copy).withColumn(
+        "gone", F.when(F.col("doc_id").isNull() & (F.col("copy") > 1) & (F.length("text") >= LENGTH), whole).otherwise(F.col("gone")))
     result = document_function("n_bytes long, n_removed long, n_spans long, kept binary", make)(F.struct("text", "gone"))
-    return rows.join(gone, ["doc", "version"], "left").select("doc_id", result.alias("result")).select("doc_id", "result.*")
+    return found.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
 def first_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
