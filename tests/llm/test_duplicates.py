@@ -56,6 +56,13 @@ def test_one_of_each_group_stays(docs, odd_docs, no_docs):
     assert simhash.keep_one_per_group(no_docs).count() == 0 == simhash.near_duplicate_groups(no_docs).count()
 
 
+def test_groups_without_an_id_of_their_own_stay_apart(spark):
+    rows = [(None, "the mill turns under green light"), (None, "seven boats left before the storm came"),
+            (1, "a stone bridge leads to the old town"), (1, "nobody reads letters from the harbour")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == set(rows) and len(kept) == len(rows)
+
+
 def test_long_runs_are_compared_in_blocks(spark, monkeypatch):
     rng = random.Random(5)
     prints = sorted({0xABCDEF << 30 | sum(1 << rng.randrange(12) for _ in range(3)) for _ in range(150)})

@@ -278,14 +278,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def group_of_print(printed: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(print, component_id) of every distinct fingerprint in ``printed`` (doc_id, print)."""
+    """(print, root, component_id) of every distinct fingerprint in ``printed`` (doc_id, print).
+
+    ``root`` is a fingerprint that tells groups apart; ``component_id`` can be null or shared.
+    """
     distinct = stored(printed.groupBy("print").agg(F.min("doc_id").alias("doc_id")), "simhash-distinct")
     roots = components(fingerprint_links(distinct.select("print"), max_bits))
     rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "doc_id", F.coalesce("root", "print").alias("root")
     )
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(least, "root").select("print", "component_id")
+    return rooted.join(least, "root").select("print", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -298,7 +301,7 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         .select("doc_id", "print"), "simhash-prints")
     kept = (
         printed.join(group_of_print(printed, max_bits), "print")
-        .groupBy("component_id")
+        .groupBy("root")
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "print")).alias("kept"))
         .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.print").alias("kept_print"))
     )
