@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import xxhash
@@ -158,3 +159,20 @@ def test_repeated_rows_keep_their_text(spark, texts):
         got = sorted((r.doc_id or 9, bytes(r.kept)) for r in repeated_text.without_repeats(parts).collect())
         assert got == sorted([(1, own[0][3]), (1, own[0][3]), (2, b""), (3, own[2][3]), (3, own[2][3]),
                               (9, own[1][3]), (9, b""), (9, b"short"), (9, b"short")])
+
+
+def test_common_line_is_dealt_to_many_slices(spark, monkeypatch):
+    rng = random.Random(11)
+    line = "All rights reserved by the towns along the river, see the notes."
+    texts = ["".join(rng.choices("abcdefgh ", k=90)) + line + "".join(rng.choices("abcdefgh ", k=90)) for _ in range(300)]
+    texts += [texts[5], texts[7][20:], texts[9][:170]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rows = docs.selectExpr("doc_id as doc", "xxhash64(cast(text as binary)) as version", "cast(text as binary) as text")
+
+    monkeypatch.setattr(repeated_text, "FREQUENT", 100)
+    sizes = Counter()
+    for r in repeated_text.sorted_runs(rows, 16).where("info is not null").select("slice", "info").collect():
+        sizes[r.slice] += len(r.info)
+    assert max(sizes.values()) < 0.2 * sum(sizes.values())
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_text.without_repeats(docs).collect()}
+    assert got == plain_repeats(texts)

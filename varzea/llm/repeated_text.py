@@ -13,7 +13,9 @@ anchors that occur once; where it errs, a record is sorted in vain.
 **Sorting.** A task sorts its records, merges equal ones and sends them off as
 front-coded runs: each string without the prefix it shares with the one before. A
 loser tree merges the runs of a slice. It knows how much of each waiting string
-agrees with the last one it gave out, and compares only what comes after.
+agrees with the last one it gave out, and compares only what comes after. Records go to
+slices by their anchor. A short line that is common amid different text would fill one
+slice, so records of such an anchor are split into their windows, dealt by all their bytes.
 
 **Decision.** Two records have the window with k bytes before the anchor in common if
 their suffixes agree in ``LENGTH`` - k bytes and their backward texts in k. The
@@ -23,7 +25,9 @@ window go.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +46,8 @@ FILTER_BITS, PART_BITS = 28, 21
 PIECE = 1 << 20
 #: Records that a task sorts at once.
 RUN = 200_000
+#: Records of an anchor from which on they are split, unless an even slice holds more.
+FREQUENT = 50_000
 
 _U = np.uint64
 _SPOT = _U(PIECE * 2 - 1)  # the low bits of a hash give way to the position
@@ -56,13 +62,13 @@ class Records:
         self.begin = np.cumsum(sizes) - sizes
         if len(x) < LENGTH:
             self.first = self.last = self.anchor = self.piece = np.zeros(0, np.int64)
-            self.hash = np.zeros(0, _U)
+            self.hash = self.grams = np.zeros(0, _U)
             return
         h, power, size = x.astype(_U) + _U(1), 0x9E3779B97F4A7C15, 1
         while size < GRAM:
             h = h[:-size] * _U(power) + h[size:]
             power, size = power * power % (1 << 64), size * 2
-        h = (h ^ h >> _U(31)) * _U(0xC2B2AE3D27D4EB4F)
+        h = self.grams = (h ^ h >> _U(31)) * _U(0xC2B2AE3D27D4EB4F)
         spot = (h & ~_SPOT) | np.arange(len(h), dtype=_U)
         size = 1
         while size * 2 <= BEFORE + 1:  # the least value of ever longer stretches
@@ -78,10 +84,31 @@ class Records:
         self.anchor, self.piece = spot[new], piece[window[new]]
         self.hash = h[self.anchor]
 
-    def only(self, chosen: np.ndarray) -> "Records":
+    def only(self, chosen: np.ndarray | slice) -> "Records":
+        out = copy(self)
         for name in ("first", "last", "anchor", "piece", "hash"):
-            setattr(self, name, getattr(self, name)[chosen])
-        return self
+            setattr(out, name, getattr(self, name)[chosen])
+        return out
+
+    def window_hash(self, start: np.ndarray) -> np.ndarray:
+        """A hash of all bytes of the windows that start there."""
+        out = np.zeros(len(start), _U)
+        for at in (*range(0, BEFORE, GRAM), BEFORE):
+            out = (out ^ self.grams[start + at]) * _U(0x9E3779B97F4A7C15)
+            out ^= out >> _U(32)
+        return out
+
+    def context_hash(self) -> np.ndarray:
+        """A hash of each record's bytes, as far as its windows reach."""
+        return self.window_hash(self.first) * _U(3) ^ self.window_hash(self.last)
+
+    def windows(self) -> "Records":
+        """A record for each window, which has the hash of the window and not of the anchor."""
+        size = self.last - self.first + 1
+        out = self.only(np.repeat(np.arange(len(size)), size))
+        out.first = out.last = out.first + np.arange(len(out.first)) - np.repeat(np.cumsum(size) - size, size)
+        out.hash = out.window_hash(out.first)
+        return out
 
     def strings(self) -> np.ndarray:
         """A row for each record: the suffix and the text before it backwards, as far as its windows reach, zero beyond."""
@@ -119,56 +146,92 @@ def _bits(hashes: np.ndarray) -> np.ndarray:
     return ((hashes ^ hashes >> _U(32)) * _U(0xD6E8FEB86659FD93) >> _U(64 - FILTER_BITS)).astype(np.uint32)
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_OFTEN = np.dtype([("bit", np.uint32), ("n", np.int64)])
+_FOUND = "part long, bits binary, often binary, size long"
+
+
+def _packed(*columns: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary(), pa.int64()))],
+                                      names=["part", "bits", "often", "size"])
+
+
+def _anchors(slices: int):
+    """A task's anchors as bits of each part, with the different records of those that have a large share of them.
+
+    An anchor with a large share of all records has one in some task.
+    """
+
     def sent(found):
-        bits = np.sort(np.concatenate(found))
+        records = np.sort(np.concatenate(found))  # an anchor's bit, then its context
+        bits = (records >> _U(64 - FILTER_BITS)).astype(np.uint32)
+        different = bits[np.append(True, records[1:] != records[:-1])]
+        first = np.flatnonzero(np.append(True, different[1:] != different[:-1]))
+        often = np.zeros(len(first), _OFTEN)
+        often["bit"], often["n"] = different[first], np.diff(np.append(first, len(different)))
+        often = often[(often["n"] > 1) & (often["n"] * 2 * slices >= len(different))]
         bits = bits[np.append(True, bits[1:] != bits[:-1]) | np.append(True, np.append(True, bits[2:] != bits[:-2]))[: len(bits)]]  # twice tells as much as often
-        part = bits >> np.uint32(PART_BITS)
-        cuts = np.searchsorted(part, np.arange((1 << FILTER_BITS - PART_BITS) + 1))
+        edges = np.arange((1 << FILTER_BITS - PART_BITS) + 1)
+        cuts, often_cuts, sizes = (np.searchsorted(x >> np.uint32(PART_BITS), edges) for x in (bits, often["bit"], different))
         own = [n for n in range(len(cuts) - 1) if cuts[n] < cuts[n + 1]]
-        return pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array([bits[cuts[n] : cuts[n + 1]].tobytes() for n in own], pa.binary())], names=["part", "bits"])
+        return _packed(own, [bits[cuts[n] : cuts[n + 1]].tobytes() for n in own],
+                       [often[often_cuts[n] : often_cuts[n + 1]].tobytes() for n in own], [int(sizes[n + 1] - sizes[n]) for n in own])
 
-    found, size = [], 0
-    for batch in batches:
-        for parts, _, _ in pieces(batch):
-            found.append(_bits(Records(parts).hash))
-            size += len(found[-1])
-            if size > 4_000_000:
-                yield sent(found)
-                found, size = [], 0
-    if size:
-        yield sent(found)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            for parts, _, _ in pieces(batch):
+                records = Records(parts)
+                found.append(_bits(records.hash).astype(_U) << _U(64 - FILTER_BITS) | records.context_hash() >> _U(FILTER_BITS))
+                size += len(found[-1])
+                if size > 4_000_000:
+                    yield sent(found)
+                    found, size = [], 0
+        if size:
+            yield sent(found)
 
+    return run
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bitmap of the values that occur twice, for each part, from rows sorted by part."""
-    at, once, twice = None, None, None
 
-    def done():
-        return pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([np.packbits(twice).tobytes()])], names=["part", "bits"])
+def _repeated(slices: int, frequent: int):
+    """For each part a bitmap of the values that occur twice, and those with many records, from rows sorted by part."""
 
-    for batch in batches:
-        for part, packed in zip(batch["part"].to_pylist(), batch["bits"].to_pylist()):
-            if part != at:
-                if at is not None:
-                    yield done()
-                at, once, twice = part, np.zeros(1 << PART_BITS, bool), np.zeros(1 << PART_BITS, bool)
-            bits = np.frombuffer(packed, np.uint32) & np.uint32((1 << PART_BITS) - 1)
-            twice[bits[once[bits]]] = True
-            once[bits] = True
-            twice[bits[1:][bits[1:] == bits[:-1]]] = True
-    if at is not None:
-        yield done()
-
-
-def repeated_anchors(texts: DataFrame) -> bytes:
-    """The filter: a bitmap of 2^28 bits, whatever the size of the corpus."""
-    sent = texts.mapInArrow(_anchors, "part long, bits binary").repartition("part").sortWithinPartitions("part")
-    out = bytearray(1 << FILTER_BITS - 3)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, once, twice, often, size = None, None, None, Counter(), 0
+
+        def done():
+            many = np.array([(bit, n) for bit, n in often.items() if n >= max(frequent, size / slices)], _OFTEN)
+            return _packed([at], [np.packbits(twice).tobytes()], [many.tobytes()], [size])
+
+        for batch in batches:
+            for part, packed, counts, records in zip(*(batch[c].to_pylist() for c in ("part", "bits", "often", "size"))):
+                if part != at:
+                    if at is not None:
+                        yield done()
+                    at, once, twice, often, size = part, np.zeros(1 << PART_BITS, bool), np.zeros(1 << PART_BITS, bool), Counter(), 0
+                bits = np.frombuffer(packed, np.uint32) & np.uint32((1 << PART_BITS) - 1)
+                twice[bits[once[bits]]] = True
+                once[bits] = True
+                twice[bits[1:][bits[1:] == bits[:-1]]] = True
+                size += records
+                for bit, n in np.frombuffer(counts, _OFTEN).tolist():
+                    often[bit] += n
+        if at is not None:
+            yield done()
+
+    return run
+
+
+def repeated_anchors(texts: DataFrame, slices: int) -> tuple[bytes, np.ndarray]:
+    """The filter, a bitmap of 2^28 bits whatever the size of the corpus, and the bits of anchors that would fill a slice."""
+    sent = texts.mapInArrow(_anchors(slices), _FOUND).repartition("part").sortWithinPartitions("part")
+    out, often, total = bytearray(1 << FILTER_BITS - 3), [np.zeros(0, _OFTEN)], 0
     size = 1 << PART_BITS - 3
-    for row in sent.mapInArrow(_repeated, "part long, bits binary").toLocalIterator():
+    for row in sent.mapInArrow(_repeated(slices, FREQUENT), _FOUND).toLocalIterator():
         out[row.part * size : (row.part + 1) * size] = row.bits
-    return bytes(out)
+        often.append(np.frombuffer(row.often, _OFTEN))
+        total += row.size
+    often = np.concatenate(often)
+    return bytes(out), often["bit"][often["n"] >= max(FREQUENT, total / slices)]
 
 
 # Sorted runs
@@ -315,7 +378,15 @@ def _filled(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([batch[f.name] if f.name in names else pa.nulls(batch.num_rows, f.type) for f in _ROW], schema=_ROW)
 
 
-def _runs(filter_bits, slices: int):
+def split(found: Records, often: np.ndarray) -> Iterator[Records]:
+    """The records, those marked ``often`` as single windows, a thousand records at a time."""
+    yield found.only(~often)
+    many = found.only(often)
+    for at in range(0, len(many.anchor), 1000):
+        yield many.only(slice(at, at + 1000)).windows()
+
+
+def _runs(anchors, slices: int):
     """A task's records as sorted runs for each slice, and the stretches that repeat within the task."""
 
     def over(found: pa.RecordBatch) -> pa.RecordBatch:
@@ -323,7 +394,7 @@ def _runs(filter_bits, slices: int):
         return _filled(found.append_column("slice", pa.array(found["doc"].to_numpy() % slices)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.frombuffer(filter_bits.value, np.uint8)
+        known, often = np.frombuffer(anchors.value[0], np.uint8), anchors.value[1]
         held, size = [], 0
 
         def sent():
@@ -346,17 +417,18 @@ def _runs(filter_bits, slices: int):
             for parts, rows, places in pieces(batch):
                 found = Records(parts)
                 bits = _bits(found.hash)
-                found.only((known[bits >> np.uint32(3)] >> (np.uint32(7) - (bits & np.uint32(7))) & 1).astype(bool))
-                info = np.zeros(len(found.anchor), _RECORD)
-                row = np.array(rows)[found.piece]
-                info["doc"], info["version"] = docs[row], versions[row]
-                info["anchor"] = found.anchor - found.begin[found.piece] + np.array(places)[found.piece]
-                info["least"], info["most"] = found.anchor - found.last, found.anchor - found.first
-                held.append((found.strings(), info, (found.hash % _U(slices)).astype(np.int64)))
-                size += len(info)
-                if size > RUN:
-                    yield from sent()
-                    held, size = [], 0
+                found = found.only((known[bits >> np.uint32(3)] >> (np.uint32(7) - (bits & np.uint32(7))) & 1).astype(bool))
+                for own in split(found, np.isin(_bits(found.hash), often)):
+                    info = np.zeros(len(own.anchor), _RECORD)
+                    row = np.array(rows)[own.piece]
+                    info["doc"], info["version"] = docs[row], versions[row]
+                    info["anchor"] = own.anchor - own.begin[own.piece] + np.array(places)[own.piece]
+                    info["least"], info["most"] = own.anchor - own.last, own.anchor - own.first
+                    held.append((own.strings(), info, (own.hash % _U(slices)).astype(np.int64)))
+                    size += len(info)
+                    if size > RUN:
+                        yield from sent()
+                        held, size = [], 0
         if size:
             yield from sent()
 
@@ -417,15 +489,19 @@ def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from done(rows)
 
 
+def sorted_runs(texts: DataFrame, slices: int) -> DataFrame:
+    """The records that may repeat, as packed runs for each slice, and the stretches found on the way."""
+    known = texts.sparkSession.sparkContext.broadcast(repeated_anchors(texts, slices))
+    return texts.mapInArrow(_runs(known, slices), _DDL)
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Stretches (doc, version, begin, end) that occur earlier, from rows (doc, version, text as binary).
 
     ``version`` tells apart texts with the same id; stretches may overlap.
     """
-    spark = texts.sparkSession
-    slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    known = spark.sparkContext.broadcast(repeated_anchors(texts))
-    runs = texts.mapInArrow(_runs(known, slices), _DDL).repartition("slice").sortWithinPartitions("slice")
+    slices = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = sorted_runs(texts, slices).repartition("slice").sortWithinPartitions("slice")
     return runs.mapInArrow(_decide, "doc long, version long, begin long, end long")
 
 
