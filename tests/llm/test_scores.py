@@ -107,6 +107,17 @@ def test_disguised_words_are_restored():
         assert scorer.text(text) < 0.2, text
 
 
+def test_spaced_words_are_told_apart():
+    # Made-up texts with mild insults.
+    rows = [(f"you {a}{b} {insult} {b} what a river", 1) for a in "abcdefghij" for b in "klmnop" for insult in ("idiot", "stupid", "git")]
+    rows += [(f"what a {a} town you {a}{b} green river tea idea", 0) for a in "abcdefghijklmnopq" for b in "klmnopqrstuv"]
+    scorer = toxicity.Scorer(*toxicity.learn(rows))
+    for text in ("what a s t u p i d idea", "y o u i d i o t", "y o u  s t u p 1 d  t o w n", "the g i t town"):
+        assert scorer.text(text) > 0.7, text
+    for text in ("w h a t a t o w n", "y o u", "a 1 2 3", "g r e e n t e a"):
+        assert scorer.text(text) < 0.2, text
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int")
     model = toxicity.fit(odd_docs, labels)
