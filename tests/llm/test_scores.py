@@ -78,6 +78,12 @@ def test_model_is_context_tree_weighting(spark):
         assert 0.3 < total <= 1.0001
 
 
+def test_scores_do_not_depend_on_what_is_sent(docs, monkeypatch):
+    whole = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    monkeypatch.setattr(language_model, "MODEL_STRINGS", 200)  # the others go through the join
+    assert {r.doc_id: r.score for r in language_model.score_texts(docs).collect()} == pytest.approx(whole, rel=1e-6)
+
+
 def test_likelihood_of_odd_rows(odd_docs, no_docs):
     rows = language_model.score_texts(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(r.score < 0 and r.base_score < 0 for r in rows)

@@ -12,9 +12,10 @@ lies in one task; the tree above has at most 2^16 contexts and is built from sum
 A second pass gives every counted string its final log-probability.
 
 **Scoring.** The strings' log-probabilities are sent to all tasks. Should they exceed
-``MODEL_STRINGS``, the rarest are left out. A string that was left out or never seen
-takes the probability that its context has left over, spread as the next shorter
-context says; the probabilities in a context therefore sum to one at most.
+``MODEL_STRINGS``, only the most frequent are sent, and a text's other strings are looked
+up where their subtree lies, so scores don't depend on what is sent. A string that was
+never seen takes the probability that its context has left over, spread as the next
+shorter context says; the probabilities in a context therefore sum to one at most.
 
 **Baseline.** A unigram model of words. Its most frequent words are sent to all tasks
 as well; the others are looked up by a join.
@@ -30,12 +31,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from varzea.llm.corpus import is_held_out, read_table, stored, utf8
 
 DEPTH = 5
 FOLDS, HELD_OUT_FOLD = 10, 0
-#: Entries of the model and of the word table that are sent to all tasks, at most.
+#: Strings of full depth and words that are sent to all tasks, at most; the others are looked up.
 MODEL_STRINGS, FREQUENT_WORDS = 4_000_000, 1_000_000
 #: Bytes of text that are worked on at once.
 BLOCK = 1 << 21
@@ -44,7 +47,7 @@ START, END = b"\0" * DEPTH, b"\xff"
 END_TOKEN = 0
 
 _U = np.uint64
-_FEW = 1 << 12  # counts from here on are not told apart when rare strings are left out
+_FEW = 1 << 12  # counts of words from here on are not told apart when the frequent ones are chosen
 
 
 # Counts by key, as sorted arrays
@@ -120,6 +123,20 @@ def word_key(word: bytes) -> int:
 _COUNTS = "kind string, slice long, keys binary, counts binary"
 
 
+def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
+    """The slice of each string, by its three latest context bytes."""
+    return _dealt(keys >> _U(24), slices)
+
+
+def _dealt(keys: np.ndarray, slices: int) -> np.ndarray:
+    return (keys * _U(0x9E3779B97F4A7C15) >> _U(33)) % _U(slices)
+
+
+def _size_class(counts: np.ndarray) -> np.ndarray:
+    """Counts in classes, 64 for each doubling: below ``_FEW`` for every count, and 0 for one."""
+    return (np.log2(counts) * 64).astype(np.int64)
+
+
 def _count(slices: int):
     """Rows of packed counts of a task's strings and words, one for each slice."""
 
@@ -145,7 +162,7 @@ def _count(slices: int):
         flush()
         for kind, tally in found.items():
             keys, counts = tally.total()
-            part = ((keys >> _U(24) if kind == "string" else keys) * _U(0x9E3779B97F4A7C15) >> _U(33)) % _U(slices)
+            part = slice_of(keys, slices) if kind == "string" else _dealt(keys, slices)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(slices + 1))
             for n in range(slices):
@@ -237,7 +254,7 @@ LOCAL = 3  # from this depth on a subtree lies in one task
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of each slice's subtrees by the node they hang from, and how many strings have each small count."""
+    """Sums of each slice's subtrees by the node they hang from, and how many strings are in each class of counts."""
     for batch in batches:
         for packed, numbers in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist()):
             keys, counts = np.frombuffer(packed, _U), np.frombuffer(numbers, np.int64)
@@ -246,7 +263,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 nodes, at = np.unique(_up(level.keys), return_inverse=True)
                 sums = [np.bincount(at, x, len(nodes)) for x in (level.zeros, level.ones, level.coded)]
                 yield pa.RecordBatch.from_arrays([pa.array(nodes.astype(np.int64)), *map(pa.array, sums)], names=["node", "zeros", "ones", "coded"])
-            few, strings_of = np.unique(np.minimum(counts, _FEW), return_counts=True)
+            few, strings_of = np.unique(_size_class(counts), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(-1 - few), *[pa.array(strings_of.astype(float))] * 3], names=["node", "zeros", "ones", "coded"])
 
 
@@ -283,29 +300,50 @@ def _tagged(keys: np.ndarray, depth: int) -> np.ndarray:
     return own | _U(depth + 1) << _U(56)
 
 
-def _probabilities(upper: tuple[np.ndarray, np.ndarray], least: int):
-    """Rows of packed log10 probabilities of the strings of every depth with a count of ``least`` or more."""
+def _by_depth(keys: np.ndarray, counts: np.ndarray, upper: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each depth the strings of a slice, their log10 probabilities and counts."""
+    nodes, table = upper
+    total = np.zeros((DEPTH + 1, len(keys)))
+    for bit in range(8):
+        levels = _levels(keys, counts, bit, LOCAL)
+        above = table[np.searchsorted(nodes, _up(levels[LOCAL].keys))]
+        low, _, _ = mix_down(levels, range(LOCAL, DEPTH + 1), above[:, LOCAL], above[:, LOCAL + 1])
+        node = levels[LOCAL].node
+        for depth in range(LOCAL + 1, DEPTH + 1):
+            node = node[levels[depth].node]
+        chosen = (keys >> _U(7 - bit) & _U(1)) == 1
+        for depth, one in enumerate([*(above[node, d] for d in range(LOCAL)), *low]):
+            total[depth] += np.log10(np.where(chosen, one, 1 - one))
+    for depth in range(DEPTH + 1):
+        own, first, of = np.unique(_tagged(keys, depth), return_index=True, return_inverse=True)
+        yield own, total[depth, first].astype(np.float32), np.bincount(of, counts)
+
+
+def _sent(upper: tuple[np.ndarray, np.ndarray], least: int):
+    """Packed strings to send to all tasks: all, or if ``least`` is not 0 the short ones and the full ones from that class of counts on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, table = upper
         for batch in batches:
             for packed, numbers in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist()):
-                keys, counts = np.frombuffer(packed, _U), np.frombuffer(numbers, np.int64)
-                total = np.zeros((DEPTH + 1, len(keys)))
-                for bit in range(8):
-                    levels = _levels(keys, counts, bit, LOCAL)
-                    above = table[np.searchsorted(nodes, _up(levels[LOCAL].keys))]
-                    low, _, _ = mix_down(levels, range(LOCAL, DEPTH + 1), above[:, LOCAL], above[:, LOCAL + 1])
-                    node = levels[LOCAL].node
-                    for depth in range(LOCAL + 1, DEPTH + 1):
-                        node = node[levels[depth].node]
-                    chosen = (keys >> _U(7 - bit) & _U(1)) == 1
-                    for depth, one in enumerate([*(above[node, d] for d in range(LOCAL)), *low]):
-                        total[depth] += np.log10(np.where(chosen, one, 1 - one))
-                for depth in range(DEPTH + 1):
-                    own, first, of = np.unique(_tagged(keys, depth), return_index=True, return_inverse=True)
-                    kept = np.bincount(of, counts) >= (least if depth >= LOCAL else 0)
-                    yield pa.RecordBatch.from_pylist([{"keys": own[kept].tobytes(), "scores": total[depth, first[kept]].astype(np.float32).tobytes()}])
+                found = _by_depth(np.frombuffer(packed, _U), np.frombuffer(numbers, np.int64), upper)
+                for depth, (keys, scores, counts) in enumerate(found):
+                    if least and depth >= LOCAL:
+                        kept = (_size_class(counts) >= least) & (depth == DEPTH)
+                        keys, scores = keys[kept], scores[kept]
+                    yield pa.RecordBatch.from_pylist([{"keys": keys.tobytes(), "scores": scores.tobytes()}])
+
+    return run
+
+
+def _whole_slices(upper: tuple[np.ndarray, np.ndarray]):
+    """The packed model of each slice's subtrees, with every string."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, packed, numbers in zip(*(batch[c].to_pylist() for c in ("slice", "keys", "counts"))):
+                found = list(_by_depth(np.frombuffer(packed, _U), np.frombuffer(numbers, np.int64), upper))[LOCAL:]
+                keys, scores = with_escapes(np.concatenate([k for k, _, _ in found]), np.concatenate([x for _, x, _ in found]))
+                yield pa.RecordBatch.from_pylist([{"slice": part, "query": False, "keys": keys.tobytes(), "data": scores.tobytes()}])
 
     return run
 
@@ -383,21 +421,60 @@ def _arrow(rows: DataFrame) -> dict[str, np.ndarray]:
     return {c: table[c].to_numpy() for c in table.column_names}
 
 
-def train(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The model's keys and scores from the packed counts of strings."""
+def upper_part(counts: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray] | None, int]:
+    """The tree above the subtrees, and the least class of counts to send, 0 if all strings are."""
     packed = counts.where("kind = 'string'").select("keys", "counts")
     sums = _arrow(packed.mapInArrow(_subtrees, "node long, zeros double, ones double, coded double").groupBy("node").agg(
         *[F.sum(c).alias(c) for c in ("zeros", "ones", "coded")]).orderBy("node"))
     below = sums["node"] < 0
     if below.all():
-        return np.zeros(0, _U), np.zeros(0, np.float32)
+        return None, 0
     few = np.zeros(_FEW + 1)
     few[-1 - sums["node"][below]] = sums["zeros"][below]
     nodes = sums["node"][~below].astype(_U)
-    upper = nodes, upper_tree(nodes, *(sums[c][~below] for c in ("zeros", "ones", "coded")))
-    found = packed.mapInArrow(_probabilities(upper, _least(few, MODEL_STRINGS)), "keys binary, scores binary").toArrow()
+    return (nodes, upper_tree(nodes, *(sums[c][~below] for c in ("zeros", "ones", "coded")))), _least(few, MODEL_STRINGS)
+
+
+def train(counts: DataFrame, part: tuple | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and scores of the model that is sent to all tasks, from the packed counts of strings."""
+    upper, least = part or upper_part(counts)
+    if upper is None:
+        return np.zeros(0, _U), np.zeros(0, np.float32)
+    found = counts.where("kind = 'string'").select("keys", "counts").mapInArrow(_sent(upper, least), "keys binary, scores binary").toArrow()
     keys = np.frombuffer(b"".join(found["keys"].to_pylist()), _U)
-    return with_escapes(keys, np.frombuffer(b"".join(found["scores"].to_pylist()), np.float32))
+    scores = np.frombuffer(b"".join(found["scores"].to_pylist()), np.float32)
+    if not least:
+        return with_escapes(keys, scores)
+    full = keys >> _U(56) == DEPTH + 1
+    short = with_escapes(keys[~full], scores[~full])
+    return np.append(short[0], keys[full]), np.append(short[1], scores[full])
+
+
+_LOOKED_UP = "slice long, query boolean, keys binary, data binary"
+
+
+def look_up(counts: DataFrame, upper: tuple, sent, queries: DataFrame) -> DataFrame:
+    """Sums of scores (row, rest) of strings that were not sent, from packed rows (slice, query, keys, data); data has each string's row."""
+    models = counts.where("kind = 'string'").select("slice", "keys", "counts").mapInArrow(_whole_slices(upper), _LOOKED_UP)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, scores = sent.value[:2]
+        short = (keys & ~_ESCAPE) >> np.where(keys & _ESCAPE, _U(48), _U(56)) != DEPTH + 1
+        short = keys[short], scores[short]
+        at, model = None, None
+        for batch in batches:
+            for part, query, packed, data in zip(*(batch[c].to_pylist() for c in ("slice", "query", "keys", "data"))):
+                own = np.frombuffer(packed, _U)
+                if part != at:
+                    none = np.zeros(0, _U), np.zeros(0, np.float32)
+                    found = none if query else (own, np.frombuffer(data, np.float32))
+                    at, model = part, Model(np.append(short[0], found[0]), np.append(short[1], found[1]))
+                if query:
+                    rows, of = np.unique(np.frombuffer(data, np.int64), return_inverse=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(of, model.score(own)))], names=["row", "rest"])
+
+    both = models.union(queries).repartition("slice").sortWithinPartitions("slice", "query")
+    return both.mapInArrow(run, "row long, rest double").groupBy("row").agg(F.sum("rest").alias("rest"))
 
 
 def _least(few: np.ndarray, most: int) -> int:
@@ -452,7 +529,9 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.col(doc_id).alias("doc_id"), is_held_out(doc_id, FOLDS, HELD_OUT_FOLD).alias("held_out"), utf8(text).alias("text"))
     counts = corpus_counts(rows.where("not held_out"))
     frequent, others = word_table(counts)
-    sent = spark.sparkContext.broadcast((*train(counts), frequent))
+    upper, least = upper_part(counts)
+    sent = spark.sparkContext.broadcast((*train(counts, (upper, least)), frequent))
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, scores, words = sent.value
@@ -474,7 +553,13 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             texts = batch["text"].to_pylist()
             score = np.zeros(len(texts))
             for pieces, owners in blocks(texts):
-                parts = model.score(strings(pieces))
+                if least:
+                    own = strings(pieces)
+                    parts, found = model.find(_tagged(own, DEPTH))
+                    parts = np.where(found, parts, 0).astype(float)
+                    yield from others_of(own[~found], np.repeat(batch["row"].to_numpy()[owners], [len(p) - DEPTH for p in pieces])[~found])
+                else:
+                    parts = model.score(strings(pieces))
                 starts = np.cumsum([0, *(len(p) - DEPTH for p in pieces[:-1])])
                 np.add.at(score, owners, np.add.reduceat(parts, starts))
             tokens, sums, rare = [], [], []
@@ -489,12 +574,32 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                 tokens.append(len(values))
                 sums.append(sum(v for v in values if type(v) is float))
                 rare.append(looked_up)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], pa.array(tokens, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.int64())), pa.array(score)],
-                names=["doc_id", "held_out", "n_tokens", "known", "rare", "score"])
-
-    kind = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, known double, rare array<long>, score double"
-    scored = stored(rows.mapInArrow(run, kind).withColumn("row", F.monotonically_increasing_id()), "lm-scores")
+            yield filled({"row": batch["row"], "doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": pa.array(tokens, pa.int64()),
+                          "known": pa.array(sums, pa.float64()), "rare": pa.array(rare, pa.list_(pa.int64())), "score": pa.array(score)})
+
+    def others_of(keys: np.ndarray, owners: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Strings to look up, with their texts' rows, packed by slice."""
+        part = slice_of(keys, slices).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        keys, owners, part = keys[order], owners[order], part[order]
+        own, first = np.unique(part, return_index=True)
+        cuts = [*first.tolist(), len(part)]
+        packed = [[x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for x in (keys, owners)]
+        yield filled({"slice": pa.array(own), "keys": pa.array(packed[0], pa.binary()), "data": pa.array(packed[1], pa.binary())})
+
+    kind = StructType.fromDDL(f"row long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, known double, "
+                              "rare array<long>, score double, slice long, keys binary, data binary")
+    fields = to_arrow_schema(kind)
+
+    def filled(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(size, f.type) for f in fields], names=fields.names)
+
+    found = stored(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(run, kind), "lm-scores")
+    scored = found.where("slice is null").drop("slice", "keys", "data")
+    if least:
+        rest = look_up(counts, upper, sent, found.where("slice is not null").select("slice", F.lit(True).alias("query"), "keys", "data"))
+        scored = scored.join(rest, "row", "left").withColumn("score", F.col("score") + F.coalesce("rest", F.lit(0.0)))
     looked_up = (
         scored.select("row", F.explode("rare").alias("key")).join(others, "key", "left").groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_sum"), F.count("n").alias("rare_known"))
