@@ -49,7 +49,7 @@ def frames(spark):
     return said, spark.createDataFrame(rows, SCHEMA).repartition(4), spark.createDataFrame([(c,) for c in said], "conv_id long")
 
 
-@pytest.mark.parametrize("part_turns", [5, 10_000])
+@pytest.mark.parametrize("part_turns", [5, 2_000])
 def test_equals_plain_prefixes(frames, part_turns):
     said, turns, conversations = frames
     got = [tuple(r) for r in prefix_trie(turns, conversations, part_turns).collect()]

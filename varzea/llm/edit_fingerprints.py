@@ -42,6 +42,8 @@ GROUP = 10_000
 KINDS = 62
 #: Steps after which the random bits start over.
 PERIOD = 1 << 16
+#: Characters that are walked together, at about 20 bytes of memory each.
+BLOCK = 1 << 22
 #: Steps after which finished texts are put aside.
 CHECK_EVERY = 128
 
@@ -64,7 +66,20 @@ def draws() -> tuple[np.ndarray, dict[int, list[tuple[int, int]]]]:
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
-    """One row of ``WALKS * SAMPLES`` bytes per text; zeros for an empty text."""
+    """One row of ``WALKS * SAMPLES`` bytes per text; zeros for an empty text.
+
+    Texts of like length walk together, up to ``BLOCK`` characters (or one longer text) at a time.
+    """
+    out = np.zeros((len(texts), WALKS * SAMPLES), np.uint8)
+    length = np.array([len(t) for t in texts], np.int64)
+    order = np.argsort(length, kind="stable")
+    block = np.cumsum(length[order]) // BLOCK
+    for rows in np.split(order, np.flatnonzero(np.diff(block)) + 1):
+        out[rows] = _walk([texts[i] for i in rows])
+    return out
+
+
+def _walk(texts: list[str]) -> np.ndarray:
     bits, notes = draws()
     out = np.zeros((len(texts), WALKS * SAMPLES), np.uint8)
     length = np.array([len(t) for t in texts], np.int64)

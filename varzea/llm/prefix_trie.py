@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from varzea.llm.corpus import stored
 
 #: Parts of the trie that pass no more turns than this are finished inside one task.
-PART_TURNS = 10_000
+PART_TURNS = 2_000
 #: Ids of conversations that are written into one string before a node's digest is taken.
 ID_BLOCK = 4096
 ROOT = "root"
@@ -180,10 +180,10 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, part_t
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.min("parent").alias("parent"),
         F.max("chars").alias("chars"), F.sum("left").alias("turns")), "trie-found")
     children = found.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    nodes = stored(found.join(children, "node", "left").na.fill(0, ["n_children"]), "trie-nodes")
+    nodes = stored(found.join(children, "node", "left").na.fill(0, ["n_children"]).withColumn("part", F.lit(ROOT)), "trie-nodes")
 
     parts = nodes.select(
-        F.lit(ROOT).alias("part"), "node", "parent", "conv_id", "depth", "turns",
+        "part", "node", "parent", "conv_id", "depth", "turns",
         (F.col("n_children") == 0).cast("long").alias("leaves"), (F.col("chars") * (F.col("n_convs") - 1)).alias("saved"),
         F.lit(0).cast("long").alias("more_leaves"), F.lit(0).cast("long").alias("more_saved"))
     while (cut := cut_large_parts(parts, paths, part_turns)) is not None:
