@@ -6,11 +6,9 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -47,34 +45,3 @@ def spark():
     session.sparkContext.setCheckpointDir(os.path.join(work, "rdd-checkpoints"))
     yield session
     session.stop()
-
-
-def duck(data_dir: str, names=("results_feed", "fixtures_feed", "stats_feed")):
-    con = duckdb.connect()
-    for n in names:
-        con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{data_dir}/{n}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(spark_df, con, sql: str):
-    got = rows_of_spark(spark_df)
-    want = rows_of_duck(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diffs, diffs[:3]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import assert_same_rows, duck
+from same_rows import assert_same_rows, duck
 from varzea.operators import reference_sql as ref
 from varzea.plans import gold as G
 from varzea.plans import reports as R

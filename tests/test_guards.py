@@ -1,4 +1,4 @@
-"""Loads that must stop, logs that outlive a changed setting, and reports on small made-up tables."""
+"""Loads that must stop, and reports on small made-up tables."""
 
 from __future__ import annotations
 
@@ -6,26 +6,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from varzea.operators import extract, reports
 from varzea.plans import audit
 from varzea.sources import store
-from varzea.streaming.feeds import BUCKETS_CONF, UpsertLog
-
-
-def test_log_keeps_its_buckets(spark, tmp_path):
-    schema = StructType([StructField("id", StringType()), StructField("n", LongType())])
-    rows = spark.range(100).select(F.col("id").cast("string").alias("id"), F.col("id").alias("n"))
-    UpsertLog(str(tmp_path / "log"), ["id"], "n").write(rows, 0)
-    spark.conf.set(BUCKETS_CONF, "64")
-    try:
-        log = UpsertLog(str(tmp_path / "log"), ["id"], "n")
-        assert log.current(spark, schema, rows.select("id")).count() == 100
-        log.write(rows.withColumn("n", F.col("n") + 1), 1)
-        assert log.current(spark, schema, rows.select("id")).agg(F.min("n")).first()[0] == 1
-    finally:
-        spark.conf.unset(BUCKETS_CONF)
 
 
 def test_unfinished_version_is_not_current(spark, tmp_path):

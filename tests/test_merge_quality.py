@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from same_rows import assert_same_rows, duck
 from varzea.operators import audit, merge, quality
 from varzea.operators import reference_sql as ref
 from varzea.plans import audit as plans

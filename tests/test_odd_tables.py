@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from same_rows import assert_same_rows, duck
 from varzea.operators import reference_sql as ref
 from varzea.plans import audit, gold, reports
 

@@ -10,7 +10,7 @@ import json
 import os
 import tempfile
 
-from pyspark.sql.types import StructType
+import pytest
 
 from varzea.operators import gold, layers
 from varzea.streaming import feeds as S
@@ -143,19 +143,13 @@ def test_standings_survive_a_stop_between_writes(spark, monkeypatch):
     S.stream_gold(spark, land, *args)
     moved = _result("A_vs_B_05/01/2025", "A", "B", "1", "0", "2025-01-07T06:00:00") | {"campeonato": "Outra Liga"}
     _land(land["results"], "r2.json", [moved])
-    write = S.UpsertLog.write
 
-    def stopping(log, df, number):
-        if "standings" in log.path:
-            raise RuntimeError("stopped")
-        write(log, df, number)
+    def stopping(df, folder):
+        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(S.UpsertLog, "write", stopping)
-    try:
+    monkeypatch.setattr(S, "replace_table", stopping)
+    with pytest.raises(Exception, match="stopped"):
         S.stream_gold(spark, land, *args)
-        raise AssertionError("the run should have stopped")
-    except Exception as err:
-        assert "stopped" in str(err)
     monkeypatch.undo()
     store = S.stream_gold(spark, land, *args)
     assert {(r["team"], r["championship"]) for r in store.standings_view(spark).collect()} == {
@@ -175,17 +169,37 @@ def test_unfinished_batches_are_not_read(spark, tmp_path):
     assert spark.read.parquet(*finished_folders(spark, base, "batch=")).count() == 3
 
 
-def test_compacted_logs_keep_the_latest_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
-    schema = StructType.fromDDL("k string, version bigint, v string")
-    log, whole = (S.UpsertLog(str(tmp_path / name), ["k"], "version", buckets=2) for name in ("log", "whole"))
-    for number in range(7):
-        rows = spark.createDataFrame([("a", number, f"a{number}"), (f"k{number % 3}", -number, str(number))], schema)
-        for each in (log, whole):
-            each.write(rows, number)
-        log.compact(spark, schema)
-        log.write(rows, number)  # a replay after the summary
-        assert _rows(log.current(spark, schema)) == _rows(whole.current(spark, schema))
-        assert len(S._batches_to_read(spark, log.path)) <= 3
-    only = spark.createDataFrame([("k1",)], "k string")
-    assert _rows(log.current(spark, schema, only)) == _rows(whole.current(spark, schema, only)) != []
+def test_standings_need_no_stored_match(spark):
+    """Corrections, a changed team name and late statistics reach the standings while the match table is out of reach."""
+    root = tempfile.mkdtemp(prefix="stream-signed-")
+    land = {f: os.path.join(root, "landing", f) for f in ("results", "statistics")}
+    args = (os.path.join(root, "tables"), os.path.join(root, "ckpt"))
+    first = [_result(f"m{n}", "A", "BC"[n % 2], str(n), "1", "2025-01-06T06:00:00") for n in range(6)]
+    _land(land["results"], "r1.json", first)
+    _land(land["statistics"], "s1.json", [_stats(f"m{n}", f"0.{n}", "1.1", "2025-01-06T07:00:00") for n in range(3)])
+    store = S.stream_gold(spark, land, *args)
+    os.rename(store.matches, f"{store.matches}-away")
+    _land(land["results"], "r2.json", [
+        _result("m1", "A", "C", "0", "3", "2025-01-08T06:00:00"), _result("m2", "A2", "B", "2", "1", "2025-01-08T06:00:00"),
+        _result("m3", "A", "C", "9", "9", "2025-01-01T06:00:00")])  # the last one landed before what is known
+    _land(land["statistics"], "s2.json", [_stats("m1", "0.7", "-", "2025-01-09T06:00:00"), _stats("m5", "2.25", "0.05", "2025-01-09T06:00:00")])
+    S.stream_gold(spark, land, *args)
+
+    def landed(feed):
+        return spark.read.schema(S.landed_schema(feed)).json(land[feed])
+
+    lay = layers.silver_layers(landed("results"), spark.createDataFrame([], S.landed_schema("calendar")), landed("statistics"))
+    want = gold.team_performance(gold.matches_complete(lay["silver_finished_matches"], lay["typed_statistics"], lay["silver_calendar"]))
+    assert store.standings_view(spark).columns == want.columns and _rows(store.standings_view(spark)) == _rows(want)
+    assert spark.read.parquet(store.matches).count() == 3  # only what changed was written
+
+
+def test_replayed_batch_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="stream-replay-")
+    row = ["2025-01-06 06:00:00", *(_result("m1", "A", "B", "2", "1", "")[f] for f in S._row_fields("results")[1:-1]), "b"]
+    changed = spark.createDataFrame([("m1", None, None, None, json.dumps(row), None, None)], f"id string, {S.VERSIONS}")
+    store = S.MatchStore(root)
+    for batch_id in (0, 0, 1, 1):
+        store.apply(changed if batch_id == 0 else changed.limit(0), batch_id)
+    assert store.matches_view(spark).count() == 1
+    assert {r.team: r.total_points for r in store.standings_view(spark).collect()} == {"A": 3, "B": 0}

@@ -77,13 +77,7 @@ def write_once(df: DataFrame, folder: str, name: str, partition_by: list[str] |
         write_table(df, f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}", partition_by)
 
 
-def kept_number(spark: SparkSession, folder: str, name: str, first: int) -> int:
-    """The number that ``folder`` was begun with; ``first`` if it has none yet, which is then kept.
-
-    It is the name of an empty folder inside, which table readers skip.
-    """
-    kept = [int(n.rsplit("-", 1)[1]) for n in _folders(spark, folder, f"_{name}-", finished=False)]
-    if not kept:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"_{name}-{first}")
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
-    return min(kept, default=first)
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has succeeded."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)

@@ -6,28 +6,29 @@ them. Every job keeps its progress in a checkpoint and runs with
 committed batch and stops, so a scheduled run resumes exactly where committed
 progress ends and a run with no new files adds nothing.
 
-Corrections by key are kept as *upsert logs*: each micro-batch writes its rows
-(with their ordering column) once to a numbered folder (a replayed batch finds its
-committed output and writes nothing, and what a stopped attempt left is never read),
-and readers take the latest row per key across the log. Micro-batch boundaries
-therefore never change the result, and a micro-batch writes only its own rows
-instead of rewriting the table.
+The latest row of every match key lives in Spark's own state store, so a
+micro-batch compares new rows with the state of their keys only. What changed is
+appended to plain Parquet tables (:func:`append_changes`), whose readers take the
+newest row per key. A replayed batch appends the same rows again, which changes
+nothing for readers.
 """
 
 from __future__ import annotations
 
-import uuid
+import json
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from varzea.operators import gold, layers
+from varzea.operators import gold, layers, standings
 from varzea.operators.layers import pick_per_key
 from varzea.operators.merge import by_keys
 from varzea.registry import CALENDAR_FIELDS, RESULT_FIELDS, statistics_fields
-from varzea.session import work_root
-from varzea.sources.store import finished_folders, kept_number, next_number, write_once, write_table
+from varzea.sources.store import current_table, finished_folders, has_files, replace_table, write_once
 
 FEED_FIELDS = {
     "results": RESULT_FIELDS,
@@ -78,254 +79,157 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir)
 
 
-# --------------------------------------------------------------- upsert logs
+# --------------------------------------------------------------- tables of changes
 
-# Hash buckets of a new upsert log; size them to the data with the session setting
-# ``varzea.streaming.logBuckets`` (more buckets prune more, but write more files).
-# A log keeps the number it was begun with, so a later change of the setting is harmless.
-LOG_BUCKETS = 8
-BUCKETS_CONF = "varzea.streaming.logBuckets"
-# A log is summed up in one folder whenever this many micro-batches have been added.
-COMPACT_EVERY = 50
-_SUMMARY = "-all-"
+def append_changes(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append the rows that micro-batch ``batch_id`` changed to the table at ``path``."""
+    df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
 
-def _batches_to_read(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the committed micro-batches under ``path``; the latest summary stands for those up to its own."""
-    folders = finished_folders(spark, path, "batch=")
-    summaries = [f for f in folders if _SUMMARY in f.rsplit("/", 1)[1]]
-    if not summaries:
-        return folders
-    covered = summaries[-1].rsplit(_SUMMARY, 1)[0]
-    return [summaries[-1], *(f for f in folders if f.rsplit("-", 1)[0] > covered and _SUMMARY not in f.rsplit("/", 1)[1])]
+def newest_rows(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
+    """The row that the last micro-batch left for each ``key``; empty before the first one."""
+    full = StructType([*schema.fields, StructField("_batch", LongType(), True)])
+    if not has_files(spark, path):
+        return spark.createDataFrame([], schema)
+    return pick_per_key(spark.read.schema(full).parquet(path), key, "_batch").drop("_batch")
 
 
-def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of all committed micro-batches under ``path``."""
-    folders = _batches_to_read(spark, path)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
-
-
-class UpsertLog:
-    """Rows keyed by ``keys``; the row with the greatest ``order`` wins.
-
-    Each micro-batch writes its rows to a folder of its own, partitioned by a
-    hash bucket of the key, so a reader interested in a few keys scans only
-    their buckets."""
-
-    def __init__(self, path: str, keys: list[str], order: str, buckets: int | None = None):
-        self.path = path.rstrip("/")
-        self.keys = keys
-        self.order = order
-        self.new_buckets = buckets
-
-    def _bucket(self, spark: SparkSession) -> Column:
-        wanted = self.new_buckets or int(spark.conf.get(BUCKETS_CONF, str(LOG_BUCKETS)))
-        buckets = kept_number(spark, self.path, "buckets", wanted)
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
-
-    def write(self, df: DataFrame, number: int) -> None:
-        """Record the micro-batch ``number``, unless it has been recorded."""
-        write_once(df.withColumn("_bucket", self._bucket(df.sparkSession)), self.path, f"batch={number:012d}",
-                   partition_by=["_bucket"])
-
-    def compact(self, spark: SparkSession, schema: StructType) -> None:
-        """Write the latest row of every key to a folder of its own once enough micro-batches have been added.
-
-        Readers then pass over what it covers. A summary that is not finished is never read."""
-        folders = _batches_to_read(spark, self.path)
-        if len(folders) > COMPACT_EVERY:
-            latest = folders[-1].rsplit("-", 1)[0]
-            rows = self.current(spark, schema).withColumn("_bucket", self._bucket(spark))
-            write_table(rows, f"{latest}{_SUMMARY}{uuid.uuid4().hex[:8]}", ["_bucket"])
-
-    def rows(self, spark: SparkSession, schema: StructType, only: DataFrame | None = None) -> DataFrame:
-        """Every recorded row; with ``only`` (a frame of key columns), just those of
-        its keys: their buckets prune the scan (at most as many values as there
-        are buckets reach the Spark driver)."""
-        full = StructType(list(schema.fields) + [StructField("_bucket", IntegerType(), True)])
-        rows = _read_batches(spark, self.path, full)
-        if only is not None:
-            keys = only.select(*self.keys).distinct()
-            wanted = [r[0] for r in keys.select(self._bucket(spark).alias("b")).distinct().collect()]
-            rows = by_keys(rows.where(F.col("_bucket").isin(*wanted)), keys, self.keys, "left_semi")
-        return rows.select(*schema.fieldNames())
-
-    def current(self, spark: SparkSession, schema: StructType, only: DataFrame | None = None) -> DataFrame:
-        """Latest row per key, of the keys in ``only`` if given."""
-        return pick_per_key(self.rows(spark, schema, only), self.keys, self.order, latest=True)
-
-
-def _versioned(df: DataFrame, version: int, deleted: bool | Column = False) -> DataFrame:
-    gone = deleted if isinstance(deleted, Column) else F.lit(deleted)
-    return df.withColumn("_deleted", gone).withColumn("_version", F.lit(version).cast("long"))
-
-
-def _versioned_schema(df: DataFrame) -> StructType:
-    """The columns of ``df`` with those that :func:`_versioned` adds."""
-    return _versioned(df, 0).schema
-
-
-def _present(df: DataFrame) -> DataFrame:
-    return df.where(~F.col("_deleted")).drop("_version", "_deleted")
-
-
-class FeedLayers:
-    """Stored bronze and silver tables of one feed under ``root``.
-
-    Bronze holds the landed rows. Silver holds, per micro-batch, the typed rows of
-    the keys it touched; a key whose latest row silver leaves out is recorded as
-    deleted."""
-
-    def __init__(self, root: str, feed: str):
-        self.root = root.rstrip("/")
-        self.feed = feed
-        self.bronze_log = UpsertLog(f"{self.root}/{feed}/bronze", ["id"], "landed_at")
-        self.silver_log = UpsertLog(f"{self.root}/{feed}/silver", ["match_id"], "_version")
-        self._schema = None
-
-    def _typed(self, bronze: DataFrame) -> DataFrame:
-        if self.feed == "results":
-            return layers.silver_finished_matches(layers.bronze_results(bronze))
-        if self.feed == "calendar":
-            return layers.silver_calendar(layers.bronze_calendar(bronze))
-        return layers.type_statistics(layers.silver_statistics(layers.bronze_statistics(bronze)))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record one micro-batch in both tables; returns the ids it touched."""
-        spark = batch.sparkSession
-        landed = landed_schema(self.feed)
-        rows = pick_per_key(batch.select(*landed.fieldNames()), "id", "landed_at", latest=True)
-        self.bronze_log.write(rows, batch_id)
-        ids = rows.select("id")
-        typed = self._typed(self.bronze_log.current(spark, landed, ids)).withColumn("_typed", F.lit(True))
-        touched = ids.select(F.col("id").alias("_id")).distinct()
-        kept = touched.join(typed, F.col("_id").eqNullSafe(F.col("match_id")), "left").withColumn("match_id", F.col("_id"))
-        silver = _versioned(kept, batch_id, F.col("_typed").isNull())
-        self.silver_log.write(silver.select(*self.silver_schema(spark).fieldNames()), batch_id)
-        self.bronze_log.compact(spark, landed)
-        self.silver_log.compact(spark, self.silver_schema(spark))
-        return ids
-
-    def silver_schema(self, spark: SparkSession) -> StructType:
-        if self._schema is None:
-            self._schema = _versioned_schema(self._typed(spark.createDataFrame([], landed_schema(self.feed))))
-        return self._schema
-
-    def silver(self, spark: SparkSession, ids: DataFrame | None = None) -> DataFrame:
-        """Current silver rows (of the ``ids`` given, if any)."""
-        keys = None if ids is None else ids.select(F.col("id").alias("match_id"))
-        return _present(self.silver_log.current(spark, self.silver_schema(spark), keys))
+# --------------------------------------------------------------- silver tables
+
+def _typed(feed: str, landed: DataFrame) -> DataFrame:
+    """Silver rows of landed rows of ``feed``."""
+    if feed == "results":
+        return layers.silver_finished_matches(layers.bronze_results(landed))
+    if feed == "calendar":
+        return layers.silver_calendar(layers.bronze_calendar(landed))
+    return layers.type_statistics(layers.silver_statistics(layers.bronze_statistics(landed)))
 
 
 def stream_silver(spark: SparkSession, feed: str, landing_dir: str, root: str, checkpoint: str,
                   max_files: int | None = None) -> DataFrame:
     """Carry newly landed rows of ``feed`` through bronze to silver; returns the
-    current silver table. Later-landed rows replace earlier ones by match key."""
-    store = FeedLayers(root, feed)
+    current silver table. Later-landed rows replace earlier ones by match key.
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id)
+    The stream's state holds the latest landed row per key; a micro-batch hands on the keys it
+    changed. A key whose latest row silver leaves out is stored as gone.
+    """
+    bronze, silver = f"{root.rstrip('/')}/{feed}/bronze", f"{root.rstrip('/')}/{feed}/silver"
+    schema = landed_schema(feed)
+    empty = _typed(feed, spark.createDataFrame([], schema)).withColumn("_gone", F.lit(False))
 
-    stream = _read_landing(spark, landing_dir, landed_schema(feed), max_files)
-    _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
-    return store.silver(spark)
+    def each_batch(changed: DataFrame, batch_id: int) -> None:
+        append_changes(changed, bronze, batch_id)
+        landed = changed.sparkSession.read.schema(StructType([*schema.fields, StructField("_batch", LongType(), True)])).parquet(
+            bronze).where(F.col("_batch") == batch_id).drop("_batch").distinct()
+        typed = _typed(feed, landed).withColumn("_gone", F.lit(False))
+        gone = by_keys(landed.select(F.col("id").alias("match_id")), typed, ["match_id"], "left_anti").withColumn("_gone", F.lit(True))
+        append_changes(typed.unionByName(gone, allowMissingColumns=True), silver, batch_id)
+
+    latest = pick_per_key(_read_landing(spark, landing_dir, schema, max_files), "id", "landed_at")
+    _run(latest.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint)
+    return newest_rows(spark, silver, empty.schema, "match_id").where("not _gone").drop("_gone")
 
 
 # --------------------------------------------------------------- gold upkeep
 
+FEED_ORDER = ("results", "statistics", "calendar")
+VERSIONS = ", ".join(f"{when}_{feed} string" for when in ("before", "after") for feed in FEED_ORDER)
+
+
+def _row_fields(feed: str) -> list[str]:
+    """Fields of a landed row in the order in which rows of one key compare."""
+    return ["landed_at", *(f for f in landed_schema(feed).fieldNames() if f != "landed_at")]
+
+
+def _order_of(row: str) -> list[tuple[bool, str]]:
+    """A landed row, kept as a JSON array, as Spark orders structs: value by value, nulls first."""
+    return [(value is not None, value or "") for value in json.loads(row)]
+
+
+def _latest_sightings(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep each feed's latest row of one match; give them as they were and as they are now, if any has changed."""
+    before = tuple(state.get) if state.exists else (None,) * len(FEED_ORDER)
+    after = list(before)
+    for rows in chunks:
+        for feed, row in zip(rows["feed"], rows["row"]):
+            at = FEED_ORDER.index(feed)
+            if after[at] is None or _order_of(row) > _order_of(after[at]):
+                after[at] = row
+    if tuple(after) != before:
+        state.update(tuple(after))
+        yield pd.DataFrame([[*key, *before, *after]], columns=["id", *(v.split()[0] for v in VERSIONS.split(", "))])
+
+
+def _landed_rows(changed: DataFrame, when: str, feed: str) -> DataFrame:
+    """The rows of ``feed`` held in ``changed`` before or after the change, as they landed."""
+    schema = landed_schema(feed)
+    values = changed.select(F.from_json(f"{when}_{feed}", "array<string>").alias("v")).where("v is not null")
+    return values.select(*[F.col("v")[i].cast(schema[n].dataType).alias(n) for i, n in enumerate(_row_fields(feed))])
+
+
+def _matches(changed: DataFrame, when: str) -> DataFrame:
+    """Match-table rows of the changed matches before or after the change."""
+    typed = {feed: _typed(feed, _landed_rows(changed, when, feed)) for feed in FEED_ORDER}
+    return gold.matches_complete(typed["results"], typed["statistics"], typed["calendar"])
+
+
 class MatchStore:
-    """The stored match table and team standings, kept current from the three
-    feed logs. Each micro-batch recomputes only the matches whose keys it
-    touched, then only the standings groups those matches belong to (before
-    and after the change)."""
+    """The stored match table and team standings, kept current from the three feeds.
+
+    A micro-batch gets each changed match as it was and as it is. The match table takes the
+    new row; the standings subtract what the old row had added and add the new one's
+    share. Neither the match table nor earlier landed rows are read for that.
+    """
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.feeds = {f: FeedLayers(self.root, f) for f in FEED_FIELDS}
-        self.matches = UpsertLog(f"{self.root}/gold/matches_log", ["match_id"], "_version")
-        self.standings = UpsertLog(
-            f"{self.root}/gold/standings_log", ["team", "championship", "season", "country"], "_version"
-        )
-        self._match_schema = None
-        self._standing_schema = None
-
-    def matches_view(self, spark: SparkSession, match_ids: DataFrame | None = None) -> DataFrame:
-        """Current match table (of the ``match_ids`` given, if any)."""
-        return _present(self.matches.current(spark, self._schema_of_matches(spark), match_ids))
+        self.matches = f"{root.rstrip('/')}/gold/matches"
+        self.standings = f"{root.rstrip('/')}/gold/standings"
+
+    def matches_view(self, spark: SparkSession) -> DataFrame:
+        """Current match table."""
+        schema = _matches(spark.createDataFrame([], f"id string, {VERSIONS}"), "after").schema
+        return newest_rows(spark, self.matches, schema, "match_id")
 
     def standings_view(self, spark: SparkSession) -> DataFrame:
-        return _present(self.standings.current(spark, self._schema_of_standings(spark)))
-
-    def _schema_of_matches(self, spark: SparkSession) -> StructType:
-        if self._match_schema is None:
-            empty = {f: _present(spark.createDataFrame([], layer.silver_schema(spark))) for f, layer in self.feeds.items()}
-            self._match_schema = _versioned_schema(
-                gold.matches_complete(empty["results"], empty["statistics"], empty["calendar"]))
-        return self._match_schema
-
-    def _schema_of_standings(self, spark: SparkSession) -> StructType:
-        if self._standing_schema is None:
-            empty = spark.createDataFrame([], self._schema_of_matches(spark))
-            self._standing_schema = _versioned_schema(gold.team_performance(empty))
-        return self._standing_schema
-
-    def apply(self, spark: SparkSession, feed: str, batch: DataFrame, batch_id: int) -> None:
-        """Record one micro-batch of ``feed`` and bring the touched matches and
-        standings groups up to date.
-
-        Every read is restricted to the touched keys before the latest-row pick,
-        so a micro-batch shuffles rows of its own matches and groups only. A
-        batch replayed after a stop gets a new version, counted from the stored
-        ones, and recomputes what the stopped attempt had begun."""
-        groups = ["team", "championship", "season", "country"]
-        work_root(spark)
-        version = max(next_number(spark, log.path, "batch=") for log in (self.matches, self.standings))
-        ids = self.feeds[feed].apply(batch, batch_id).distinct().checkpoint()
-        match_ids = ids.select(F.col("id").alias("match_id"))
-        # Groups in any stored version of the touched matches: a stopped attempt may
-        # have stored the new rows of matches whose old groups still count them.
-        before = self.matches.rows(spark, self._schema_of_matches(spark), match_ids)
-        groups_before = gold.team_sides(before, ()).select(*groups).distinct().checkpoint()
-        after = gold.matches_complete(*(self.feeds[f].silver(spark, ids) for f in ("results", "statistics", "calendar")))
-        self.matches.write(_versioned(after, version), version)
-
-        groups_after = gold.team_sides(self.matches_view(spark, match_ids), ()).select(*groups)
-        touched = groups_before.unionByName(groups_after).distinct().checkpoint()
-        # Matches that ever sat in a touched group, then their current rows.
-        history = self.matches.rows(spark, self._schema_of_matches(spark))
-        candidates = by_keys(gold.team_sides(history, ()), touched, groups, "left_semi").select("match_id")
-        current = self.matches_view(spark, candidates)
-        member = by_keys(gold.team_sides(current, ()).select("match_id", *groups), touched, groups, "left_semi")
-        relevant = current.join(member.select("match_id").distinct(), "match_id", "left_semi")
-        fresh = by_keys(gold.team_performance(relevant), touched, groups, "left_semi")
-        emptied = by_keys(touched, fresh.select(*groups), groups, "left_anti")
-        schema = self._schema_of_standings(spark)
-        tombstones = emptied.select(*[
-            F.col(f.name) if f.name in groups else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in schema.fields if f.name not in ("_version", "_deleted")
-        ])
-        rows = _versioned(fresh, version).unionByName(_versioned(tombstones, version, deleted=True))
-        self.standings.write(rows, version)
-        self.standings.compact(spark, schema)  # the match log keeps its versions: a replay needs the old groups
+        """Current team standings, with the columns of ``team_performance``."""
+        stored = current_table(spark, self.standings)
+        if stored is None:
+            return standings.from_sums(standings.match_shares(self.matches_view(spark), 1))
+        return stored.drop(*standings.SUMS, "_batch")
+
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
+        """Bring both tables up to date with one micro-batch of changed matches."""
+        changed = changed.persist()
+        after = _matches(changed, "after")
+        append_changes(after, self.matches, batch_id)
+        stored = current_table(changed.sparkSession, self.standings)
+        if stored is None or stored.where(F.col("_batch") >= batch_id).isEmpty():  # else replayed: it has been added
+            shares = standings.match_shares(after, 1).unionByName(standings.match_shares(_matches(changed, "before"), -1))
+            if stored is not None:
+                shares = shares.unionByName(stored.select(*shares.columns))
+            replace_table(standings.with_standings(shares).withColumn("_batch", F.lit(batch_id).cast("long")), self.standings)
+        changed.unpersist()
 
 
 def stream_gold(spark: SparkSession, landing_dirs: dict[str, str], root: str, checkpoint_root: str,
                 max_files: int | None = None) -> MatchStore:
-    """Run the three feed streams once each (results, statistics, calendar),
-    updating the match table and standings after every micro-batch."""
+    """Read the feeds in ``landing_dirs`` (results, statistics, calendar) as one stream and
+    update the match table and the standings after every micro-batch.
+
+    The folders named must stay the same from run to run, as the checkpoint belongs to them.
+    """
     store = MatchStore(root)
-    for feed in ("results", "statistics", "calendar"):
+    landed = None
+    for feed in FEED_ORDER:
         if feed not in landing_dirs:
             continue
-
-        def each_batch(batch: DataFrame, batch_id: int, feed=feed) -> None:
-            store.apply(batch.sparkSession, feed, batch, batch_id)
-
-        stream = _read_landing(spark, landing_dirs[feed], landed_schema(feed), max_files)
-        _run(stream.writeStream.foreachBatch(each_batch), f"{checkpoint_root.rstrip('/')}/{feed}")
+        values = F.to_json(F.array(*[F.col(n).cast("string") for n in _row_fields(feed)]))
+        rows = _read_landing(spark, landing_dirs[feed], landed_schema(feed), max_files).select(
+            "id", F.lit(feed).alias("feed"), values.alias("row"))
+        landed = rows if landed is None else landed.unionByName(rows)
+    changed = landed.groupBy("id").applyInPandasWithState(
+        _latest_sightings, f"id string, {VERSIONS}", ", ".join(f"{feed} string" for feed in FEED_ORDER), "update", "NoTimeout")
+    _run(changed.writeStream.outputMode("update").foreachBatch(store.apply), f"{checkpoint_root.rstrip('/')}/matches")
     return store
 
 
@@ -341,14 +245,18 @@ def stream_append_new_keys(spark: SparkSession, feed: str, landing_dir: str, tab
     schema = landed_schema(feed)
     base = table_dir.rstrip("/")
 
+    def table() -> DataFrame:
+        folders = finished_folders(spark, base, "batch=")
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         first = pick_per_key(batch.select(*schema.fieldNames()), "id", "landed_at", latest=False)
-        new = by_keys(first, _read_batches(spark, base, schema), ["id"], "left_anti")
+        new = by_keys(first, table(), ["id"], "left_anti")
         write_once(new, base, f"batch={batch_id:012d}")
 
     stream = _read_landing(spark, landing_dir, schema, max_files)
     _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
-    return _read_batches(spark, base, schema)
+    return table()
 
 
 # --------------------------------------------------------------- evolving schema

@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 
 from varzea.functions.text import metric_stem
 from varzea.operators.extract import extract_statistic_rows
-from varzea.streaming.feeds import UpsertLog, _run
+from varzea.operators.layers import pick_per_key
+from varzea.sources.store import has_files
+from varzea.streaming.feeds import _run
 
 #: One row per page and match: the page's place in time, the date and every displayed metric.
 SILVER_COLUMNS = (
@@ -39,18 +41,17 @@ def stream_statistics_pages(spark: SparkSession, pages_path: str, root: str, che
     table, one row per match and metric.
 
     ``pages_path`` is a path or pattern of Parquet files of pages. The latest page wins
-    whatever order pages arrive in, and a replayed micro-batch writes nothing.
+    whatever order pages arrive in, and a page that a replayed micro-batch stores again counts once.
     """
-    log = UpsertLog(f"{root.rstrip('/')}/silver/statistics", ["match_id"], "fetched")
+    table, schema = f"{root.rstrip('/')}/silver/statistics", StructType.fromDDL(SILVER_COLUMNS)
     reader = spark.readStream.schema("page_id bigint, url string, fetched_at timestamp_ntz, html string")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
 
     def each_batch(pages: DataFrame, batch_id: int) -> None:
-        log.write(page_statistics(pages.repartition(spark.sparkContext.defaultParallelism)), batch_id)
-        log.compact(spark, StructType.fromDDL(SILVER_COLUMNS))
+        page_statistics(pages.repartition(spark.sparkContext.defaultParallelism)).write.mode("append").parquet(table)
 
     _run(reader.parquet(pages_path).writeStream.foreachBatch(each_batch), checkpoint)
-    current = log.current(spark, StructType.fromDDL(SILVER_COLUMNS))
-    return current.select("match_id", "match_date", F.inline("metrics")).select(
+    rows = spark.read.schema(schema).parquet(table) if has_files(spark, table) else spark.createDataFrame([], schema)
+    return pick_per_key(rows, "match_id", "fetched").select("match_id", "match_date", F.inline("metrics")).select(
         "match_id", "metric", "match_date", "home_value", "away_value")
