@@ -30,7 +30,8 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw results table after upserting what has landed, as its new current version."""
     folder = table_folder(spark, data_dir, "raw/raw_results")
     landed = tables.results_feed(spark, data_dir).select(*_KEEP)
-    return replace_table(merge.upsert_by_key(current_table(spark, folder), landed), folder)
+    # The stored table keeps the column order of its first load, which another job may have run.
+    return replace_table(merge.upsert_by_key(current_table(spark, folder), landed), folder).select(*_KEEP)
 
 
 def load_raw(feeds: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varzea.operators import gold, layers, predict, projection, ratings, reports
+from varzea.operators import gold, layers, predict, profiles, projection, ratings, reports, summaries
 from varzea.operators.merge import by_keys
 from varzea.plans.gold import feed_layers, match_table
 from varzea.session import table_folder
@@ -148,3 +148,18 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goal-difference ratings of all teams per season, adjusted for opponents and venue."""
     results = layers.silver_finished_matches(layers.bronze_results(layers.raw_table(tables.results_feed(spark, data_dir))))
     return ratings.team_strength_ratings(results)
+
+
+def yearly_kpis_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly headline figures per country from the stored daily summaries."""
+    stored = replace_table(summaries.daily_summaries(match_table(spark, data_dir, ("expected_goals_xg",))),
+                           table_folder(spark, data_dir, "gold/daily_summaries"))
+    return summaries.yearly_kpis(stored)
+
+
+def team_metric_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's mean and percentile in every landed statistic, from the stored statistics of each match."""
+    results = layers.silver_finished_matches(layers.bronze_results(layers.raw_table(tables.results_feed(spark, data_dir))))
+    stored = replace_table(profiles.match_statistics(results, layers.raw_table(tables.stats_feed(spark, data_dir))),
+                           table_folder(spark, data_dir, "silver/match_statistics"))
+    return profiles.team_metric_profiles(stored)

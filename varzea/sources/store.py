@@ -23,7 +23,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def _folders(spark: SparkSession, folder: str, prefix: str, finished: bool) -> list[str]:
+def folder_names(spark: SparkSession, folder: str, prefix: str, finished: bool = False) -> list[str]:
     """Names of the folders ``<prefix>...`` under ``folder``, sorted; only successfully written ones if ``finished``."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     root = path(folder)
@@ -36,12 +36,12 @@ def _folders(spark: SparkSession, folder: str, prefix: str, finished: bool) -> l
 
 def finished_folders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Paths of the folders ``<prefix>...`` under ``folder`` whose write has succeeded."""
-    return [f"{folder.rstrip('/')}/{name}" for name in _folders(spark, folder, prefix, finished=True)]
+    return [f"{folder.rstrip('/')}/{name}" for name in folder_names(spark, folder, prefix, finished=True)]
 
 
 def next_number(spark: SparkSession, folder: str, prefix: str) -> int:
     """One more than the number that follows ``prefix`` in any folder name under ``folder``."""
-    names = _folders(spark, folder, prefix, finished=False)
+    names = folder_names(spark, folder, prefix)
     return 1 + max((int(n.removeprefix(prefix).split("-")[0]) for n in names), default=0)
 
 
