@@ -73,9 +73,9 @@ def test_model_is_context_tree_weighting(spark):
     got = model.score(language_model.strings([text]))
     want = [math.log10(tree_probability(training, text[i - 5 : i], text[i])) for i in range(5, len(text))]
     assert got == pytest.approx(want, abs=1e-4)
-    for context in (b"\0\0\0ab", b"zzzzz", b"zzzab"):
+    for context in (b"\0\0\0ab", b"zzzzz", b"zzzab", b"abrac", b"\0\0\0\0\0", b"zabra"):
         total = (10 ** model.score(language_model.strings([context + bytes([b]) for b in range(256)]))).sum()
-        assert 0.3 < total <= 1.0001
+        assert total == pytest.approx(1, abs=1e-4)
 
 
 def test_scores_do_not_depend_on_what_is_sent(docs, monkeypatch):

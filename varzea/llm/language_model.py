@@ -14,8 +14,9 @@ A second pass gives every counted string its final log-probability.
 **Scoring.** The strings' log-probabilities are sent to all tasks. Should they exceed
 ``MODEL_STRINGS``, only the most frequent are sent, and a text's other strings are looked
 up where their subtree lies, so scores don't depend on what is sent. A string that was
-never seen takes the probability that its context has left over, spread as the next
-shorter context says; the probabilities in a context therefore sum to one at most.
+never seen takes a share of the probability that its context has left over: the share that
+the next shorter context gives it among all bytes that were not seen here. The
+probabilities of the next byte therefore sum to one in every context.
 
 **Baseline.** A unigram model of words. Its most frequent words are sent to all tasks
 as well; the others are looked up by a join.
@@ -300,8 +301,8 @@ def _tagged(keys: np.ndarray, depth: int) -> np.ndarray:
     return own | _U(depth + 1) << _U(56)
 
 
-def _by_depth(keys: np.ndarray, counts: np.ndarray, upper: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each depth the strings of a slice, their log10 probabilities and counts."""
+def _by_depth(keys: np.ndarray, counts: np.ndarray, upper: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each depth the strings of a slice, their log10 probabilities, their counts, and their scores with a byte of context less."""
     nodes, table = upper
     total = np.zeros((DEPTH + 1, len(keys)))
     for bit in range(8):
@@ -316,7 +317,8 @@ def _by_depth(keys: np.ndarray, counts: np.ndarray, upper: tuple[np.ndarray, np.
             total[depth] += np.log10(np.where(chosen, one, 1 - one))
     for depth in range(DEPTH + 1):
         own, first, of = np.unique(_tagged(keys, depth), return_index=True, return_inverse=True)
-        yield own, total[depth, first].astype(np.float32), np.bincount(of, counts)
+        shorter = total[depth - 1, first] if depth else np.full(len(own), -np.log10(256))
+        yield own, total[depth, first].astype(np.float32), np.bincount(of, counts), shorter.astype(np.float32)
 
 
 def _sent(upper: tuple[np.ndarray, np.ndarray], least: int):
@@ -326,7 +328,7 @@ def _sent(upper: tuple[np.ndarray, np.ndarray], least: int):
         for batch in batches:
             for packed, numbers in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist()):
                 found = _by_depth(np.frombuffer(packed, _U), np.frombuffer(numbers, np.int64), upper)
-                for depth, (keys, scores, counts) in enumerate(found):
+                for depth, (keys, scores, counts, _) in enumerate(found):
                     if least and depth >= LOCAL:
                         kept = (_size_class(counts) >= least) & (depth == DEPTH)
                         keys, scores = keys[kept], scores[kept]
@@ -342,21 +344,32 @@ def _whole_slices(upper: tuple[np.ndarray, np.ndarray]):
         for batch in batches:
             for part, packed, numbers in zip(*(batch[c].to_pylist() for c in ("slice", "keys", "counts"))):
                 found = list(_by_depth(np.frombuffer(packed, _U), np.frombuffer(numbers, np.int64), upper))[LOCAL:]
-                keys, scores = with_escapes(np.concatenate([k for k, _, _ in found]), np.concatenate([x for _, x, _ in found]))
+                keys, scores, _, shorter = (np.concatenate(x) for x in zip(*found))
+                keys, scores = with_escapes(keys, scores, shorter)
                 yield pa.RecordBatch.from_pylist([{"slice": part, "query": False, "keys": keys.tobytes(), "data": scores.tobytes()}])
 
     return run
 
 
-def with_escapes(keys: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The strings' scores and, for each context, the log10 probability that they leave over."""
+def with_escapes(keys: np.ndarray, scores: np.ndarray, shorter: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The strings' scores and, for each context, the log10 factor that strings not seen in it put to their score in the next shorter one.
+
+    The factor is what the strings seen here leave over, divided by what they leave over in the shorter
+    context. ``shorter`` holds their scores there; without it, ``keys`` must include the shorter strings.
+    """
     keys, first = np.unique(keys, return_index=True)
     scores = scores[first]
+    if shorter is None:
+        depth = keys >> _U(56)
+        at = np.searchsorted(keys, _up(keys & _U((1 << 56) - 1)) | depth - _U(1) << _U(56))
+        shorter = np.where(depth == 1, np.float32(-np.log10(256)), scores[np.minimum(at, len(keys) - 1)])
+    else:
+        shorter = shorter[first]
     starts = np.flatnonzero(np.append(True, keys[1:] >> _U(8) != keys[:-1] >> _U(8))[: len(keys)])
-    left = 1 - np.add.reduceat(10.0 ** scores.astype(float), starts) if len(starts) else np.zeros(0)
-    contexts = keys[starts] >> _U(8) | _ESCAPE
     # Rounding must not close a context for what was not seen in it.
-    return np.concatenate([keys, contexts]), np.concatenate([scores, np.log10(np.maximum(left, 1e-7)).astype(np.float32)])
+    left, rest = (np.log10(np.maximum(1 - np.add.reduceat(10.0 ** x.astype(float), starts), 1e-7)) if len(starts) else np.zeros(0)
+                  for x in (scores, shorter))
+    return np.concatenate([keys, keys[starts] >> _U(8) | _ESCAPE]), np.concatenate([scores, (left - rest).astype(np.float32)])
 
 
 _ESCAPE = _U(1) << _U(63)

@@ -5,8 +5,9 @@ random strings far worse. The band depends on the length, as a longer text gives
 the compressor more to refer to, and on the corpus. So the limits are taken per
 length class from the ratios of all texts: the quartiles and twice the distance
 between them on either side. Whole texts are held to the band of their length and
-fixed chunks of long texts to that of the chunk's, so a page of repetition inside
-a long document shows too.
+fixed chunks of longer texts to that of the chunk's, so a page of repetition inside
+a long document shows too. The last chunk ends with the text, so no part is left out; a
+single chunk far outside the band is enough to reject a text.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ CHUNK_BYTES = 4096
 BAD_CHUNKS = 0.2
 #: Length classes to each doubling of the length.
 CLASSES = 2
+#: A chunk this many times as far from the median as its limit rejects the whole text.
+FAR = 1.1
 #: Quartile distances between a quartile and its limit, and the least distance from the median to a limit.
 FENCE, SLACK = 2.0, 0.1
 WINDOW_WORDS = 8
@@ -55,11 +58,11 @@ def repeated_words(words: list[bytes], window: int = WINDOW_WORDS) -> int:
 
 
 def ratios(text: bytes, compress) -> tuple[float, list[float]]:
-    """Length over compressed length of the whole text and of its full chunks."""
+    """Length over compressed length of the whole text and of its chunks, the last of which ends with the text."""
     whole = len(text) / max(1, len(compress(text)))
-    if len(text) < 2 * CHUNK_BYTES:
+    if len(text) <= CHUNK_BYTES:
         return whole, []
-    starts = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
+    starts = [*range(0, len(text) - CHUNK_BYTES, CHUNK_BYTES), len(text) - CHUNK_BYTES]
     return whole, [CHUNK_BYTES / len(compress(text[i : i + CHUNK_BYTES])) for i in starts]
 
 
@@ -94,7 +97,7 @@ def _length_class(n_bytes: Column) -> Column:
 
 
 def compression_limits(measures: DataFrame) -> DataFrame:
-    """(class, chunk, low, high): the band of each length class, and that of chunks.
+    """(class, chunk, low, high, middle): the band of each length class, and that of chunks.
 
     Texts of one length and ratio count once, so copies don't narrow a band. The
     fewer texts a class has, the wider its band.
@@ -106,7 +109,7 @@ def compression_limits(measures: DataFrame) -> DataFrame:
     low, middle, high = (F.col("q")[i] for i in range(3))
     slack = middle * F.greatest(F.lit(SLACK), 1 / F.sqrt("n"))
     return quartiles.select("class", "chunk", F.least(low - FENCE * (high - low), middle - slack).alias("low"),
-                            F.greatest(high + FENCE * (high - low), middle + slack).alias("high"))
+                            F.greatest(high + FENCE * (high - low), middle + slack).alias("high"), middle.alias("middle"))
 
 
 def verdicts(measures: DataFrame) -> DataFrame:
@@ -117,15 +120,16 @@ def verdicts(measures: DataFrame) -> DataFrame:
     """
     limits = compression_limits(measures)
     own = limits.where("not chunk").select(F.col("class").alias("of_class"), "low", "high")
-    chunk = limits.where("chunk").select(F.col("low").alias("chunk_low"), F.col("high").alias("chunk_high"))
+    chunk = limits.where("chunk").select(F.col("low").alias("chunk_low"), F.col("high").alias("chunk_high"), "middle")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 100 * MAX_REPEATED * F.col("n_words"))
     bad = F.size(F.filter("chunks", lambda r: ~r.between(F.col("chunk_low"), F.col("chunk_high"))))
+    far = F.exists("chunks", lambda r: ~r.between(*(F.col("middle") + FAR * (F.col(limit) - F.col("middle")) for limit in ("chunk_low", "chunk_high"))))
     # Both tables of limits are bounded: two rows for each doubling of the length, and one row.
     return (
         measures.join(F.broadcast(own), _length_class(F.col("n_bytes")) == F.col("of_class"), "left")
         .join(F.broadcast(chunk), F.lit(True), "left")
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & F.col("ratio").between(F.col("low"), F.col("high")) & ((F.size("chunks") == 0) | (bad <= BAD_CHUNKS * F.size("chunks"))))
+        .withColumn("kept", ~failed & F.col("ratio").between(F.col("low"), F.col("high")) & ((F.size("chunks") == 0) | (bad <= BAD_CHUNKS * F.size("chunks")) & ~far))
         .select(*measures.columns, "base_failed", "kept")
     )
 

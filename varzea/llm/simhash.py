@@ -30,7 +30,7 @@ from itertools import chain, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varzea.llm.components import components
@@ -295,24 +295,16 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                        shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: one row of each group stays,
     the one with the smallest id, and of repeated rows one."""
-    mark, row = free_name(docs, "print"), free_name(docs, "row_in_group")
-    printed = stored(
-        with_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", "print", shingle_words)
-        .select("doc_id", "print"), "simhash-prints")
+    mark, row = free_name(docs, "print"), free_name(docs, "row_in_table")
+    rows = stored(with_fingerprint(docs, text, mark, shingle_words).withColumn(row, F.monotonically_increasing_id()), "simhash-rows")
+    printed = rows.select(F.col(doc_id).alias("doc_id"), F.col(mark).alias("print"), F.col(row).alias("row"))
     kept = (
         printed.join(group_of_print(printed, max_bits), "print")
         .groupBy("root")
-        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "print")).alias("kept"))
-        .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.print").alias("kept_print"))
-    )
-    rows = with_fingerprint(docs, text, mark, shingle_words)
-    same = Window.partitionBy(doc_id, mark).orderBy(doc_id)
-    return (
-        rows.join(kept, rows[doc_id].eqNullSafe(kept["kept_id"]) & (rows[mark] == kept["kept_print"]), "left_semi")
-        .withColumn(row, F.row_number().over(same))
-        .where(F.col(row) == 1)
-        .select(*docs.columns)
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "print", "row")).alias("kept"))
+        .select(F.col("kept.row").alias("kept_row"))
     )
+    return rows.join(kept, rows[row] == kept["kept_row"], "left_semi").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
