@@ -113,6 +113,13 @@ def test_disguised_words_are_restored():
         assert scorer.text(text) < 0.2, text
 
 
+def test_marks_do_not_depend_on_row_order():
+    # Made-up texts with mild insults; each insult follows few different words.
+    rows = [(f"you {a} {insult} what {b}", 1) for a in "abcd" for b in "klmnop" for insult in ("idiot", "stupid", "git")]
+    rows += [(f"the {a} town {a}{b} green river", 0) for a in "abcdefghijklm" for b in "klmnopqrstuv"]
+    assert toxicity.learn(rows) == toxicity.learn(rows[::-1]) == toxicity.learn(rows[1::2] + rows[::2])
+
+
 def test_spaced_words_are_told_apart():
     # Made-up texts with mild insults.
     rows = [(f"you {a}{b} {insult} {b} what a river", 1) for a in "abcdefghij" for b in "klmnop" for insult in ("idiot", "stupid", "git")]
