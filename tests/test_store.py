@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from varzea.operators import merge
 from varzea.plans import audit, crawl, gold, pipeline, reports
 from varzea.session import table_folder
 from varzea.sources import store, tables
@@ -48,6 +49,33 @@ def test_loads_merge_into_the_stored_tables(spark, tmp_path):
     assert _rows(store.current_table(spark, table_folder(spark, data, "raw/raw_results"))) == _rows(upserted)
 
 
+def test_an_upsert_leaves_the_stored_rows_in_their_buckets(spark, tmp_path):
+    folder = str(tmp_path / "t")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        def rows(first, last, value):
+            keyed = spark.range(first, last).selectExpr("cast(id as string) as id", f"'{value}' as v", "1 as landed_at")
+            return keyed.unionByName(spark.createDataFrame([(None, value, 1)], "id string, v string, landed_at int"))
+
+        assert store.current_buckets(spark, folder, "id") is None
+        store.replace_buckets(merge.upsert_by_key(None, rows(0, 500, "old")), folder, "id", buckets=6)
+        stored = store.current_buckets(spark, folder, "id")
+        merged = merge.upsert_by_key(stored, rows(400, 700, "new"))
+        # Spark says "Bucketed: true" only where the buckets spare a shuffle.
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        scan = next(line for line in plan.splitlines() if "FileScan" in line)
+        assert "Bucketed: true" in scan and "Exchange" not in plan[:plan.index(scan)]
+        got = store.replace_buckets(merged, folder, "id")
+        assert {r["id"]: r["v"] for r in got.collect()} == {
+            None: "new", **{str(i): "old" if i < 400 else "new" for i in range(700)}}
+        assert got.count() == 701 and store.bucket_count(store.latest_version(spark, folder)) == 6
+        # Another session knows the files but has no catalog entry yet.
+        assert _rows(store.current_buckets(spark.newSession(), folder, "id")) == _rows(got)
+        assert _rows(store.current_table(spark, folder)) == _rows(got)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_daily_run_brings_crawled_matches_to_gold(spark, small_dir):
     landed = tables.results_feed(spark, small_dir).select("id").distinct()
     crawled = crawl.new_results(tables.listing_pages(spark, small_dir), landed, 2)

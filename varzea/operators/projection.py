@@ -1,8 +1,9 @@
 """Projection of running league tables to the end of their announced fixtures.
 
 Expected points are sums. The chance of finishing first depends on how all fixtures
-of a table fall together, so it is simulated, one league season (its teams and open
-fixtures) per group. Each table seeds its own generator: a rerun gives the same chances.
+of a table fall together, so it is simulated. The season ends of a table are drawn in
+blocks that run side by side, and Spark sums how often each team came first. Table and
+block number seed the generator: a rerun gives the same chances.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varzea.session import work_root
+
 TABLE = ["championship", "season"]
 #: Simulated season ends per table. The standard error is at most 0.5 / sqrt(40,000) = 0.0025.
 SIMULATIONS = 40_000
@@ -34,31 +37,27 @@ def outcome_shares(matches: DataFrame, championships: DataFrame) -> DataFrame:
         F.coalesce(F.col(p), F.col(f"all_{i}"), F.lit(1 / 3)).alias(p) for i, p in enumerate(("p_home", "p_draw", "p_away"))])
 
 
-def _first_chances(table: pd.DataFrame) -> pd.DataFrame:
-    """Share of simulated season ends in which each team of one table ranks first.
+def _firsts(table: pd.DataFrame) -> pd.DataFrame:
+    """How often each team of one table ranks first in one block of simulated season ends.
 
     Rows are teams (``team``, ``points``, ``goal_difference``) with the fixtures they
-    play at home (``away_teams``) and the outcome shares.
+    play at home (``away_teams``), the outcome shares and the block's number.
     """
     table = table.assign(_none=table["team"].isna()).sort_values(
         ["goal_difference", "_none", "team"], ascending=[False, True, True], kind="stable").reset_index(drop=True)
     place = {team: i for i, team in enumerate(table["team"])}
     games = [(i, place[away]) for i, row in enumerate(table["away_teams"]) if row is not None for away in sorted(row)]
-    home, away = (np.array([g[side] for g in games], dtype=np.int64) for side in (0, 1))
     p_home, p_draw = table["p_home"].iloc[0], table["p_draw"].iloc[0]
-    name = "\n".join(str(table[c].iloc[0]) for c in TABLE)
+    name = "\n".join(str(table[c].iloc[0]) for c in [*TABLE, "block"])
     rng = np.random.default_rng(zlib.crc32(name.encode()))
-    firsts = np.zeros(len(table), dtype=np.int64)
-    for _ in range(SIMULATIONS // _BLOCK):
-        points = np.repeat(table["points"].to_numpy(np.int64)[:, None], _BLOCK, axis=1)
-        for h, a in zip(home, away):
-            drawn = rng.random(_BLOCK)
-            wins, draws = drawn < p_home, (drawn >= p_home) & (drawn < p_home + p_draw)
-            points[h] += 3 * wins + draws
-            points[a] += 3 * ~(wins | draws) + draws
-        # Rows are in tie-break order, and argmax takes the first of equals.
-        firsts += np.bincount(points.argmax(axis=0), minlength=len(table))
-    return table.assign(first_chance=firsts / (SIMULATIONS // _BLOCK * _BLOCK))
+    points = np.repeat(table["points"].to_numpy(np.int64)[:, None], _BLOCK, axis=1)
+    for home, away in games:
+        drawn = rng.random(_BLOCK)
+        wins, draws = drawn < p_home, (drawn >= p_home) & (drawn < p_home + p_draw)
+        points[home] += 3 * wins + draws
+        points[away] += 3 * ~(wins | draws) + draws
+    # Rows are in tie-break order, and argmax takes the first of equals.
+    return table.assign(firsts=np.bincount(points.argmax(axis=0), minlength=len(table)))[[*TABLE, "team", "firsts"]]
 
 
 def project_standings(performance: DataFrame, matches: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -68,6 +67,7 @@ def project_standings(performance: DataFrame, matches: DataFrame, fixtures: Data
     ``performance`` is team performance and ``matches`` the match table. Equal points
     are ranked by present goal difference, then team name.
     """
+    work_root(fixtures.sparkSession)
     open_tables = fixtures.select(*[F.col(c).alias(f"_{c}") for c in TABLE]).distinct()
     shares = outcome_shares(matches, fixtures.select("championship").distinct()).withColumnRenamed("championship", "_of")
     played = performance.join(
@@ -92,9 +92,13 @@ def project_standings(performance: DataFrame, matches: DataFrame, fixtures: Data
     table = teams.withColumn("expected_points", expected).withColumn("remaining", F.col("at_home") + F.col("away"))
     columns = [*TABLE, "team", "points", "goal_difference", "remaining", "expected_points", "first_chance"]
 
-    def simulate(group: pd.DataFrame) -> pd.DataFrame:
-        return _first_chances(group)[columns]
-
-    return table.groupBy(*TABLE).applyInPandas(
-        simulate, "championship string, season string, team string, points bigint, goal_difference bigint, "
-                  "remaining bigint, expected_points double, first_chance double")
+    blocks = SIMULATIONS // _BLOCK
+    table = table.checkpoint()
+    firsts = table.select(
+        *TABLE, "team", "points", "goal_difference", "away_teams", "p_home", "p_draw",
+        F.explode(F.sequence(F.lit(1), F.lit(blocks))).alias("block"),
+    ).groupBy(*TABLE, "block").applyInPandas(_firsts, "championship string, season string, team string, firsts bigint")
+    chances = firsts.groupBy(*[F.col(c).alias(f"_{c}") for c in (*TABLE, "team")]).agg(
+        (F.sum("firsts") / (blocks * _BLOCK)).alias("first_chance"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*TABLE, "team")]
+    return table.join(chances, same).select(*columns)

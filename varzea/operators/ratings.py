@@ -3,61 +3,56 @@
 A match says that its goal difference is the home advantage plus the difference of the
 two ratings; one more observation per team says that its rating is zero. Least squares
 over both is the ridge fit with penalty 1 on ratings and none on the home advantage, and
-has exactly one solution. Spark sums the normal equations over the matches in one pass.
+has exactly one solution. Spark sums the matches per pair of teams, and each season is
+solved by itself from these sums, all seasons side by side.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varzea.functions.numbers import round_half_up
-from varzea.session import work_root
-
-_SCHEMA = "season string, team string, matches bigint, rating double, home_advantage double"
 
+_SOLVED = "season string, team string, matches bigint, rating double, home_advantage double"
 
-@F.udf(returnType=VectorUDT(), useArrow=False)
-def _terms(size: int, plus: int, minus: int | None) -> SparseVector:
-    """A match (home team, away team, home advantage last) or, without ``minus``, one team alone."""
-    return Vectors.sparse(size, {plus: 1.0} if minus is None else {plus: 1.0, minus: -1.0, size - 1: 1.0})
 
+def _solve(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Ratings of one season from its pairs of teams (``games``, sum of ``goals``).
 
-def _observations(matches: DataFrame, teams: DataFrame) -> DataFrame:
-    """One row per match and one per team alone, with ``features`` and ``goals``.
-
-    ``teams`` numbers the teams of each season from 0 (``_number``) and has the length
-    of the season's feature vectors (``_size``); rows of matches have no ``team``.
+    Conjugate gradients need the pairs only, never a matrix of all teams. The home
+    advantage is the mean of what the ratings leave, so it is taken out of the equations.
     """
-    def numbered(side: str) -> DataFrame:
-        return teams.select("season", F.col("team").alias(f"{side}_team"), F.col("_number").alias(f"_{side}"), "_size")
-
-    # Of a team listed against itself, only the home advantage is left.
-    same = F.col("_home") == F.col("_away")
-    played = matches.join(numbered("home"), ["season", "home_team"]).join(
-        numbered("away").drop("_size"), ["season", "away_team"]
-    ).select(
-        "season", F.lit(None).cast("string").alias("team"), F.lit(None).cast("long").alias("matches"), "goals", "_size",
-        F.when(same, F.col("_size") - 1).otherwise(F.col("_home")).alias("_plus"), F.when(~same, F.col("_away")).alias("_minus"),
-    )
-    alone = teams.select(
-        "season", "team", "matches", F.lit(0.0).alias("goals"), "_size",
-        F.col("_number").alias("_plus"), F.lit(None).cast("int").alias("_minus"),
-    )
-    return played.unionByName(alone).withColumn("features", _terms("_size", "_plus", "_minus")).drop(
-        "_size", "_plus", "_minus")
-
-
-def _season_ratings(observed: DataFrame) -> DataFrame:
-    fit = LinearRegression(labelCol="goals", fitIntercept=False, standardization=False, tol=1e-14, maxIter=1000).fit(observed)
-    # The prediction for a team alone is its rating.
-    return fit.transform(observed.where(F.col("team").isNotNull())).select(
-        "season", "team", "matches", round_half_up(F.col("prediction"), 4).alias("rating"),
-        round_half_up(F.lit(float(fit.coefficients[-1])), 4).alias("home_advantage"))
+    teams, place = np.unique(np.concatenate([pairs["home_team"], pairs["away_team"]]).astype(str), return_inverse=True)
+    home, away = place[:len(pairs)], place[len(pairs):]
+    games, goals = pairs["games"].to_numpy(float), pairs["goals"].to_numpy(float)
+
+    def per_team(values: np.ndarray) -> np.ndarray:
+        return np.bincount(home, values, len(teams)) - np.bincount(away, values, len(teams))
+
+    def left(ratings: np.ndarray) -> np.ndarray:
+        gaps = games * (ratings[home] - ratings[away])
+        return per_team(gaps - games * gaps.sum() / games.sum()) + ratings
+
+    ratings = np.zeros(len(teams))
+    rest = per_team(goals - games * goals.sum() / games.sum())
+    step, size = rest.copy(), rest @ rest
+    # No eigenvalue is below 1, so the error is never larger than what is left of the equations.
+    for _ in range(20 * len(teams) + 100):
+        if size <= 1e-22:
+            break
+        image = left(step)
+        part = size / (step @ image)
+        ratings += part * step
+        rest -= part * image
+        step, size = rest + (rest @ rest) / size * step, rest @ rest
+    advantage = (goals - games * (ratings[home] - ratings[away])).sum() / games.sum()
+    # A match of a team against itself is one match of that team.
+    matches = np.bincount(home, games, len(teams)) + np.bincount(away, games * (home != away), len(teams))
+    return pd.DataFrame({"season": pairs["season"].iloc[0], "team": teams, "matches": matches.astype(np.int64),
+                         "rating": ratings, "home_advantage": advantage})
 
 
 def team_strength_ratings(results: DataFrame) -> DataFrame:
@@ -65,18 +60,12 @@ def team_strength_ratings(results: DataFrame) -> DataFrame:
     championships, with the season's home advantage.
 
     ``results`` is silver finished matches; those without a season, a team or a score
-    don't count. Seasons are fitted one after the other.
+    don't count. A season's group holds one row per pair of teams that met, however
+    many matches they played.
     """
-    work_root(results.sparkSession)
-    matches = results.dropna(subset=["season", "home_team", "away_team", "home_score", "away_score"]).select(
-        "season", "home_team", "away_team", (F.col("home_score") - F.col("away_score")).cast("double").alias("goals"))
-    # A match of a team against itself is one match of that team.
-    teams = matches.select("season", F.explode(F.array_distinct(F.array("home_team", "away_team"))).alias("team")).groupBy(
-        "season", "team").agg(F.count(F.lit(1)).alias("matches"))
-    season = Window.partitionBy("season")
-    teams = teams.withColumn("_number", F.row_number().over(season.orderBy("team")) - 1).withColumn(
-        "_size", F.count(F.lit(1)).over(season).cast("int") + 1)
-    observed = _observations(matches, teams).checkpoint()
-    seasons = [r["season"] for r in observed.select("season").distinct().orderBy("season").collect()]
-    fitted = [_season_ratings(observed.where(F.col("season") == s)) for s in seasons]
-    return reduce(DataFrame.unionByName, fitted) if fitted else results.sparkSession.createDataFrame([], _SCHEMA)
+    pairs = results.dropna(subset=["season", "home_team", "away_team", "home_score", "away_score"]).groupBy(
+        "season", "home_team", "away_team",
+    ).agg(F.count(F.lit(1)).alias("games"), F.sum(F.col("home_score") - F.col("away_score")).alias("goals"))
+    return pairs.groupBy("season").applyInPandas(_solve, _SOLVED).select(
+        "season", "team", "matches", round_half_up(F.col("rating"), 4).alias("rating"),
+        round_half_up(F.col("home_advantage"), 4).alias("home_advantage"))

@@ -12,7 +12,7 @@ from varzea.plans.gold import feed_layers
 from varzea.registry import RESULT_FIELDS
 from varzea.session import table_folder
 from varzea.sources import tables
-from varzea.sources.store import current_table, replace_table
+from varzea.sources.store import current_buckets, current_table, replace_buckets, replace_table
 
 AUDIT_DAY = "2025-12-14"
 _log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = table_folder(spark, data_dir, "raw/raw_results")
     landed = tables.results_feed(spark, data_dir).select(*_KEEP)
     # The stored table keeps the column order of its first load, which another job may have run.
-    return replace_table(merge.upsert_by_key(current_table(spark, folder), landed), folder).select(*_KEEP)
+    return replace_buckets(merge.upsert_by_key(current_buckets(spark, folder, "id"), landed), folder, "id").select(*_KEEP)
 
 
 def load_raw(feeds: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -43,7 +43,8 @@ def load_raw(feeds: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     keys = {name: raw_table(feed.select("id", "landed_at")) for name, feed in feeds.items()}
     quality.assert_unique(quality.expect_unique(keys), list(keys))
     return {
-        name: replace_table(merge.upsert_by_key(current_table(feed.sparkSession, f"{folder}/{name}"), feed), f"{folder}/{name}")
+        name: replace_buckets(
+            merge.upsert_by_key(current_buckets(feed.sparkSession, f"{folder}/{name}", "id"), feed), f"{folder}/{name}", "id")
         for name, feed in feeds.items()
     }
 

@@ -4,10 +4,15 @@ A table has one lasting folder and each write is a new version inside it; the
 newest version whose write succeeded is the table. A failed write therefore
 changes nothing for readers, and a job may read the table that it replaces.
 Streams write each micro-batch to a folder of its own by the same rule.
+
+A table that is merged into by key can be kept in buckets: its rows lie in files by
+the hash of the key, so a merge reads them in place and shuffles the new rows only.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +72,49 @@ def replace_table(df: DataFrame, folder: str) -> DataFrame:
     return write_table(df, f"{folder.rstrip('/')}/{new_version_name(df.sparkSession, folder)}")
 
 
+def _bucket_table_name(path: str) -> str:
+    return f"buckets_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
+
+
+def bucket_count(path: str) -> int | None:
+    """In how many buckets a version was written, from its folder name; None for a plain one."""
+    found = re.search(r"-b(\d+)$", path)
+    return int(found[1]) if found else None
+
+
+def current_buckets(spark: SparkSession, folder: str, key: str) -> DataFrame | None:
+    """The table kept in ``folder``, or None before its first write.
+
+    If :func:`replace_buckets` wrote it, Spark knows that its rows lie by the hash of ``key``.
+    """
+    path = latest_version(spark, folder)
+    if path is None or bucket_count(path) is None:
+        return current_table(spark, folder)
+    name = _bucket_table_name(path)
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) "
+                  f"INTO {bucket_count(path)} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
+def replace_buckets(df: DataFrame, folder: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Make ``df`` the content of the table kept in ``folder``, stored in buckets of ``key``.
+
+    The number of buckets stays as it is unless ``buckets`` names another; a new table
+    takes the session's number of shuffle partitions. Spark's catalog lists the current
+    version only; files of earlier versions stay.
+    """
+    spark = df.sparkSession
+    before = latest_version(spark, folder)
+    number = buckets or (before and bucket_count(before)) or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{folder.rstrip('/')}/{new_version_name(spark, folder)}-b{number}"
+    df.write.bucketBy(number, key).sortBy(key).option("path", path).format("parquet").saveAsTable(_bucket_table_name(path))
+    if before:
+        spark.sql(f"DROP TABLE IF EXISTS {_bucket_table_name(before)}")
+    return spark.table(_bucket_table_name(path))
+
+
 def write_once(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``<folder>/<name>-<random>`` unless an earlier attempt at ``name`` succeeded.
 
