@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from varzea.functions.text import metric_stem
 from varzea.operators import extract as X
-from varzea.plans import crawl
-from varzea.sources import tables
+from varzea.plans import crawl, repair
+from varzea.session import table_folder
+from varzea.sources import store, tables
+from varzea.sources.json_files import read_url_worklist
 from varzea.streaming.pages import stream_statistics_pages
 
 
@@ -47,3 +49,20 @@ def test_rebuilt_matches_agree_with_the_pages(spark, tiny_dir):
     assert len(rebuilt.columns) == 51 and rebuilt.where("total_shots_home IS NOT NULL").count() > 0
     again = crawl.rebuild_from_pages(spark, tiny_dir)
     assert rebuilt.exceptAll(again).isEmpty() and again.exceptAll(rebuilt).isEmpty()
+
+
+def test_repaired_feed_has_only_gaps_that_pages_cannot_close(spark, tiny_dir):
+    landed = tables.stats_feed(spark, tiny_dir)
+    on_pages = crawl.extract_statistic_rows(spark, tiny_dir).select("id").distinct()
+    # A feed that lost every match that the stored pages show.
+    feed = landed.join(on_pages, "id", "left_anti")
+    first = {r["match_id"]: (r["status"], r["url"]) for r in repair.repair_statistics(spark, tiny_dir, feed).collect()}
+    folder = table_folder(spark, tiny_dir, "repaired")
+    listed = [r["url"] for r in read_url_worklist(spark, store.latest_version(spark, f"{folder}/statistics_urls")).collect()]
+    assert sorted(listed) == sorted({url for status, url in first.values() if status == "to_fetch"})
+    repaired = store.current_table(spark, f"{folder}/stats_feed")
+    recovered = {key for key, (status, _) in first.items() if status == "recovered"}
+    assert recovered and recovered <= {r["id"] for r in on_pages.collect()}
+    assert repaired.count() == feed.count() + len(recovered)
+    second = {r["match_id"]: (r["status"], r["url"]) for r in repair.repair_statistics(spark, tiny_dir, repaired).collect()}
+    assert second == {key: found for key, found in first.items() if found[0] != "recovered"}

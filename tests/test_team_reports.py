@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from varzea.operators.chances import expected_points_table
 from varzea.operators.projection import project_standings
 from varzea.operators.ratings import team_strength_ratings
 from varzea.operators.reports import statistic_outcome_correlation, team_form
@@ -87,3 +89,28 @@ def test_projection_equals_enumeration(spark):
         assert r["first_chance"] == pytest.approx(first[r["team"]], abs=0.02)
         assert r["expected_points"] == pytest.approx(expected[r["team"]])
         assert r["remaining"] == sum(r["team"] in g for g in games)
+
+
+def test_expected_points_equal_the_sum_over_scores(spark):
+    def goals(mean, k):
+        return math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) if mean else float(k == 0)
+
+    played = [(2, 1, 1.0, 1.0), (0, 0, 0.0, 2.35), (1, 3, 3.1, 0.4), (0, 1, 0.0, 0.0), (4, 4, 900.0, 905.0)]
+    ignored = [(1, None, 1.0, 1.0), (1, 0, None, 1.0), (1, 0, -0.5, 1.0)]
+    rows = [(None, "s", "A", f"B{i}", *m) for i, m in enumerate(played + ignored)]
+    got = {r["team"]: r for r in expected_points_table(spark.createDataFrame(
+        rows, "championship string, season string, home_team string, away_team string, home_score int, away_score int, "
+              "expected_goals_xg_home double, expected_goals_xg_away double")).collect()}
+    total = 0.0
+    for i, (home, away, x, y) in enumerate(played):
+        top = 1500 if x > 100 else 60
+        mine, other = ([goals(mean, k) for k in range(top)] for mean in (x, y))
+        draw = sum(p * q for p, q in zip(mine, other))
+        below = [0.0, *itertools.accumulate(mine)]
+        lost = sum(q * below[k] for k, q in enumerate(other))
+        assert got[f"B{i}"]["expected_points"] == pytest.approx(3 * lost + draw, abs=1e-9)
+        assert got[f"B{i}"]["points"] == (3 if away > home else home == away)
+        total += 3 * (1 - lost - draw) + draw
+    assert got["B0"]["expected_points"] == pytest.approx(1.3457, abs=5e-5)
+    assert len(got) == 6 and got["A"]["matches"] == 5 and got["A"]["points"] == 5
+    assert got["A"]["expected_points"] == pytest.approx(total, abs=1e-8)

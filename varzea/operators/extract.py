@@ -210,7 +210,7 @@ def _listing_records(pages: DataFrame, kind: str) -> DataFrame:
     data = format_day(F.col("match_date"))
     hora = F.get(F.split(F.regexp_replace(F.col("time_text"), r"^\s+", ""), r"\s+"), 1)
     return m.select(
-        "page_id", "pos", "as_of", "match_date", "fetched_at", "home_score", "away_score",
+        "page_id", "pos", "as_of", "match_date", "fetched_at", "home_score", "away_score", "href",
         match_key(home, away, data).alias("id"), origem.alias("origem"), F.col("championship").alias("_champ"),
         F.col("season").alias("temporada"), F.col("round").alias("rodada"), data.alias("data"), hora.alias("hora"),
         home.alias("time_casa"), away.alias("time_visitante"),
@@ -230,7 +230,7 @@ def extract_fixtures(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def extract_results(pages: DataFrame, days: int | None = 2, keep: tuple[str, ...] = ()) -> DataFrame:
     """Eleven-field result records of results pages, keeping matches dated within
     ``days`` before each page's fetch date (``days=None``: every match), and the
-    page columns named in ``keep``."""
+    page columns named in ``keep`` (``href`` is the match's own link)."""
     rec = _listing_records(pages, "results").where(
         F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
         & within_lookback(F.col("match_date"), F.col("as_of"), days)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varzea.operators import gold, layers, predict, profiles, projection, ratings, reports, summaries
+from varzea.operators import chances, gold, layers, predict, profiles, projection, ratings, reports, summaries
 from varzea.operators.merge import by_keys
 from varzea.plans.gold import feed_layers, match_table
 from varzea.session import table_folder
@@ -150,6 +150,11 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.team_strength_ratings(results)
 
 
+def expected_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points won and points deserved by expected goals, per team of every league season."""
+    return chances.expected_points_table(match_table(spark, data_dir, XG))
+
+
 def yearly_kpis_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly headline figures per country from the stored daily summaries."""
     stored = replace_table(summaries.daily_summaries(match_table(spark, data_dir, ("expected_goals_xg",))),
