@@ -117,6 +117,25 @@ def test_mixed_rows_repeat_as_reported(odd_docs, no_docs):
     assert mixing.mixed(no_docs).count() == 0
 
 
+def test_mix_meets_its_target_without_ids(spark):
+    rows = [(None, "word " * (1 + i % 7) + str(i), "abc"[i % 3]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target = defaultdict(int), {}
+    for r in mixing.mix_report(docs).collect():
+        taken[r.source_size] += r.taken
+        target[r.source_size] = r.target
+    assert all(abs(taken[s] - target[s]) <= 8 for s in target)
+    mixed = mixing.mixed(docs).select(mixing.word_count("text").alias("n")).agg(F.sum("n")).first()[0]
+    assert mixed == sum(taken.values())
+
+
+def test_a_column_named_like_the_shard_stays(spark):
+    docs = spark.createDataFrame([(i, f"own {i}", "x") for i in range(50)], "doc_id long, Shard string, _shard string")
+    placed = sharding.with_shard(docs)
+    assert placed.columns == ["doc_id", "__shard", "_shard", "shard"]
+    assert all(r["__shard"] == f"own {r.doc_id}" and 0 <= r["shard"] < sharding.SHARDS for r in placed.collect())
+
+
 def test_pipeline_stages_hand_on_documents(spark, tiny_dir):
     docs = read_table(spark, tiny_dir, "documents")
     columns = docs.columns

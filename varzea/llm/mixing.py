@@ -32,9 +32,15 @@ def prose_weight(length: str, size: str) -> Column:
     return F.when(mean.between(3, 14), 1.0).otherwise(0.25)
 
 
-def draw(doc_id: str, weight: Column, seed: int) -> Column:
+def unnamed_text(doc_id: str, text: str) -> Column:
+    """The text of a row without an id, which takes the id's place in the draw; else null."""
+    return F.when(F.col(doc_id).isNull(), F.xxhash64(text))
+
+
+def draw(doc_id: str, unnamed: str, weight: Column, seed: int) -> Column:
     """The document's place in its source's random order: 2^40 (1 - u^(1/weight)), smallest first."""
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) + 0.5) / float(1 << 53)
+    # The hash passes over nulls, so either the id or the text counts.
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, unnamed), 11) + 0.5) / float(1 << 53)
     return F.floor((1 - F.pow(u, 1 / weight)) * float(1 << DRAW_BITS)).cast("long")
 
 
@@ -104,15 +110,15 @@ TIMES = "epochs + if(draw < cut or draw <=> last, 1, 0)"
 
 def _sized(docs: DataFrame, doc_id: str, text: str, source: str, seed: int) -> DataFrame:
     words = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.length(text).alias("length"),
-                        word_count(text).alias("size"))
-    return words.withColumn("draw", draw("doc_id", prose_weight("length", "size"), seed)).drop("length")
+                        word_count(text).alias("size"), unnamed_text(doc_id, text).alias("unnamed"))
+    return words.withColumn("draw", draw("doc_id", "unnamed", prose_weight("length", "size"), seed)).drop("length", "unnamed")
 
 
 def mix_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 17) -> DataFrame:
     """Per document its size in words, its source's size and target, and the words the mix takes of it.
 
     Null and empty texts have no words, null is a source of its own, repeated rows
-    are taken alike. Reruns give the same mix. An empty table gives an empty result.
+    are taken alike; rows without an id are told apart by their text. Reruns give the same mix. An empty table gives an empty result.
     """
     sized = stored(_sized(docs, doc_id, text, source, seed), "mix-sizes")
     return _join(sized, mix_plan(sized)).select(
@@ -124,8 +130,9 @@ def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: s
     sized = stored(_sized(docs, doc_id, text, source, seed).drop("doc_id"), "mix-sizes")
     plan = mix_plan(sized).select("source", "epochs", "cut", "last")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source).cast("string").alias("source"),
-                       F.length(text).alias("length"), word_count(text).alias("size"), F.col(doc_id).alias("doc_id"))
-    drawn = rows.select("row", "source", draw("doc_id", prose_weight("length", "size"), seed).alias("draw"))
+                       F.length(text).alias("length"), word_count(text).alias("size"), F.col(doc_id).alias("doc_id"),
+                       unnamed_text(doc_id, text).alias("unnamed"))
+    drawn = rows.select("row", "source", draw("doc_id", "unnamed", prose_weight("length", "size"), seed).alias("draw"))
     times = _join(drawn, plan).select("row", F.explode(F.expr(f"array_repeat(0, {TIMES})")))
     return times.select("row.*")
 

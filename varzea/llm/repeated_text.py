@@ -498,10 +498,12 @@ def sorted_runs(texts: DataFrame, slices: int) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Stretches (doc, version, begin, end) that occur earlier, from rows (doc, version, text as binary).
 
-    ``version`` tells apart texts with the same id; stretches may overlap.
+    ``version`` tells apart texts with the same id; stretches may overlap. Slices and
+    the tasks that merge them grow in number with the input's partitions.
     """
-    slices = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = sorted_runs(texts, slices).repartition("slice").sortWithinPartitions("slice")
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), texts.rdd.getNumPartitions())
+    slices = 4 * tasks
+    runs = sorted_runs(texts, slices).repartition(tasks, "slice").sortWithinPartitions("slice")
     return runs.mapInArrow(_decide, "doc long, version long, begin long, end long")
 
 

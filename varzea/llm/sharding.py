@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from varzea.llm.corpus import read_table, utf8
+from varzea.llm.corpus import free_name, read_table, utf8
 
 SHARDS = 40
 #: Parts of a shard that are numbered side by side.
@@ -42,8 +42,13 @@ def jump(key: str, shards: int) -> Column:
 
 
 def with_shard(docs: DataFrame, key: str = "doc_id", shards: int = SHARDS, name: str = "shard") -> DataFrame:
-    """``docs`` with the row's shard (0 to ``shards - 1``) as int column ``name``, without a shuffle."""
-    return docs.withColumn(name, jump(key, shards)["shard"].cast("int"))
+    """``docs`` with the row's shard (0 to ``shards - 1``) as int column ``name``, without a shuffle.
+
+    A column of that name in ``docs`` stays, with an underscore in front (more if that is taken).
+    """
+    kept = free_name(docs, name)
+    key = kept if key.lower() == name.lower() else key
+    return docs.withColumnRenamed(name, kept).withColumn(name, jump(key, shards)["shard"].cast("int"))
 
 
 def shard_layout(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shards: int = SHARDS) -> DataFrame:
