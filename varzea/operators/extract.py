@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varzea.functions.dates import complete_listing_date, format_day, within_lookback
@@ -51,6 +51,13 @@ def _extract(col: Column, regex: str, group: int) -> Column:
     return F.regexp_extract(col, regex, group)
 
 
+def _markup(col: Column, regex: str) -> Column:
+    """The first element that ``regex`` finds, tags included; null if there is none.
+
+    Its text is that of its content, and no second run is needed to tell an empty element from none."""
+    return F.get(F.regexp_extract_all(col, F.lit(regex), F.lit(0)), 0)
+
+
 def _chunks(col: Column, token: str) -> Column:
     """Every ``div`` carrying the class token, in document order, each up to the
     next one: one ``split`` pass at the element starts, prefix dropped."""
@@ -126,26 +133,42 @@ def extract_competitions(pages: DataFrame) -> DataFrame:
     )
 
 
+def _element_start(name: str) -> str:
+    return r'(?=<div\s[^>]*class="(?:[^"]*\s)?event__' + name + r'[\s"])'
+
+
 def listing_elements(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Round headers and match elements of each page, numbered ``pos`` 1, 2, ...
     in document order, with their raw fields (text still encoded) and the
-    page columns named in ``keep``."""
-    start = r'(?=<div\s[^>]*class="(?:[^"]*\s)?event__(?:round|match)[\s"])'
-    chunks = F.slice(F.split(F.col("html"), start), 2, 1 << 30)
-    exploded = pages.select("page_id", *keep, F.posexplode(chunks).alias("pos0", "chunk"))
+    page columns named in ``keep``. ``round_raw`` of a match is the nearest
+    header above it (null before the first).
+
+    A page is split at its round headers and each part at its matches, so a
+    header reaches its matches before they become rows."""
+    def at_matches(part: Column) -> Column:
+        return F.split(part, _element_start("match"))
+
+    def with_place(chunks: Column, i: Column) -> Column:
+        before = F.size(F.flatten(F.slice("parts", F.lit(1), i)))
+        return F.struct(before.alias("before"), chunks.alias("chunks"))
+
+    parts = pages.select("page_id", *keep, F.transform(F.split("html", _element_start("round")), at_matches).alias("parts"))
+    part = parts.select("page_id", *keep, F.inline(F.transform("parts", with_place)))
+    header = F.when(F.col("before") > 0, _extract(F.get("chunks", 0), r"(?s)^<div[^>]*>(.*?)</div>", 1))
+    exploded = part.select("page_id", *keep, "before", header.alias("round_raw"), F.posexplode("chunks").alias("pos0", "chunk"))
+    # What stands before a page's first element is no element.
+    exploded = exploded.where(F.col("before") + F.col("pos0") > 0)
     c = F.col("chunk")
-    is_round = c.rlike(r'^<div\b[^>]*?\b' + _cls("event__round"))
     link_tag = _extract(c, r"<a\b[^>]*?\b" + _cls("eventRowLink") + r"[^>]*>", 0)
 
     def field(cls: str) -> Column:
-        rx = _inner(_cls(cls))
-        return F.when(c.rlike(rx), _extract(c, rx, 2))
+        return _markup(c, _inner(_cls(cls)))
 
     return exploded.select(
         "page_id", *keep,
-        (F.col("pos0") + 1).cast("int").alias("pos"),
-        F.when(is_round, "round").otherwise("match").alias("element"),
-        F.when(is_round, _extract(c, r"(?s)^<div[^>]*>(.*?)</div>", 1)).alias("round_raw"),
+        (F.col("before") + F.col("pos0")).alias("pos"),
+        F.when(F.col("pos0") == 0, "round").otherwise("match").alias("element"),
+        "round_raw",
         field("event__time").alias("time_raw"),
         field("event__homeParticipant").alias("home_raw"),
         field("event__awayParticipant").alias("away_raw"),
@@ -158,9 +181,7 @@ def listing_elements(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def fill_round_headers(elements: DataFrame) -> DataFrame:
     """Each match element with the text of the nearest round header above it on
     its page (null before the first header); header rows are dropped."""
-    w = Window.partitionBy("page_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = elements.withColumn("round_raw", F.last("round_raw", ignorenulls=True).over(w))
-    return carried.where(F.col("element") == "match").withColumn("round", html_text(F.col("round_raw")))
+    return elements.where(F.col("element") == "match").withColumn("round", html_text(F.col("round_raw")))
 
 
 def listing_matches(pages: DataFrame) -> DataFrame:
@@ -309,16 +330,11 @@ _LABEL_SELECTORS = (
 
 
 def _first_selector(chunk: Column, selectors) -> Column:
-    """Content of the first selector that exists in the row, even if empty.
+    """The first selector's element that exists in the row, even if empty.
 
     ``selectors`` are (literal part of the class, class regex); the literal is
     a cheap pre-check so the regex runs only where it can match."""
-    out = None
-    for literal, sel in selectors:
-        rx = _inner(sel)
-        exists = (F.instr(chunk, literal) > 0) & chunk.rlike(rx)
-        out = (F.when if out is None else out.when)(exists, _extract(chunk, rx, 2))
-    return out
+    return F.coalesce(*[F.when(F.instr(chunk, literal) > 0, _markup(chunk, _inner(sel))) for literal, sel in selectors])
 
 
 def _header_columns(html: Column) -> list[Column]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varzea.operators import chances, gold, layers, predict, profiles, projection, ratings, reports, summaries
+from varzea.operators import chances, gold, layers, predict, profiles, projection, ratings, reports, similarity, summaries
 from varzea.operators.merge import by_keys
 from varzea.plans.gold import feed_layers, match_table
 from varzea.session import table_folder
@@ -168,3 +168,8 @@ def team_metric_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = replace_table(profiles.match_statistics(results, layers.raw_table(tables.stats_feed(spark, data_dir))),
                            table_folder(spark, data_dir, "silver/match_statistics"))
     return profiles.team_metric_profiles(stored)
+
+
+def similar_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every team of a season the five of other teams, anywhere, that play most like it."""
+    return similarity.similar_teams(team_metric_profiles(spark, data_dir))
