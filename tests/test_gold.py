@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import duckdb
 import pytest
 
 from same_rows import assert_same_rows, duck
-from varzea.operators import reference_sql as ref
+from varzea.plans import reference_sql as ref
 from varzea.plans import gold as G
 from varzea.plans import reports as R
 
@@ -16,53 +15,58 @@ def con(small_dir):
     return duck(small_dir)
 
 
-@pytest.fixture(scope="module")
-def stats_cols(small_dir):
-    return [r[0] for r in duckdb.sql(f"DESCRIBE SELECT * FROM '{small_dir}/stats_feed.parquet'").fetchall()]
-
-
-def test_bronze_and_silver(spark, small_dir, con, stats_cols):
-    assert_same_rows(G.bronze_results(spark, small_dir), con, ref.bronze_results_sql())
-    assert_same_rows(G.bronze_calendar(spark, small_dir), con, ref.bronze_calendar_sql())
-    assert_same_rows(G.silver_finished_matches(spark, small_dir), con, ref.silver_finished_matches_sql(stats_cols))
-    assert_same_rows(G.silver_calendar(spark, small_dir), con, ref.silver_calendar_sql(stats_cols))
-    assert_same_rows(G.filter_lookback(spark, small_dir, "2025-12-14", 2), con, ref.filter_lookback_sql("2025-12-14"))
+def test_bronze_and_silver(spark, small_dir, con):
+    assert_same_rows(G.bronze_results(spark, small_dir), con, ref.BRONZE_RESULTS_SQL)
+    assert_same_rows(G.bronze_calendar(spark, small_dir), con, ref.BRONZE_CALENDAR_SQL)
+    assert_same_rows(G.silver_finished_matches(spark, small_dir), con, ref.SILVER_FINISHED_MATCHES_SQL)
+    assert_same_rows(G.silver_calendar(spark, small_dir), con, ref.SILVER_CALENDAR_SQL)
+    assert_same_rows(G.filter_lookback(spark, small_dir, "2025-12-14", 2), con, ref.FILTER_LOOKBACK_SQL)
 
 
-def test_matches_complete(spark, small_dir, con, stats_cols):
+def test_matches_complete(spark, small_dir, con):
     got = G.matches_complete(spark, small_dir)
     assert len(got.columns) == 51
-    assert_same_rows(got, con, ref.matches_complete_sql(stats_cols))
+    assert_same_rows(got, con, ref.MATCHES_COMPLETE_SQL)
     ids = got.select("match_id")
     assert ids.count() == ids.distinct().count()
 
 
-def test_gold_facts(spark, small_dir, con, stats_cols):
-    assert_same_rows(G.team_performance(spark, small_dir), con, ref.team_performance_sql(stats_cols))
-    assert_same_rows(G.head_to_head(spark, small_dir), con, ref.head_to_head_sql(stats_cols))
-    assert_same_rows(G.attack_defense_metrics(spark, small_dir), con, ref.attack_defense_metrics_sql(stats_cols))
-    assert_same_rows(G.xg_analysis(spark, small_dir), con, ref.xg_analysis_sql(stats_cols))
+def test_gold_facts(spark, small_dir, con):
+    assert_same_rows(G.team_performance(spark, small_dir), con, ref.TEAM_PERFORMANCE_SQL)
+    assert_same_rows(G.head_to_head(spark, small_dir), con, ref.HEAD_TO_HEAD_SQL)
+    assert_same_rows(G.attack_defense_metrics(spark, small_dir), con, ref.ATTACK_DEFENSE_METRICS_SQL)
+    assert_same_rows(G.xg_analysis(spark, small_dir), con, ref.XG_ANALYSIS_SQL)
 
 
-def test_reports(spark, small_dir, con, stats_cols):
-    champ, season = R.CHAMPIONSHIP, R.SEASON
-    assert_same_rows(R.league_table(spark, small_dir), con, ref.league_table_sql(champ, season, 20, stats_cols))
-    assert_same_rows(R.league_tables_all(spark, small_dir), con, ref.league_tables_all_sql(stats_cols))
+def test_reports(spark, small_dir, con):
+    assert_same_rows(R.league_table(spark, small_dir), con, ref.LEAGUE_TABLE_SQL)
+    assert_same_rows(R.league_tables_all(spark, small_dir), con, ref.LEAGUE_TABLES_ALL_SQL)
     assert_same_rows(
-        R.standings_as_of(spark, small_dir), con, ref.standings_as_of_sql(champ, season, R.STANDINGS_DAY, stats_cols)
+        R.standings_as_of(spark, small_dir), con, ref.STANDINGS_AS_OF_SQL
     )
-    assert_same_rows(R.season_kpis(spark, small_dir), con, ref.season_kpis_sql(champ, season, stats_cols))
-    assert_same_rows(R.competition_season_kpis(spark, small_dir), con, ref.competition_season_kpis_sql(stats_cols))
-    assert_same_rows(R.statistics_coverage(spark, small_dir), con, ref.statistics_coverage_sql(stats_cols))
+    assert_same_rows(R.season_kpis(spark, small_dir), con, ref.SEASON_KPIS_SQL)
+    assert_same_rows(R.competition_season_kpis(spark, small_dir), con, ref.COMPETITION_SEASON_KPIS_SQL)
+    assert_same_rows(R.statistics_coverage(spark, small_dir), con, ref.STATISTICS_COVERAGE_SQL)
 
 
-def test_rivalry_and_empty_season(spark, small_dir, con, stats_cols):
+def test_rivalry_and_empty_season(spark, small_dir):
     matches = G.match_table(spark, small_dir)
     a, b = R.most_played_pair(matches)
     assert a and b
     got = R.rivalry_summary(spark, small_dir, a, b)
     assert 1 <= got.count() <= 2
-    assert_same_rows(got, con, ref.rivalry_summary_sql(a, b, stats_cols))
+    goals = {}
+    for r in matches.select("home_team", "away_team", "home_score", "away_score").collect():
+        if {r["home_team"], r["away_team"]} == {a, b}:
+            goals.setdefault((r["home_team"], r["away_team"]), []).append((r["home_score"], r["away_score"]))
+    assert len(goals) == got.count()
+    for r in got.collect():
+        met = goals[r["home_team"], r["away_team"]]
+        known = [(h, x) for h, x in met if h is not None and x is not None]
+        assert (r["total_matches"], r["home_wins"], r["away_wins"]) == (
+            len(met), sum(h > x for h, x in known), sum(h < x for h, x in known))
+        assert r["draws"] == r["total_matches"] - r["home_wins"] - r["away_wins"]
+        assert r["avg_goals"] == (pytest.approx(sum(map(sum, known)) / len(known)) if known else None)
     empty = R.season_kpis(spark, small_dir, "No Such League", "1900")
     rows = empty.collect()
     assert len(rows) == 1 and rows[0]["total_matches"] == 0 and rows[0]["total_goals"] is None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from same_rows import assert_same_rows, duck
 from varzea.operators import audit, merge, quality
-from varzea.operators import reference_sql as ref
+from varzea.plans import reference_sql as ref
 from varzea.plans import audit as plans
 
 SCHEMA = "id string, v string, landed_at timestamp_ntz"
@@ -98,18 +98,18 @@ def con(small_dir):
 
 
 @pytest.mark.parametrize("name,sql", [
-    ("append_new_keys", ref.append_new_keys_sql()),
-    ("upsert_by_key", ref.upsert_by_key_sql()),
-    ("load_raw_tables", ref.load_raw_tables_sql()),
-    ("expect_or_drop", ref.expect_or_drop_sql()),
-    ("expectation_report", ref.expectation_report_sql()),
-    ("expect_unique", ref.expect_unique_sql()),
-    ("ingestion_audit", ref.ingestion_audit_sql(plans.AUDIT_DAY)),
-    ("score_corrections", ref.score_corrections_sql()),
-    ("late_arrivals", ref.late_arrivals_sql()),
-    ("feed_reconciliation", ref.feed_reconciliation_sql()),
-    ("rescheduled_fixtures", ref.rescheduled_fixtures_sql()),
-    ("team_name_conflicts", ref.team_name_conflicts_sql()),
+    ("append_new_keys", ref.APPEND_NEW_KEYS_SQL),
+    ("upsert_by_key", ref.UPSERT_BY_KEY_SQL),
+    ("load_raw_tables", ref.LOAD_RAW_TABLES_SQL),
+    ("expect_or_drop", ref.EXPECT_OR_DROP_SQL),
+    ("expectation_report", ref.EXPECTATION_REPORT_SQL),
+    ("expect_unique", ref.EXPECT_UNIQUE_SQL),
+    ("ingestion_audit", ref.INGESTION_AUDIT_SQL),
+    ("score_corrections", ref.SCORE_CORRECTIONS_SQL),
+    ("late_arrivals", ref.LATE_ARRIVALS_SQL),
+    ("feed_reconciliation", ref.FEED_RECONCILIATION_SQL),
+    ("rescheduled_fixtures", ref.RESCHEDULED_FIXTURES_SQL),
+    ("team_name_conflicts", ref.TEAM_NAME_CONFLICTS_SQL),
 ])
 def test_against_reference_sql(spark, small_dir, con, name, sql):
     assert_same_rows(getattr(plans, name)(spark, small_dir), con, sql)

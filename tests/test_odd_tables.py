@@ -8,7 +8,7 @@ import os
 import pytest
 
 from same_rows import assert_same_rows, duck
-from varzea.operators import reference_sql as ref
+from varzea.plans import reference_sql as ref
 from varzea.plans import audit, gold, reports
 
 
@@ -21,18 +21,18 @@ def odd_dir(data_root):
 
 
 CASES = [
-    (gold.matches_complete, ref.matches_complete_sql),
-    (gold.team_performance, ref.team_performance_sql),
-    (gold.attack_defense_metrics, ref.attack_defense_metrics_sql),
-    (gold.silver_calendar, ref.silver_calendar_sql),
-    (reports.league_tables_all, ref.league_tables_all_sql),
-    (reports.competition_season_kpis, ref.competition_season_kpis_sql),
-    (audit.score_corrections, ref.score_corrections_sql),
-    (audit.upsert_by_key, ref.upsert_by_key_sql),
-    (audit.team_name_conflicts, ref.team_name_conflicts_sql),
+    (gold.matches_complete, ref.MATCHES_COMPLETE_SQL),
+    (gold.team_performance, ref.TEAM_PERFORMANCE_SQL),
+    (gold.attack_defense_metrics, ref.ATTACK_DEFENSE_METRICS_SQL),
+    (gold.silver_calendar, ref.SILVER_CALENDAR_SQL),
+    (reports.league_tables_all, ref.LEAGUE_TABLES_ALL_SQL),
+    (reports.competition_season_kpis, ref.COMPETITION_SEASON_KPIS_SQL),
+    (audit.score_corrections, ref.SCORE_CORRECTIONS_SQL),
+    (audit.upsert_by_key, ref.UPSERT_BY_KEY_SQL),
+    (audit.team_name_conflicts, ref.TEAM_NAME_CONFLICTS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd_dir, job, sql):
-    assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql())
+    assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)

@@ -8,6 +8,8 @@ Rounding is half up on the value first rounded to 9 decimals, as in Spark.
 
 from __future__ import annotations
 
+from varzea.plans.audit import AUDIT_DAY
+from varzea.plans.reports import CHAMPIONSHIP, SEASON, STANDINGS_DAY
 from varzea.registry import METRICS, SIDES, statistics_fields
 
 _INT = r"^[+-]?[0-9]+$"
@@ -56,27 +58,21 @@ def _kickoff(date_col: str, time_col: str) -> str:
     )
 
 
-def layers_cte(stats_columns: list[str] | None = None) -> str:
-    """CTEs raw_results, raw_calendar, raw_statistics, silver_finished_matches,
-    silver_calendar, silver_statistics and typed_statistics. ``stats_columns``
-    are the columns of the landed statistics table (to null absent metrics)."""
-    present = set(stats_columns) if stats_columns is not None else set(statistics_fields()) | {"batch_file", "landed_at"}
-    stat_cols = [c for c in (stats_columns or statistics_fields() + ["batch_file", "landed_at"])]
-    bronze_stats = ", ".join(
-        (f'"{c}"' if c in present else f'CAST(NULL AS VARCHAR) AS "{c}"') for c in statistics_fields()
-    )
-    silver_stats = ", ".join(
-        ["id AS match_id", "date AS match_date"]
-        + [f'"{m.raw}_{s}" AS "{m.silver}_{s}"' for m in METRICS for s in SIDES]
-    )
-    typed = ", ".join(
-        ["match_id", "TRY_STRPTIME(match_date, '%d/%m/%Y')::DATE AS match_date"]
-        + [f'{_stat_value(f"{m.silver}_{s}", m.kind)} AS "{m.silver}_{s}"' for m in METRICS for s in SIDES]
-    )
-    return f"""
+_BRONZE_STATISTICS = ", ".join(f'"{c}"' for c in statistics_fields())
+_SILVER_STATISTICS = ", ".join(
+    ["id AS match_id", "date AS match_date"]
+    + [f'"{m.raw}_{s}" AS "{m.silver}_{s}"' for m in METRICS for s in SIDES]
+)
+_TYPED_STATISTICS = ", ".join(
+    ["match_id", "TRY_STRPTIME(match_date, '%d/%m/%Y')::DATE AS match_date"]
+    + [f'{_stat_value(f"{m.silver}_{s}", m.kind)} AS "{m.silver}_{s}"' for m in METRICS for s in SIDES]
+)
+
+#: All layers as common table expressions, from the raw tables to typed statistics.
+LAYERS_CTE = f"""
 raw_results AS ({_latest('results_feed', _RESULT_COLS)}),
 raw_calendar AS ({_latest('fixtures_feed', _CALENDAR_COLS)}),
-raw_statistics AS ({_latest('stats_feed', stat_cols)}),
+raw_statistics AS ({_latest('stats_feed', [*statistics_fields(), 'batch_file', 'landed_at'])}),
 silver_finished_matches AS (
   SELECT id AS match_id, campeonato AS championship, temporada AS season, rodada AS round,
          time_casa AS home_team, time_visitante AS away_team, origem AS country,
@@ -89,9 +85,9 @@ silver_calendar AS (
          time_casa AS home_team, time_visitante AS away_team, origem AS country,
          {_kickoff('data', 'hora')} AS match_datetime
   FROM raw_calendar WHERE time_casa IS NOT NULL AND time_visitante IS NOT NULL),
-bronze_statistics AS (SELECT {bronze_stats} FROM raw_statistics),
-silver_statistics AS (SELECT {silver_stats} FROM bronze_statistics WHERE id IS NOT NULL AND date IS NOT NULL),
-typed_statistics AS (SELECT {typed} FROM silver_statistics)"""
+bronze_statistics AS (SELECT {_BRONZE_STATISTICS} FROM raw_statistics),
+silver_statistics AS (SELECT {_SILVER_STATISTICS} FROM bronze_statistics WHERE id IS NOT NULL AND date IS NOT NULL),
+typed_statistics AS (SELECT {_TYPED_STATISTICS} FROM silver_statistics)"""
 
 
 _MATCH_STATS = (
@@ -189,22 +185,18 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
 
-def matches_complete_sql(stats_columns: list[str] | None = None) -> str:
-    return _with(layers_cte(stats_columns), MATCHES_COMPLETE_CTE) + "\nSELECT * FROM matches_complete"
+MATCHES_COMPLETE_SQL = _with(LAYERS_CTE, MATCHES_COMPLETE_CTE) + "\nSELECT * FROM matches_complete"
 
 
-def team_performance_sql(stats_columns: list[str] | None = None) -> str:
-    return _with(layers_cte(stats_columns), MATCHES_COMPLETE_CTE, TEAM_PERFORMANCE_CTE) + (
+TEAM_PERFORMANCE_SQL = _with(LAYERS_CTE, MATCHES_COMPLETE_CTE, TEAM_PERFORMANCE_CTE) + (
         "\nSELECT * FROM team_performance"
     )
 
 
-def xg_analysis_sql(stats_columns: list[str] | None = None) -> str:
-    return _with(layers_cte(stats_columns), MATCHES_COMPLETE_CTE, XG_ANALYSIS_CTE) + "\nSELECT * FROM xg_analysis"
+XG_ANALYSIS_SQL = _with(LAYERS_CTE, MATCHES_COMPLETE_CTE, XG_ANALYSIS_CTE) + "\nSELECT * FROM xg_analysis"
 
 
-def head_to_head_sql(stats_columns: list[str] | None = None) -> str:
-    return _with(layers_cte(stats_columns), MATCHES_COMPLETE_CTE) + """
+HEAD_TO_HEAD_SQL = _with(LAYERS_CTE, MATCHES_COMPLETE_CTE) + """
 SELECT home_team, away_team, championship, season, COUNT(*) AS total_matches,
        COUNT(*) FILTER (WHERE match_result = 'Home Win') AS home_wins,
        COUNT(*) FILTER (WHERE match_result = 'Away Win') AS away_wins,
@@ -225,85 +217,69 @@ _AD = (
 )
 
 
-def attack_defense_metrics_sql(stats_columns: list[str] | None = None) -> str:
-    def side(s: str, o: str) -> str:
-        cols = ", ".join(f"{src}_{s} AS {src}" for _, src in _AD if src)
-        return (
-            f"SELECT {s}_team AS team, championship, season, '{s}' AS location, {cols}, "
-            f"{o}_score AS conceded FROM matches_complete"
-        )
-
-    means = ", ".join(
-        "AVG(CASE WHEN total_shots > 0 THEN shots_on_target / total_shots * 100 END) AS avg_shot_accuracy"
-        if name == "avg_shot_accuracy"
-        else "AVG(conceded) AS avg_goals_conceded" if name == "avg_goals_conceded"
-        else f"AVG({src}) AS {name}"
-        for name, src in _AD
+def _venue(s: str, o: str) -> str:
+    cols = ", ".join(f"{src}_{s} AS {src}" for _, src in _AD if src)
+    return (
+        f"SELECT {s}_team AS team, championship, season, '{s}' AS location, {cols}, "
+        f"{o}_score AS conceded FROM matches_complete"
     )
-    return _with(layers_cte(stats_columns), MATCHES_COMPLETE_CTE) + f"""
-, sides AS ({side('home', 'away')} UNION ALL {side('away', 'home')})
-SELECT team, championship, season, {means}, location FROM sides GROUP BY team, championship, season, location"""
+
+
+_AD_MEANS = ", ".join(
+    "AVG(CASE WHEN total_shots > 0 THEN shots_on_target / total_shots * 100 END) AS avg_shot_accuracy"
+    if name == "avg_shot_accuracy"
+    else "AVG(conceded) AS avg_goals_conceded" if name == "avg_goals_conceded"
+    else f"AVG({src}) AS {name}"
+    for name, src in _AD
+)
+
+ATTACK_DEFENSE_METRICS_SQL = _with(LAYERS_CTE, MATCHES_COMPLETE_CTE) + f"""
+, sides AS ({_venue('home', 'away')} UNION ALL {_venue('away', 'home')})
+SELECT team, championship, season, {_AD_MEANS}, location FROM sides GROUP BY team, championship, season, location"""
 
 
 _STANDINGS = "total_points DESC, goal_difference DESC, team ASC NULLS LAST, country ASC NULLS LAST"
 _PPG = f"CASE WHEN total_games <> 0 THEN {rnd('total_points / total_games', 2)} END"
 
 
-def league_table_sql(championship: str, season: str, k: int = 20, stats_columns=None) -> str:
-    return _with(layers_cte(stats_columns), MATCHES_COMPLETE_CTE, TEAM_PERFORMANCE_CTE) + f"""
+LEAGUE_TABLE_SQL = _with(LAYERS_CTE, MATCHES_COMPLETE_CTE, TEAM_PERFORMANCE_CTE) + f"""
 SELECT CAST(row_number() OVER (ORDER BY {_STANDINGS}) AS INTEGER) AS position, team, total_games, total_wins,
        total_draws, total_losses, total_points, goal_difference, {_PPG} AS points_per_game
-FROM team_performance WHERE championship = '{championship}' AND season = '{season}'
-ORDER BY position LIMIT {k}"""
+FROM team_performance WHERE championship = '{CHAMPIONSHIP}' AND season = '{SEASON}'
+ORDER BY position LIMIT 20"""
 
 
-def league_tables_all_sql(stats_columns=None) -> str:
-    return _with(layers_cte(stats_columns), MATCHES_COMPLETE_CTE, TEAM_PERFORMANCE_CTE) + f"""
+LEAGUE_TABLES_ALL_SQL = _with(LAYERS_CTE, MATCHES_COMPLETE_CTE, TEAM_PERFORMANCE_CTE) + f"""
 SELECT championship, season,
        CAST(row_number() OVER (PARTITION BY championship, season ORDER BY {_STANDINGS}) AS INTEGER) AS position,
        team, country, total_games, total_points, goal_difference, {_PPG} AS points_per_game
 FROM team_performance"""
 
 
-def standings_as_of_sql(championship: str, season: str, as_of: str, stats_columns=None) -> str:
-    tp = TEAM_PERFORMANCE_CTE.replace("FROM matches_complete", "FROM played")
-    return _with(layers_cte(stats_columns), MATCHES_COMPLETE_CTE) + f""",
-played AS (SELECT * FROM matches_complete WHERE championship = '{championship}' AND season = '{season}'
-           AND match_datetime < DATE '{as_of}' + INTERVAL 1 DAY),{tp}
+_PLAYED_PERFORMANCE_CTE = TEAM_PERFORMANCE_CTE.replace("FROM matches_complete", "FROM played")
+
+STANDINGS_AS_OF_SQL = _with(LAYERS_CTE, MATCHES_COMPLETE_CTE) + f""",
+played AS (SELECT * FROM matches_complete WHERE championship = '{CHAMPIONSHIP}' AND season = '{SEASON}'
+           AND match_datetime < DATE '{STANDINGS_DAY}' + INTERVAL 1 DAY),{_PLAYED_PERFORMANCE_CTE}
 SELECT CAST(row_number() OVER (ORDER BY {_STANDINGS}) AS INTEGER) AS position, team, country, total_games,
        total_points, goal_difference, {_PPG} AS points_per_game
 FROM team_performance"""
 
 
-def rivalry_summary_sql(team_a: str, team_b: str, stats_columns=None) -> str:
-    a, b = team_a.replace("'", "''"), team_b.replace("'", "''")
-    return _with(layers_cte(stats_columns), MATCHES_COMPLETE_CTE) + f"""
-SELECT home_team, away_team, COUNT(*) AS total_matches,
-       COUNT(*) FILTER (WHERE match_result = 'Home Win') AS home_wins,
-       COUNT(*) FILTER (WHERE match_result = 'Away Win') AS away_wins,
-       COUNT(*) FILTER (WHERE match_result = 'Draw') AS draws, AVG(total_goals) AS avg_goals
-FROM matches_complete
-WHERE (home_team = '{a}' AND away_team = '{b}') OR (home_team = '{b}' AND away_team = '{a}')
-GROUP BY home_team, away_team"""
-
-
 _KPIS = f"""COUNT(DISTINCT match_id) AS total_matches, CAST(SUM(total_goals) AS BIGINT) AS total_goals,
        {rnd('AVG(total_goals)', 2)} AS avg_goals_per_match, {rnd('AVG(total_xg)', 2)} AS avg_xg_per_match,
        COUNT(DISTINCT home_team) AS total_teams"""
 
 
-def season_kpis_sql(championship: str, season: str, stats_columns=None) -> str:
-    return _with(layers_cte(stats_columns), MATCHES_COMPLETE_CTE) + f"""
-SELECT {_KPIS} FROM matches_complete WHERE championship = '{championship}' AND season = '{season}'"""
+SEASON_KPIS_SQL = _with(LAYERS_CTE, MATCHES_COMPLETE_CTE) + f"""
+SELECT {_KPIS} FROM matches_complete WHERE championship = '{CHAMPIONSHIP}' AND season = '{SEASON}'"""
 
 
-def competition_season_kpis_sql(stats_columns=None) -> str:
-    return _with(layers_cte(stats_columns), MATCHES_COMPLETE_CTE) + f"""
+COMPETITION_SEASON_KPIS_SQL = _with(LAYERS_CTE, MATCHES_COMPLETE_CTE) + f"""
 SELECT championship, season, {_KPIS} FROM matches_complete GROUP BY championship, season"""
 
 
-def statistics_coverage_sql(stats_columns=None) -> str:
-    return _with(layers_cte(stats_columns), MATCHES_COMPLETE_CTE) + f"""
+STATISTICS_COVERAGE_SQL = _with(LAYERS_CTE, MATCHES_COMPLETE_CTE) + f"""
 , agg AS (
   SELECT m.championship, m.season, COUNT(*) AS matches,
          COUNT(*) FILTER (WHERE m.match_id IN (SELECT match_id FROM silver_statistics)) AS with_statistics,
@@ -313,31 +289,26 @@ SELECT championship, season, matches, with_statistics, with_xg,
        {rnd('100.0 * with_statistics / matches', 2)} AS coverage_pct FROM agg"""
 
 
-def silver_finished_matches_sql(stats_columns=None) -> str:
-    return _with(layers_cte(stats_columns)) + "\nSELECT * FROM silver_finished_matches"
+SILVER_FINISHED_MATCHES_SQL = _with(LAYERS_CTE) + "\nSELECT * FROM silver_finished_matches"
 
 
-def silver_calendar_sql(stats_columns=None) -> str:
-    return _with(layers_cte(stats_columns)) + "\nSELECT * FROM silver_calendar"
+SILVER_CALENDAR_SQL = _with(LAYERS_CTE) + "\nSELECT * FROM silver_calendar"
 
 
-def bronze_results_sql() -> str:
-    return _with(layers_cte()) + (
+BRONZE_RESULTS_SQL = _with(LAYERS_CTE) + (
         "\nSELECT id, campeonato, temporada, rodada, data, hora, time_casa, time_visitante, origem, "
         "placar_casa, placar_visitante FROM raw_results"
     )
 
 
-def bronze_calendar_sql() -> str:
-    return _with(layers_cte()) + (
+BRONZE_CALENDAR_SQL = _with(LAYERS_CTE) + (
         '\nSELECT id, "Campeonato", temporada, rodada, data, hora, time_casa, time_visitante, origem FROM raw_calendar'
     )
 
 
-def filter_lookback_sql(as_of: str, days: int = 2) -> str:
-    return _with(layers_cte()) + f"""
+FILTER_LOOKBACK_SQL = _with(LAYERS_CTE) + f"""
 SELECT * FROM silver_finished_matches
-WHERE CAST(match_date AS DATE) BETWEEN DATE '{as_of}' - INTERVAL {days} DAY AND DATE '{as_of}'"""
+WHERE CAST(match_date AS DATE) BETWEEN DATE '{AUDIT_DAY}' - INTERVAL 2 DAY AND DATE '{AUDIT_DAY}'"""
 
 
 # ------------------------------------------------------------ merges and audits
@@ -359,30 +330,25 @@ def _ordered_pick(table: str, columns: list[str], latest: bool) -> str:
     )
 
 
-def append_new_keys_sql() -> str:
-    return _ordered_pick("results_feed", _KEEP, latest=False)
+APPEND_NEW_KEYS_SQL = _ordered_pick("results_feed", _KEEP, latest=False)
 
 
-def upsert_by_key_sql() -> str:
-    return _ordered_pick("results_feed", _KEEP, latest=True)
+UPSERT_BY_KEY_SQL = _ordered_pick("results_feed", _KEEP, latest=True)
 
 
-def load_raw_tables_sql() -> str:
-    return """
+LOAD_RAW_TABLES_SQL = """
 SELECT 'raw_results' AS table_name, COUNT(*) AS rows_read, COUNT(DISTINCT id) AS final_rows FROM results_feed
 UNION ALL SELECT 'raw_calendar', COUNT(*), COUNT(DISTINCT id) FROM fixtures_feed
 UNION ALL SELECT 'raw_statistics', COUNT(*), COUNT(DISTINCT id) FROM stats_feed"""
 
 
-def expect_or_drop_sql() -> str:
-    return _with(layers_cte()) + """
+EXPECT_OR_DROP_SQL = _with(LAYERS_CTE) + """
 SELECT * FROM silver_finished_matches
 WHERE COALESCE(match_id IS NOT NULL, FALSE) AND COALESCE(home_team IS NOT NULL AND away_team IS NOT NULL, FALSE)
   AND COALESCE(match_date IS NOT NULL, FALSE) AND COALESCE(home_score >= 0 AND away_score >= 0, FALSE)"""
 
 
-def expectation_report_sql() -> str:
-    return _with(layers_cte()) + """
+EXPECTATION_REPORT_SQL = _with(LAYERS_CTE) + """
 SELECT 'realistic_xg' AS rule,
        COUNT(*) FILTER (WHERE NOT COALESCE(expected_goals_xg_home >= 0 AND expected_goals_xg_away >= 0, FALSE))
          AS violations, COUNT(*) AS total_rows FROM typed_statistics
@@ -392,36 +358,27 @@ SELECT 'valid_possession',
        COUNT(*) FROM typed_statistics"""
 
 
-def expect_unique_sql() -> str:
-    parts = []
-    for name, source in (("results_feed", "results_feed"), ("fixtures_feed", "fixtures_feed"),
-                         ("stats_feed", "stats_feed"), ("raw_results", "raw_results"),
-                         ("raw_calendar", "raw_calendar"), ("raw_statistics", "raw_statistics")):
-        parts.append(
-            f"SELECT '{name}' AS table_name, COUNT(*) AS rows, COUNT(DISTINCT id) AS distinct_keys, "
-            f"COUNT(DISTINCT id) = COUNT(*) AS passed FROM {source}"
-        )
-    return _with(layers_cte()) + "\n" + "\nUNION ALL ".join(parts)
+EXPECT_UNIQUE_SQL = _with(LAYERS_CTE) + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows, COUNT(DISTINCT id) AS distinct_keys, "
+    f"COUNT(DISTINCT id) = COUNT(*) AS passed FROM {name}"
+    for name in ("results_feed", "fixtures_feed", "stats_feed", "raw_results", "raw_calendar", "raw_statistics")
+)
 
 
-def ingestion_audit_sql(as_of: str) -> str:
-    parts = []
-    for feed, table in (("results", "results_feed"), ("calendar", "fixtures_feed"), ("statistics", "stats_feed")):
-        parts.append(f"""
+INGESTION_AUDIT_SQL = "\nUNION ALL".join(f"""
 SELECT '{feed}' AS feed,
-       COUNT(*) FILTER (WHERE first_day < DATE '{as_of}') AS stored_keys,
+       COUNT(*) FILTER (WHERE first_day < DATE '{AUDIT_DAY}') AS stored_keys,
        CAST(COALESCE(SUM(on_day), 0) AS BIGINT) AS batch_rows,
        COUNT(*) FILTER (WHERE on_day > 0) AS batch_keys,
-       COUNT(*) FILTER (WHERE on_day > 0 AND first_day = DATE '{as_of}') AS new_keys,
+       COUNT(*) FILTER (WHERE on_day > 0 AND first_day = DATE '{AUDIT_DAY}') AS new_keys,
        COUNT(*) AS final_keys
 FROM (SELECT id, CAST(MIN(landed_at) AS DATE) AS first_day,
-             COUNT(*) FILTER (WHERE CAST(landed_at AS DATE) = DATE '{as_of}') AS on_day
-      FROM {table} WHERE CAST(landed_at AS DATE) <= DATE '{as_of}' GROUP BY id)""")
-    return "\nUNION ALL".join(parts)
+             COUNT(*) FILTER (WHERE CAST(landed_at AS DATE) = DATE '{AUDIT_DAY}') AS on_day
+      FROM {table} WHERE CAST(landed_at AS DATE) <= DATE '{AUDIT_DAY}' GROUP BY id)"""
+    for feed, table in (("results", "results_feed"), ("calendar", "fixtures_feed"), ("statistics", "stats_feed")))
 
 
-def score_corrections_sql() -> str:
-    return """
+SCORE_CORRECTIONS_SQL = """
 WITH s AS (SELECT id, landed_at, placar_casa, placar_visitante,
                   COALESCE(placar_casa, 'null') || '-' || COALESCE(placar_visitante, 'null') AS sc
            FROM results_feed)
@@ -431,8 +388,7 @@ SELECT id, first(sc ORDER BY landed_at ASC, sc ASC) AS first_score,
 FROM s GROUP BY id HAVING COUNT(DISTINCT {'a': placar_casa, 'b': placar_visitante}) > 1"""
 
 
-def late_arrivals_sql(days: int = 2) -> str:
-    return f"""
+LATE_ARRIVALS_SQL = f"""
 WITH v AS (SELECT id, campeonato, landed_at, CAST(TRY_STRPTIME(data, '%d/%m/%Y') AS DATE) AS match_day
            FROM results_feed),
 f AS (SELECT id,
@@ -442,11 +398,10 @@ f AS (SELECT id,
       FROM v WHERE match_day IS NOT NULL GROUP BY id)
 SELECT id, campeonato, match_day, first_landed,
        CAST(date_diff('day', match_day, CAST(first_landed AS DATE)) AS INTEGER) AS delay_days
-FROM f WHERE date_diff('day', match_day, CAST(first_landed AS DATE)) > {days}"""
+FROM f WHERE date_diff('day', match_day, CAST(first_landed AS DATE)) > 2"""
 
 
-def feed_reconciliation_sql() -> str:
-    return """
+FEED_RECONCILIATION_SQL = """
 WITH ids AS (SELECT id, 1 AS r, 0 AS c, 0 AS s FROM results_feed
              UNION ALL SELECT id, 0, 1, 0 FROM fixtures_feed
              UNION ALL SELECT id, 0, 0, 1 FROM stats_feed)
@@ -455,8 +410,7 @@ SELECT id, MAX(r) = 1 AS in_results, MAX(c) = 1 AS in_calendar, MAX(s) = 1 AS in
 FROM ids GROUP BY id"""
 
 
-def rescheduled_fixtures_sql(window_days: int = 14) -> str:
-    return _with(layers_cte()) + f""",
+RESCHEDULED_FIXTURES_SQL = _with(LAYERS_CTE) + f""",
 d AS (SELECT *, CAST(TRY_STRPTIME(data, '%d/%m/%Y') AS DATE) AS day FROM raw_calendar)
 SELECT o.id AS old_id, n.id AS new_id, o.day AS old_date, n.day AS new_date,
        CAST(date_diff('day', o.day, n.day) AS INTEGER) AS days_moved
@@ -464,12 +418,11 @@ FROM d o JOIN d n
   ON o."Campeonato" = n."Campeonato" AND o.temporada = n.temporada
  AND o.time_casa = n.time_casa AND o.time_visitante = n.time_visitante
 WHERE o.day IS NOT NULL AND n.day IS NOT NULL AND o.day <> n.day
-  AND abs(date_diff('day', o.day, n.day)) <= {window_days} AND o.landed_at < n.landed_at
+  AND abs(date_diff('day', o.day, n.day)) <= 14 AND o.landed_at < n.landed_at
   AND o.id NOT IN (SELECT id FROM results_feed)"""
 
 
-def team_name_conflicts_sql() -> str:
-    return """
+TEAM_NAME_CONFLICTS_SQL = """
 WITH n AS (SELECT time_casa AS name FROM results_feed UNION SELECT time_visitante FROM results_feed
            UNION SELECT time_casa FROM fixtures_feed UNION SELECT time_visitante FROM fixtures_feed),
 b AS (SELECT regexp_replace(split_part(name, chr(10), 1), '^\\s+|\\s+$', '', 'g') AS base, name
@@ -478,9 +431,7 @@ SELECT base, list_sort(list(name)) AS variants, CAST(COUNT(*) AS INTEGER) AS n_v
 FROM b GROUP BY base HAVING COUNT(*) > 1"""
 
 
-def type_statistics_sql() -> str:
-    return _with(layers_cte()) + "\nSELECT * FROM typed_statistics"
+TYPE_STATISTICS_SQL = _with(LAYERS_CTE) + "\nSELECT * FROM typed_statistics"
 
 
-def silver_statistics_sql() -> str:
-    return _with(layers_cte()) + "\nSELECT * FROM silver_statistics"
+SILVER_STATISTICS_SQL = _with(LAYERS_CTE) + "\nSELECT * FROM silver_statistics"
