@@ -139,6 +139,12 @@ def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
     assert toxicity.without_toxic(no_docs, toxicity.fit(no_docs, labels)).count() == 0
 
 
+def test_toxicity_is_learned_from_every_label(spark):
+    docs = spark.range(7_000).selectExpr("id as doc_id", "concat('the river ', id) as text")
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "0 as toxic"))
+    assert toxicity.parts_of(model)[2] == 0.5 / 7_010
+
+
 def plain_counts(text: str | None) -> tuple:
     text = text or ""
     words = [w for w in __import__("re").findall(r"[^\x20\x09-\x0D]+", text)]

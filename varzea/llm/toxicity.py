@@ -15,23 +15,27 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varzea.llm.corpus import document_function, free_name, is_held_out, read_table, stored, utf8
+from varzea.session import local_session
 
 THRESHOLD = 0.7
-#: Labelled documents that the marks are learned from, at most.
-TRAINING_DOCUMENTS = 6_000
 FOLDS, HELD_OUT_FOLD = 3, 1
 #: Lengths of word beginnings that can be marks.
 BEGINNINGS = (4, 5, 6)
-#: Scores that a task remembers.
+#: Scores or counts that a task remembers.
 MEMORY = 400_000
+#: Marks in at least so many documents aren't tested against chance.
+CHANCE_BELOW = 60
+#: Harmless documents of a mark that always count, however often it is repeated in toxic ones.
+HARMLESS_IN_FULL = 5
 
 #: Characters that stand for letters.
 LOOKALIKES = {
@@ -122,92 +126,147 @@ def marks_of(word: str) -> list[str]:
     return [f"{word} ", *(word[:n] for n in BEGINNINGS if len(word) >= n)]
 
 
-def learn(rows: list[tuple[str, int]]) -> tuple[dict[str, float], dict[str, int], float]:
-    """(marks with their precision, letter triples, background score) from (text, toxic) rows.
+def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts (kind, key, n) over (text, toxic) rows, to be summed over all tasks.
 
-    In a toxic document a mark counts only beside a word it was not seen after
-    before, so copies of a document don't vouch for each other. Among marks seen in
-    equally many documents, the share that harmless words would reach by chance is
-    taken off the precision. The order of the rows makes no difference.
+    ``toxic`` and ``harmless`` are the documents with a mark, ``word`` how often a word is read.
     """
-    rows = sorted(rows)
-    toxic, seen, harmless, words = Counter(), defaultdict(set), Counter(), Counter()
-    n_toxic = sum(label for _, label in rows)
-    for text, label in rows:
-        if not label:
-            continue
-        own, before = set(), ""
-        for word in _LETTERS.findall(text.lower()):
-            for mark in marks_of(word):
-                if mark not in own and before not in seen[mark]:
-                    own.add(mark)
-                    seen[mark].add(before)
-            words[word] += 1
-            before = word
-        toxic.update(own)
-    toxic = Counter({m: n for m, n in toxic.items() if n >= 3})
-    for text, label in rows:
-        if not label:
-            own = set(_LETTERS.findall(text.lower()))
-            words.update(own)
-            harmless.update({m for w in own for m in marks_of(w)})
-    share = n_toxic / max(1, len(rows))
-    total = Counter(harmless) + toxic
-    spread = Counter((m.endswith(" "), n) for m, n in total.items())
-    reached = Counter((m.endswith(" "), total[m], n) for m, n in toxic.items())
-    marks = {}
-    for mark, n in toxic.items():
-        kind, all_of = mark.endswith(" "), total[mark]
-        if n < (0.5 if kind else 0.98) * all_of:  # a beginning speaks for many words, so it must be clear of harmless ones
-            continue
-        chance = sum(math.comb(all_of, k) * share**k * (1 - share) ** (all_of - k) for k in range(n, all_of + 1)) if all_of < 60 else 0.0
-        by_chance = spread[kind, all_of] * chance
-        found = sum(reached[kind, all_of, k] for k in range(n, all_of + 1))
-        precision = max(0.0, 1 - by_chance / found) * n / (all_of + 0.2)
-        if precision > 0.3:
-            marks[mark] = precision
-    triples, rare = Counter(), 1 + words.total() // 2000
-    for word, n in words.items():
-        n = n + rare if any(m in marks for m in marks_of(word)) else n  # else few spellings would be restored to them
-        padded = f"  {word} "
-        for i in range(len(padded) - 2):
-            triples[padded[i : i + 3]] += n
-    missed = sum(1 for text, label in rows if label and not any(m in marks for w in set(_LETTERS.findall(text.lower())) for m in marks_of(w)))
-    return marks, dict(triples), (missed + 0.5) / (len(rows) - n_toxic + missed + 10)
+    counts: Counter[tuple[str, str]] = Counter()
+    marks = lru_cache(MEMORY)(marks_of)
+    for batch in batches:
+        for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+            words = _LETTERS.findall(text.lower())
+            own = set(words)
+            counts.update(("toxic" if label else "harmless", m) for m in {m for w in own for m in marks(w)})
+            counts.update(("word", w) for w in (words if label else own))
+            if len(counts) >= MEMORY:
+                yield _counted(counts)
+                counts.clear()
+    yield _counted(counts)
+
+
+def _counted(counts: Counter[tuple[str, str]]) -> pa.RecordBatch:
+    kind, key = zip(*counts) if counts else ((), ())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(kind, pa.string()), pa.array(key, pa.string()), pa.array(counts.values(), pa.int64())], names=["kind", "key", "n"])
+
+
+def not_by_chance(found: dict[tuple[bool, int, int], int], share: float) -> list[tuple[bool, int, int, float]]:
+    """(whole word, documents, toxic ones, share of such marks that chance doesn't explain).
+
+    ``found`` counts the marks by the first three, ``share`` is that of toxic documents.
+    """
+    out = []
+    for whole, total, n in found:
+        if n:
+            alike = {k: c for (w, t, k), c in found.items() if (w, t) == (whole, total)}
+            chance = sum(math.comb(total, k) * share**k * (1 - share) ** (total - k) for k in range(n, total + 1))
+            out.append((whole, total, n, max(0.0, 1 - sum(alike.values()) * chance / sum(c for k, c in alike.items() if k >= n))))
+    return out
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
-    """The model as rows (kind, key, value), learned from at most ``TRAINING_DOCUMENTS`` labelled documents.
+    """The model as rows (kind, key, value), learned from every document with a label and a text."""
+    known = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("toxic"))
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null").join(known, "id")
+    return fit_rows(rows.select("text", "toxic"))
 
-    They are those with the smallest hashed ids. Rows without a label or text are not used.
-    """
-    chosen = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("toxic")).orderBy(
-        F.xxhash64("id"), "id").limit(TRAINING_DOCUMENTS)
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null").join(F.broadcast(chosen), "id")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [x for b in batches for x in zip(b["text"].to_pylist(), b["toxic"].to_pylist())]
-        marks, triples, background = learn(seen)
-        out = [("mark", k, v) for k, v in marks.items()] + [("triple", k, float(v)) for k, v in triples.items()]
-        out.append(("background", "", background))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.string(), pa.string(), pa.float64()))],
-                                         names=["kind", "key", "value"])
+def fit_rows(rows: DataFrame) -> DataFrame:
+    """The model (kind, key, value) of (text, toxic) rows: marks with their precision, letter triples, background score.
 
-    return rows.select("text", "toxic").repartition(1).mapInArrow(run, "kind string, key string, value double")
+    A mark has as much evidence as it has toxic documents, but no
+    more than different words that it follows in them, so that near copies of a document
+    don't vouch for each other; its harmless documents are scaled down alike, but never
+    below ``HARMLESS_IN_FULL``, as little evidence doesn't outweigh them. Among marks seen
+    in equally many documents, the share that harmless words would reach by chance is
+    taken off the precision.
+    """
+    context = rows.sparkSession.sparkContext
+    rows = stored(rows, "toxicity-texts")
+    n_rows, n_toxic = rows.agg(F.count("*"), F.count_if(F.col("toxic") != 0)).first()
+    counts = stored(rows.mapInArrow(tally, "kind string, key string, n long").groupBy("kind", "key").agg(
+        F.sum("n").alias("n")), "toxicity-counts")
+
+    def documents(kind: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0))
+
+    seen = stored(counts.where("kind != 'word'").groupBy("key").agg(
+        documents("toxic").alias("toxic"), documents("harmless").alias("harmless")), "toxicity-seen")
+    # Only what is not mostly harmless can be a mark, so few words need their neighbours looked at.
+    likely = context.broadcast({r["key"] for r in seen.where("toxic >= 3 and toxic >= harmless").select("key").collect()})
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = {(m, before) for text in batch["text"].to_pylist() for words in [_LETTERS.findall(text.lower())]
+                     for before, w in zip(["", *words], words) for m in marks_of(w) if m in likely.value}
+            key, before = zip(*pairs) if pairs else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(key, pa.string()), pa.array(before, pa.string())], names=["key", "before"])
+
+    after = rows.where("toxic != 0").select("text").mapInArrow(neighbours, "key string, before string").distinct().groupBy("key").agg(
+        F.count("*").alias("contexts"))
+    seen = seen.join(after, "key", "left").withColumn("n", F.least("toxic", "contexts")).selectExpr(
+        "key", "endswith(key, ' ') as whole", "if(n >= 3, n, 0) as n",
+        f"if(n >= 3, n + greatest(cast(ceil(harmless * n / toxic) as long), least(harmless, {HARMLESS_IN_FULL})), harmless) as total")
+    few = seen.where(F.col("total").between(1, CHANCE_BELOW - 1)).groupBy("whole", "total", "n").count()
+    trust = rows.sparkSession.createDataFrame(
+        not_by_chance({(r["whole"], r["total"], r["n"]): r["count"] for r in few.collect()}, n_toxic / max(1, n_rows)),
+        "whole boolean, total long, n long, trust double")
+    # A beginning speaks for many words, so it must be clear of harmless ones.
+    clear = seen.where("n >= 3 and n >= if(whole, 0.5D, 0.98D) * total")
+    marks = stored(clear.join(F.broadcast(trust), ["whole", "total", "n"], "left").selectExpr(
+        "'mark' as kind", "key", "coalesce(trust, 1D) * n / (total + 0.2D) as value").where("value > 0.3"), "toxicity-marks")
+
+    known = context.broadcast({r["key"] for r in marks.select("key").collect()})
+    words = counts.where("kind = 'word'")
+    rare = 1 + (words.agg(F.sum("n")).first()[0] or 0) // 2000
+
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[str] = Counter()
+            for word, n in zip(batch["key"].to_pylist(), batch["n"].to_pylist()):
+                n += rare * any(m in known.value for m in marks_of(word))  # else few spellings would be restored to them
+                padded = f"  {word} "
+                for i in range(len(padded) - 2):
+                    found[padded[i : i + 3]] += n
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["key", "n"])
+
+    def unmarked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = sum(not any(m in known.value for w in set(_LETTERS.findall(text.lower())) for m in marks_of(w)) for text in batch["text"].to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64())], names=["n"])
+
+    missed = rows.where("toxic != 0").select("text").mapInArrow(unmarked, "n long").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    return marks.union(
+        words.select("key", "n").mapInArrow(triples, "key string, n long").groupBy("key").agg(F.sum("n").cast("double").alias("value"))
+        .select(F.lit("triple"), "key", "value")
+    ).union(missed.select(F.lit("background"), F.lit(""), (F.col("n") + 0.5) / (F.col("n") + n_rows - n_toxic + 10)))
+
+
+def parts_of(model: DataFrame) -> tuple[dict[str, float], dict[str, float], float]:
+    """(marks with their precision, letter triples, background score) of a model."""
+    parts: dict[str, dict[str, float]] = {"mark": {}, "triple": {}, "background": {}}
+    for kind, key, value in model.collect():
+        parts[kind][key] = value
+    return parts["mark"], parts["triple"], parts["background"].get("", 0.0)
+
+
+def learn(rows: list[tuple[str, int]]) -> tuple[dict[str, float], dict[str, float], float]:
+    """The parts of the model of a few (text, toxic) rows at hand."""
+    return parts_of(fit_rows(local_session().createDataFrame(rows, "text string, toxic int")))
 
 
 def with_toxicity(docs: DataFrame, model: DataFrame, name: str, text: str = "text") -> DataFrame:
     """``docs`` with the toxicity of ``text`` as a double column ``name``, between 0 and 1.
 
     Null, empty and wordless texts score as the labelled documents do in which no
-    mark was found. The model is bounded by its training rows and sent to all tasks.
+    mark was found. The model, sent to all tasks, holds no texts: it grows with the
+    words that mark toxic documents and with the letter triples in use.
     """
-    rows = [tuple(r) for r in model.collect()]
-    parts = {kind: {k: v for own, k, v in rows if own == kind} for kind in ("mark", "triple", "background")}
-    sent = docs.sparkSession.sparkContext.broadcast(parts)
+    sent = docs.sparkSession.sparkContext.broadcast(parts_of(model))
 
     def make():
-        scorer = Scorer(sent.value["mark"], sent.value["triple"], sent.value["background"].get("", 0.0))
+        scorer = Scorer(*sent.value)
         return lambda x: (min(1.0, scorer.text(x.decode("utf-8", "replace"))),)
 
     return docs.withColumn(name, document_function("v double", make)(utf8(text))["v"])
