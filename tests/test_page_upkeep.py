@@ -66,3 +66,11 @@ def test_repaired_feed_has_only_gaps_that_pages_cannot_close(spark, tiny_dir):
     assert repaired.count() == feed.count() + len(recovered)
     second = {r["match_id"]: (r["status"], r["url"]) for r in repair.repair_statistics(spark, tiny_dir, repaired).collect()}
     assert second == {key: found for key, found in first.items() if found[0] != "recovered"}
+
+
+def test_parsing_tasks_do_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    pages = spark.range(2_000).selectExpr("id as page_id", "sha2(cast(id as string), 512) as html")
+    pages.coalesce(1).write.parquet(f"{tmp_path}/match_pages.parquet")
+    monkeypatch.setattr(tables, "PARSED_BYTES", 10_000)
+    found = tables.match_pages(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() >= 2_000 * 128 / 2 / 10_000 and found.count() == 2_000
