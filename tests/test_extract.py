@@ -170,3 +170,11 @@ def test_stored_pages_agree_with_landed_statistics(spark, small_dir):
     ).first()
     assert same["n"] > 100
     assert same["xg"] >= 0.9 * same["n"] and same["passes"] >= 0.8 * same["n"]
+
+
+def test_pages_are_parsed_once_and_after_they_are_dealt_out(spark, tiny_dir):
+    for pages, job in ((tables.match_pages, X.extract_statistic_rows), (tables.listing_pages, X.extract_fixtures)):
+        plan = job(pages(spark, tiny_dir))._jdf.queryExecution().executedPlan().toString()
+        parsing, dealt, scan = plan.partition("RoundRobinPartitioning")
+        assert dealt and "ArrowEvalPython" not in scan
+        assert parsing.count("ArrowEvalPython") <= 4
