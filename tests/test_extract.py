@@ -177,4 +177,4 @@ def test_pages_are_parsed_once_and_after_they_are_dealt_out(spark, tiny_dir):
         plan = job(pages(spark, tiny_dir))._jdf.queryExecution().executedPlan().toString()
         parsing, dealt, scan = plan.partition("RoundRobinPartitioning")
         assert dealt and "ArrowEvalPython" not in scan
-        assert parsing.count("ArrowEvalPython") <= 4
+        assert parsing.count("ArrowEvalPython") == 2  # one for the page's texts, one for those of its elements
