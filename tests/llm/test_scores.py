@@ -139,6 +139,16 @@ def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
     assert toxicity.without_toxic(no_docs, toxicity.fit(no_docs, labels)).count() == 0
 
 
+def test_only_labelled_texts_are_shuffled(spark):
+    docs, known = spark.range(20_000).withColumnRenamed("id", "doc_id"), spark.range(0, 40_000, 10).withColumnRenamed("id", "doc_id")
+    left = toxicity.likely_in(docs, known, "doc_id")
+    assert left.join(known, "doc_id").count() == 2_000
+    assert left.count() < 2_100
+    labels = known.selectExpr("doc_id", "0 as toxic")
+    texts = docs.selectExpr("doc_id", "cast(doc_id as string) as text")
+    assert toxicity.parts_of(toxicity.fit(texts, labels))[2] == 0.5 / 2_010
+
+
 def test_toxicity_is_learned_from_every_label(spark):
     docs = spark.range(7_000).selectExpr("id as doc_id", "concat('the river ', id) as text")
     model = toxicity.fit(docs, docs.selectExpr("doc_id", "0 as toxic"))

@@ -34,6 +34,8 @@ BEGINNINGS = (4, 5, 6)
 MEMORY = 400_000
 #: Marks in at least so many documents aren't tested against chance.
 CHANCE_BELOW = 60
+#: Size of the filter of labelled ids. When it fills up, more texts are shuffled; the model stays the same.
+FILTER_BITS = 1 << 24
 #: Harmless documents of a mark that always count, however often it is repeated in toxic ones.
 HARMLESS_IN_FULL = 5
 
@@ -168,8 +170,23 @@ def not_by_chance(found: dict[tuple[bool, int, int], int], share: float) -> list
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
     """The model as rows (kind, key, value), learned from every document with a label and a text."""
     known = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("toxic"))
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null").join(known, "id")
-    return fit_rows(rows.select("text", "toxic"))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
+    return fit_rows(likely_in(texts, known, "id").join(known, "id").select("text", "toxic"))
+
+
+def likely_in(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``known``; no other row is lost.
+
+    A join then shuffles the texts that it needs, not all of them. The keys of ``known`` set
+    bits in a filter of ``FILTER_BITS``, which is all that each task gets of them.
+    """
+    if rows.schema[key].dataType != known.schema[key].dataType:  # equal keys would have different hashes
+        return rows
+    spot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(spot, 6), spot.bitwiseAND(F.lit(63)).cast("int")
+    filled = known.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    found = rows.withColumns({"_word": word, "_bit": bit}).join(F.broadcast(filled), "_word")
+    return found.where(F.getbit("_bits", "_bit") == 1).select(*rows.columns)
 
 
 def fit_rows(rows: DataFrame) -> DataFrame:
