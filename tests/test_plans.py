@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+from varzea.operators import extract
 from varzea.operators import gold as G
 from varzea.plans import gold as plans
+from varzea.sources import tables
 
 
 def _plan(df) -> str:
@@ -37,3 +39,10 @@ def test_scans_read_only_needed_columns(spark, tiny_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     read = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "possession_home" not in read and "home_score" in read
+
+
+def test_statistics_pages_are_split_once(spark, tiny_dir):
+    pages = tables.match_pages(spark, tiny_dir)
+    for df in (extract.extract_statistic_rows(pages), extract.statistic_row_chunks(pages)):
+        # One split at the primary row class and one, instead, at the alternate one.
+        assert _plan(df).count("split(html") == 2
